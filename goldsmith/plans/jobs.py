@@ -8,9 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldsmith.plans import aggregates, breakdowns, kpis, marts, measures
+from goldsmith.plans import (
+    aggregates,
+    breakdowns,
+    contracts,
+    kpis,
+    marts,
+    measures,
+    profiles,
+    quality,
+    reconcile,
+)
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
+from goldsmith.sources.tables import RawSource
 
 
 def _gold(spark: SparkSession, raw_root: str) -> GoldModel:
@@ -191,3 +202,139 @@ def grade_by_product_category(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def billing_by_academic_outcome(spark: SparkSession, raw_root: str) -> DataFrame:
     return breakdowns.billing_by_academic_outcome(_gold(spark, raw_root).student_360)
+
+
+# Data-quality checks: date parsing on Bronze (the raw tables), the rest on Silver.
+
+def check_primary_key(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_primary_key(silver_from_raw(spark, raw_root))
+
+
+def check_foreign_key(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_foreign_key(silver_from_raw(spark, raw_root))
+
+
+def check_date_order(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_date_order(silver_from_raw(spark, raw_root))
+
+
+def check_numeric_range(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_numeric_range(silver_from_raw(spark, raw_root))
+
+
+def check_allowed_values(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_allowed_values(silver_from_raw(spark, raw_root))
+
+
+def check_date_parsing(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_date_parsing(silver_from_raw(spark, raw_root))
+
+
+def check_line_totals(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_line_totals(silver_from_raw(spark, raw_root))
+
+
+def check_weight_sums(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.check_weight_sums(silver_from_raw(spark, raw_root))
+
+
+def date_repair_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reconcile.date_repair_audit(silver_from_raw(spark, raw_root))
+
+
+def orphan_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reconcile.orphan_rows(silver_from_raw(spark, raw_root))
+
+
+# Reconciliation.
+
+def reconcile_header_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawSource(spark, raw_root)
+    return reconcile.reconcile_header_lines(raw["invoices"], raw["invoice_items"])
+
+
+def reconcile_payments(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawSource(spark, raw_root)
+    return reconcile.reconcile_payments(raw["invoices"], raw["payments"])
+
+
+def semi_join_count(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawSource(spark, raw_root)
+    return reconcile.semi_join_count(raw["customers"], raw["invoices"], raw["subscriptions"], raw["enrollments"])
+
+
+# Profiles of the raw tables.
+
+def column_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.column_profile(RawSource(spark, raw_root))
+
+
+def column_profile_approx(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.column_profile_approx(RawSource(spark, raw_root))
+
+
+def duplicate_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.duplicate_rows(RawSource(spark, raw_root))
+
+
+def table_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.table_profile(RawSource(spark, raw_root))
+
+
+def source_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.source_inventory(spark, raw_root)
+
+
+def value_frequencies(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.value_frequencies(RawSource(spark, raw_root))
+
+
+def numeric_extents(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.numeric_extents(RawSource(spark, raw_root))
+
+
+def inverted_date_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.inverted_date_rows(RawSource(spark, raw_root))
+
+
+def natural_key_collisions(spark: SparkSession, raw_root: str) -> DataFrame:
+    return profiles.natural_key_collisions(RawSource(spark, raw_root)["customers"])
+
+
+def key_overlap(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawSource(spark, raw_root)
+    return profiles.key_overlap(raw["customers"], raw["students"])
+
+
+# Mart contracts.
+
+def contract_academic(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    return contracts.contract_academic(g.academic_performance, g.silver["enrollments"])
+
+
+def contract_invoice(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    return contracts.contract_invoice(g.invoice_financial, g.silver["invoices"])
+
+
+def contract_sales(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    return contracts.contract_sales(g.product_sales, g.silver["invoice_items"])
+
+
+def contract_subscription(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    return contracts.contract_subscription(g.subscription_portfolio, g.silver["subscriptions"])
+
+
+def contract_opportunity(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    return contracts.contract_opportunity(g.crm_opportunity, g.silver["opportunities"])
+
+
+def contract_student(spark: SparkSession, raw_root: str) -> DataFrame:
+    g = _gold(spark, raw_root)
+    s = g.silver
+    totals = reconcile.semi_join_count(s["customers"], s["invoices"], s["subscriptions"], s["enrollments"])
+    return contracts.contract_student(g.student_360, s["students"], totals)

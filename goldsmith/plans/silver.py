@@ -28,9 +28,12 @@ class SilverSource:
 
     def __init__(self, bronze: Callable[[str], DataFrame]):
         self._bronze = bronze
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return silver_table(name, self._bronze(name))
+        if name not in self._frames:
+            self._frames[name] = silver_table(name, self._bronze(name))
+        return self._frames[name]
 
     def bronze(self, name: str) -> DataFrame:
         return self._bronze(name)

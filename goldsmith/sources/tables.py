@@ -8,7 +8,6 @@ import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goldsmith.sources.catalog import TABLES
 
@@ -16,13 +15,10 @@ from goldsmith.sources.catalog import TABLES
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table stored as ``{root}/{name}.parquet`` (a file or a folder).
 
-    Only the declared columns are selected, in declared order, cast to their
-    declared types, so an extra column in the source never leaks through and
-    the scan reads only what a query needs.
+    The table is read with its declared schema, never inferred: only declared
+    columns are exposed, in declared order, and planning needs no file footer.
     """
-    table = TABLES[name]
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema])
+    return spark.read.schema(TABLES[name].schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_layer(spark: SparkSession, layer_root: str, name: str) -> DataFrame:
@@ -36,14 +32,17 @@ def layer_path(layer_root: str, name: str) -> str:
 
 
 class RawSource:
-    """Lazily reads the raw tables of one delivery folder."""
+    """Lazily reads the raw tables of one delivery folder, each once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.root, name)
+        return self._frames[name]
 
     def read(self, name: str) -> DataFrame:
         return self[name]
