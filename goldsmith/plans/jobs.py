@@ -15,13 +15,15 @@ from goldsmith.plans import (
     kpis,
     marts,
     measures,
+    pipeline,
     profiles,
     quality,
     reconcile,
 )
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
-from goldsmith.sources.tables import RawSource
+from goldsmith.sources.jdbc import JdbcTarget, in_process_url, replace_table, verify_loaded
+from goldsmith.sources.tables import Lake, RawSource
 
 
 def _gold(spark: SparkSession, raw_root: str) -> GoldModel:
@@ -338,3 +340,73 @@ def contract_student(spark: SparkSession, raw_root: str) -> DataFrame:
     s = g.silver
     totals = reconcile.semi_join_count(s["customers"], s["invoices"], s["subscriptions"], s["enrollments"])
     return contracts.contract_student(g.student_360, s["students"], totals)
+
+
+# Layered runs: Bronze, Silver and the gate write into the lake of the source.
+
+def bronze_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
+    return pipeline.bronze_ingest(RawSource(spark, raw_root), Lake.for_source(spark, raw_root))
+
+
+def silver_transform(spark: SparkSession, raw_root: str) -> DataFrame:
+    lake = Lake.for_source(spark, raw_root)
+    pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
+    return pipeline.silver_transform(spark, lake)
+
+
+def quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The full rule report; the run's pass or fail decision is left to the caller."""
+    lake = Lake.for_source(spark, raw_root)
+    pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
+    pipeline.silver_transform(spark, lake)
+    return pipeline.quality_gate(spark, lake, fail=False)
+
+
+def jdbc_load_verify(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load the invoice mart into the in-process database and verify it."""
+    mart = _gold(spark, raw_root).invoice_financial.checkpoint(eager=True)
+    expected = mart.count()
+    target = JdbcTarget(in_process_url())
+    replace_table(mart, target, "invoice_financial", "invoice_id")
+    return verify_loaded(spark, target, "invoice_financial", "invoice_id", expected)
+
+
+# Jobs that also need a leads table, which the raw delivery does not carry.
+
+def measures_overview(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
+    raw = RawSource(spark, raw_root)
+    return measures.measures_overview(raw["students"], raw["enrollments"], raw["invoices"], raw["subscriptions"],
+                                      leads, raw["opportunities"])
+
+
+def insights(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
+    g = GoldModel.from_raw(spark, raw_root, leads)
+    return kpis.insights(
+        kpis.department_performance(g.academic_performance),
+        kpis.academic_kpis(g.academic_performance),
+        kpis.quality_indicators(g.academic_performance, g.invoice_financial, g.subscription_portfolio,
+                                g.crm_opportunity),
+        kpis.student_360_kpis(g.student_360),
+        kpis.conversion_by_source(g.crm_lead),
+        kpis.grade_by_subscription(g.student_360),
+    )
+
+
+def mart_inventory(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
+    g = GoldModel.from_raw(spark, raw_root, leads)
+    marts_built = {spec.name: g.mart(spec.name) for spec in pipeline.MART_ORDER}
+    driving = {spec.driving: pipeline.driving_table(g, spec) for spec in pipeline.MART_ORDER}
+    return pipeline.mart_inventory(marts_built, driving)
+
+
+def gated_publish(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
+    """Bronze and Silver are rebuilt first, so marts are built from written Silver."""
+    lake = Lake.for_source(spark, raw_root)
+    pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
+    pipeline.silver_transform(spark, lake)
+    model = GoldModel(pipeline.WrittenLayers(spark, lake), leads)
+    return pipeline.gated_publish(model, lake)
+
+
+def end_to_end_run(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
+    return pipeline.end_to_end_run(RawSource(spark, raw_root), Lake.for_source(spark, raw_root), leads)
