@@ -9,7 +9,34 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# The column types the declared schemas use.
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A ``name type, ...`` column list as a StructType, without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name]))
+    return StructType(fields)
 
 
 @dataclass(frozen=True)
@@ -21,7 +48,7 @@ class TableDef:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return schema_of(self.ddl)
 
     @property
     def columns(self) -> list[str]:
