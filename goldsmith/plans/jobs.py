@@ -240,6 +240,10 @@ def check_weight_sums(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.check_weight_sums(silver_from_raw(spark, raw_root))
 
 
+def reconcile_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.reconcile_row_counts(silver_from_raw(spark, raw_root))
+
+
 def date_repair_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return reconcile.date_repair_audit(silver_from_raw(spark, raw_root))
 
