@@ -1,0 +1,4 @@
+-- uses: invoice_financial
+SELECT 'invoice_financial' AS table_name, CAST(count(*) AS BIGINT) AS expected_rows, CAST(count(*) AS BIGINT) AS loaded_rows,
+       CAST(count(DISTINCT invoice_id) AS BIGINT) AS distinct_keys, count(DISTINCT invoice_id) = count(*) AS is_valid
+FROM invoice_financial
