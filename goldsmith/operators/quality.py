@@ -7,7 +7,8 @@ work is a partial aggregate followed by one shuffle.
 
 from __future__ import annotations
 
-from typing import Sequence
+from functools import reduce
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,70 @@ def primary_key_report(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
+def primary_key_reports(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``primary_key_report`` for many tables in one pipeline.
+
+    Keys of all tables are tagged with their table and grouped together, so
+    the whole report costs two shuffles however many tables there are. Keys
+    are compared in their own type when all tables share it, else as text.
+    """
+    key_types = {df.schema[key].dataType.simpleString() for df, key in tables.values()}
+    as_text = len(key_types) > 1
+    keyed = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                  (F.col(key).cast("string") if as_text else F.col(key)).alias("_key"))
+        for name, (df, key) in tables.items()
+    ])
+    per_key = keyed.groupBy("table_name", "key_column", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    stats = per_key.groupBy("table_name", "key_column").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("_key").isNull(), F.col("_n"))).alias("null_rows"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("duplicated_rows"),
+    )
+    spark = next(iter(tables.values()))[0].sparkSession
+    names = spark.createDataFrame([(n, k) for n, (_, k) in tables.items()], "table_name string, key_column string")
+    return names.join(stats, ["table_name", "key_column"], "left").select(
+        "table_name", "key_column",
+        *[_zero(F.col(c)).alias(c) for c in ("rows", "null_rows", "duplicated_rows")],
+    ).withColumn("is_valid", (F.col("null_rows") == 0) & (F.col("duplicated_rows") == 0))
+
+
+def foreign_key_reports(rules: Sequence[tuple[str, DataFrame, str, str, DataFrame, str, bool]]) -> DataFrame:
+    """``foreign_key_report`` for many rules in one anti-join.
+
+    Each rule is (child_table, child, child_column, parent_table, parent,
+    parent_column, allow_nulls). References and parent keys are tagged with
+    their rule number, so one anti-join on (rule, value) finds every orphan.
+    """
+    refs = reduce(lambda a, b: a.unionByName(b), [
+        child.select(F.lit(i).alias("_rule"), F.col(c_col).alias("_value"))
+        for i, (_, child, c_col, _, _, _, _) in enumerate(rules)
+    ])
+    keys = reduce(lambda a, b: a.unionByName(b), [
+        parent.select(F.lit(i).alias("_rule"), F.col(p_col).alias("_value")).filter(F.col("_value").isNotNull())
+        for i, (_, _, _, _, parent, p_col, _) in enumerate(rules)
+    ]).distinct()
+    unmatched = refs.filter(F.col("_value").isNotNull()).join(keys, ["_rule", "_value"], "left_anti")
+    nulls = refs.filter(F.col("_value").isNull())
+    spark = rules[0][1].sparkSession
+    meta = spark.createDataFrame(
+        [(i, ct, cc, pt, pc, an) for i, (ct, _, cc, pt, _, pc, an) in enumerate(rules)],
+        "_rule int, child_table string, child_column string, parent_table string, parent_column string, "
+        "allow_nulls boolean",
+    )
+    counted = unmatched.select("_rule", F.lit(False).alias("_null")).unionByName(
+        nulls.select("_rule", F.lit(True).alias("_null"))
+    ).groupBy("_rule").agg(
+        F.count_if(~F.col("_null")).alias("_unmatched"), F.count_if(F.col("_null")).alias("_nulls")
+    )
+    out = meta.join(counted, "_rule", "left").select(
+        "_rule", "child_table", "child_column", "parent_table", "parent_column", "allow_nulls",
+        (_zero(F.col("_unmatched")) + F.when(F.col("allow_nulls"), 0).otherwise(_zero(F.col("_nulls"))))
+        .cast("bigint").alias("orphan_rows"),
+    )
+    return out.withColumn("is_valid", F.col("orphan_rows") == 0).orderBy("_rule").drop("_rule")
+
+
 def foreign_key_report(child: DataFrame, child_table: str, child_column: str, parent: DataFrame,
                        parent_table: str, parent_column: str, allow_nulls: bool = False) -> DataFrame:
     """Orphan child rows; a null reference is an orphan unless ``allow_nulls``."""

@@ -117,6 +117,16 @@ def activity_pivot(activities: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_in_small_domain(column: str) -> F.Column:
+    """Distinct non-null values of a column drawn from a short fixed list.
+
+    The per-group set is bounded by the list (currencies, product categories),
+    so it is collected in the aggregation buffer instead of paying the extra
+    shuffle of an exact distinct count.
+    """
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def student_academic_rollup(academic_performance: DataFrame) -> DataFrame:
     """Per student of the academic mart: enrollments by status, credits, grades."""
     status = F.col("enrollment_status")
@@ -160,7 +170,7 @@ def student_invoice_rollup(invoice_financial: DataFrame) -> DataFrame:
             F.count_if(~F.col("has_payments")).alias("invoices_without_payments"),
             F.count_if(F.col("has_invoice_items") & ~F.col("invoice_items_match_header")).alias("invoice_item_mismatch_count"),
             F.count_if(~F.col("payment_status_matches_balance")).alias("payment_status_mismatch_count"),
-            F.count_distinct("currency").alias("invoice_currency_count"),
+            _distinct_in_small_domain("currency").alias("invoice_currency_count"),
         )
     )
 
@@ -177,7 +187,7 @@ def student_subscription_rollup(subscription_portfolio: DataFrame) -> DataFrame:
             F.count_if(status == "paused").alias("paused_subscription_count"),
             F.count_if(status == "cancelled").alias("cancelled_subscription_count"),
             count_true("invalid_end_date_flag").alias("invalid_end_date_count"),
-            F.count_distinct("product_category").alias("subscription_product_category_count"),
+            _distinct_in_small_domain("product_category").alias("subscription_product_category_count"),
             F.avg("duration_days").alias("average_subscription_duration_days"),
         )
     )

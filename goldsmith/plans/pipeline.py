@@ -8,6 +8,7 @@ small report rows are collected to the driver; data never is.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -34,6 +35,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def write_tables(writes: dict[str, Callable[[], None]], max_concurrent: int = 8) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets small tables
+    run beside large ones instead of queueing behind them. The first failure
+    is raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_concurrent, len(writes)))) as pool:
+        futures = [pool.submit(w) for w in writes.values()]
+    for f in futures:
+        f.result()
+
+
 def _rows_to_frame(spark: SparkSession, rows: list[Row], ddl: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], ddl)
 
@@ -69,26 +83,33 @@ def bronze_ingest(raw: RawSource, lake: Lake, fail: bool = True) -> DataFrame:
     the report when a table does not reconcile (unless ``fail`` is false).
     """
     spark = raw.spark
+    write_tables({
+        name: (lambda name=name: raw[name].write.mode("overwrite").parquet(layer_path(lake.bronze, name)))
+        for name in TABLES
+    })
+    # Every table's rows, tagged by side, feed one grouped count.
+    written = {name: spark.read.parquet(layer_path(lake.bronze, name)) for name in TABLES}
+    sides = []
     for name in TABLES:
-        raw[name].write.mode("overwrite").parquet(layer_path(lake.bronze, name))
-    parts = []
-    for name, t in TABLES.items():
-        written = spark.read.parquet(layer_path(lake.bronze, name))
-        counts = raw[name].agg(F.count(F.lit(1)).alias("raw_rows")).crossJoin(
-            written.agg(F.count(F.lit(1)).alias("bronze_rows"))
-        )
-        parts.append(counts.select(
-            F.lit(name).alias("table_name"), "raw_rows", "bronze_rows",
-            F.lit(len(raw[name].columns)).cast("bigint").alias("raw_columns"),
-            F.lit(len(written.columns)).cast("bigint").alias("bronze_columns"),
-        ))
-    report = _union(parts).withColumn(
-        "is_valid", (F.col("raw_rows") == F.col("bronze_rows")) & (F.col("raw_columns") == F.col("bronze_columns"))
-    )
-    rows = report.collect()
-    if fail and not all(r["is_valid"] for r in rows):
+        sides.append(raw[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_raw"), F.lit(0).alias("_bronze")))
+        sides.append(written[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_raw"), F.lit(1).alias("_bronze")))
+    counts = {
+        r["table_name"]: r
+        for r in _union(sides).groupBy("table_name").agg(
+            F.sum("_raw").alias("raw_rows"), F.sum("_bronze").alias("bronze_rows")
+        ).collect()
+    }
+    rows = []
+    for name in TABLES:
+        raw_rows = counts[name]["raw_rows"] if name in counts else 0
+        bronze_rows = counts[name]["bronze_rows"] if name in counts else 0
+        raw_columns = len(raw[name].columns)
+        bronze_columns = len(written[name].columns)
+        rows.append((name, raw_rows, bronze_rows, raw_columns, bronze_columns,
+                     raw_rows == bronze_rows and raw_columns == bronze_columns))
+    if fail and not all(r[-1] for r in rows):
         raise StageFailed("bronze copy does not reconcile with the raw tables")
-    return _rows_to_frame(spark, rows, BRONZE_REPORT)
+    return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
 SILVER_REPORT = (
@@ -100,24 +121,37 @@ SILVER_REPORT = (
 def silver_transform(spark: SparkSession, lake: Lake) -> DataFrame:
     """Type every Bronze table into Silver, one folder per table, keeping every row."""
     layers = WrittenLayers(spark, lake)
-    for name in TABLES:
-        silver_table(name, layers.bronze(name)).write.mode("overwrite").parquet(layer_path(lake.silver, name))
-    parts = []
+    write_tables({
+        name: (lambda name=name: silver_table(name, layers.bronze(name)).write.mode("overwrite")
+               .parquet(layer_path(lake.silver, name)))
+        for name in TABLES
+    })
+    # Bronze rows carry their unparseable-text count, Silver rows their repair
+    # flag; one grouped aggregate then reports every table.
+    sides = []
     for name, t in TABLES.items():
-        bronze = layers.bronze(name).agg(
-            F.count(F.lit(1)).alias("bronze_rows"),
-            reduce(lambda a, b: a + b, [F.count_if(unparseable(c)) for c in t.time_columns], F.lit(0))
-            .cast("bigint").alias("unparseable_values"),
-        )
+        unparsed = reduce(lambda a, b: a + b, [unparseable(c).cast("int") for c in t.time_columns], F.lit(0))
+        sides.append(layers.bronze(name).select(
+            F.lit(name).alias("table_name"), F.lit(1).alias("_bronze"), F.lit(0).alias("_silver"),
+            unparsed.alias("_unparseable"), F.lit(0).alias("_repaired")))
         rule = REPAIRS.get(name)
-        repaired = F.count_if(~F.col(rule.repair_flag)) if rule else F.lit(0)
-        silver = layers[name].agg(F.count(F.lit(1)).alias("silver_rows"), repaired.cast("bigint").alias("repaired_rows"))
-        parts.append(bronze.crossJoin(silver).select(
-            F.lit(name).alias("table_name"), "bronze_rows", "silver_rows",
-            F.lit(len(t.time_columns)).cast("bigint").alias("time_columns"), "unparseable_values", "repaired_rows",
-        ))
-    rows = _union(parts).collect()
-    return _rows_to_frame(spark, rows, SILVER_REPORT)
+        repaired = (~F.col(rule.repair_flag)).cast("int") if rule else F.lit(0)
+        sides.append(layers[name].select(
+            F.lit(name).alias("table_name"), F.lit(0).alias("_bronze"), F.lit(1).alias("_silver"),
+            F.lit(0).alias("_unparseable"), repaired.alias("_repaired")))
+    counts = {
+        r["table_name"]: r
+        for r in _union(sides).groupBy("table_name").agg(
+            F.sum("_bronze").alias("bronze_rows"), F.sum("_silver").alias("silver_rows"),
+            F.sum("_unparseable").alias("unparseable_values"), F.sum("_repaired").alias("repaired_rows"),
+        ).collect()
+    }
+    rows = []
+    for name, t in TABLES.items():
+        c = counts.get(name)
+        values = [c[k] if c else 0 for k in ("bronze_rows", "silver_rows", "unparseable_values", "repaired_rows")]
+        rows.append((name, values[0], values[1], len(t.time_columns), values[2], values[3]))
+    return spark.createDataFrame(rows, SILVER_REPORT)
 
 
 GATE_REPORT = "rule string, table_name string, column_name string, severity string, failed_rows bigint, is_valid boolean"

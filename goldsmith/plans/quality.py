@@ -32,13 +32,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_primary_key(layers) -> DataFrame:
-    return _union([q.primary_key_report(layers[t.name], t.name, t.key) for t in TABLES.values()])
+    return q.primary_key_reports({t.name: (layers[t.name], t.key) for t in TABLES.values()})
 
 
 def check_foreign_key(layers) -> DataFrame:
-    return _union([
-        q.foreign_key_report(layers[fk.child_table], fk.child_table, fk.child_column, layers[fk.parent_table],
-                             fk.parent_table, fk.parent_column, fk.allow_nulls)
+    return q.foreign_key_reports([
+        (fk.child_table, layers[fk.child_table], fk.child_column, fk.parent_table, layers[fk.parent_table],
+         fk.parent_column, fk.allow_nulls)
         for fk in FOREIGN_KEYS
     ])
 
