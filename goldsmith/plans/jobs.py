@@ -414,3 +414,13 @@ def gated_publish(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataF
 
 def end_to_end_run(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
     return pipeline.end_to_end_run(RawSource(spark, raw_root), Lake.for_source(spark, raw_root), leads)
+
+
+# Further views of the marts.
+
+def payment_timeliness(spark: SparkSession, raw_root: str) -> DataFrame:
+    return kpis.payment_timeliness(_gold(spark, raw_root).invoice_financial)
+
+
+def subscription_churn_by_category(spark: SparkSession, raw_root: str) -> DataFrame:
+    return kpis.subscription_churn_by_category(_gold(spark, raw_root).subscription_portfolio)

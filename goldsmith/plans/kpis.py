@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, exact_sum0, ratio, round2
+from goldsmith.functions.expr import count_true, exact_sum0, flag, ratio, round2, whole_days
 from goldsmith.operators.rank import top_k_ranked
 from goldsmith.sources.catalog import LEAD_STATUSES
 
@@ -317,3 +317,45 @@ def insights(department_perf: DataFrame, academic: DataFrame, indicators: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def payment_timeliness(invoice_financial: DataFrame) -> DataFrame:
+    """Per currency: how invoices were settled against their due date.
+
+    An invoice is paid on time when it is not outstanding and its last payment
+    came on or before its due date; paid late when not outstanding and the last
+    payment came after it; unpaid when it has no payment. Days late are whole
+    days from due date to last payment, averaged over late invoices.
+    """
+    settled = ~F.col("is_outstanding") & F.col("has_payments")
+    on_time = settled & flag(F.col("last_payment_at") <= F.col("due_at"))
+    late = settled & flag(F.col("last_payment_at") > F.col("due_at"))
+    return (
+        invoice_financial.filter(F.col("currency").isNotNull())
+        .groupBy("currency")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.count_if(on_time).alias("paid_on_time"),
+            F.count_if(late).alias("paid_late"),
+            F.count_if(~F.col("has_payments")).alias("unpaid"),
+            ratio(F.count_if(on_time), F.count_if(on_time | late)).alias("on_time_rate"),
+            F.avg(F.when(late, whole_days("due_at", "last_payment_at"))).alias("average_days_late"),
+        )
+    )
+
+
+def subscription_churn_by_category(subscription_portfolio: DataFrame) -> DataFrame:
+    """Per product category: cancelled and paused shares, and how long cancelled ones lasted."""
+    status = F.col("subscription_status")
+    return (
+        subscription_portfolio.filter(F.col("product_category").isNotNull())
+        .groupBy("product_category")
+        .agg(
+            F.count(F.lit(1)).alias("subscriptions"),
+            F.count_if(status == "cancelled").alias("cancelled_subscriptions"),
+            F.count_if(status == "paused").alias("paused_subscriptions"),
+            ratio(F.count_if(status == "cancelled"), F.count(F.lit(1))).alias("cancellation_rate"),
+            ratio(F.count_if(status == "paused"), F.count(F.lit(1))).alias("pause_rate"),
+            F.avg(F.when(status == "cancelled", F.col("duration_days"))).alias("average_cancelled_duration_days"),
+        )
+    )
