@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import exact, parse_time
@@ -21,6 +21,25 @@ def _zero(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast("bigint")
 
 
+def rule_counts(checks: Sequence[tuple[str, DataFrame, Sequence[tuple[str, Column]]]]) -> DataFrame:
+    """How many rows satisfy each predicate, for many tables at once.
+
+    ``checks`` holds (table_name, df, [(label, predicate), ...]); a null
+    predicate counts as false. Each table is scanned once, by one aggregate
+    that counts all of its predicates; only the one-row results are reshaped
+    into (table_name, label, count). An empty table still yields its zeros.
+    """
+    parts = []
+    for table, df, predicates in checks:
+        one = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"_c{i}") for i, (_, p) in enumerate(predicates)])
+        rows = F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(label).alias("label"), F.col(f"_c{i}").alias("count"))
+            for i, (label, _) in enumerate(predicates)
+        ])
+        parts.append(one.select(F.explode(rows).alias("_r")).select("_r.*"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def primary_key_report(df: DataFrame, table: str, key: str) -> DataFrame:
     """rows, null_rows and duplicated_rows (extra rows only; null is one value)."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

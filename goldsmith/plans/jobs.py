@@ -1,7 +1,8 @@
 """Jobs over one raw delivery folder: each takes ``(spark, raw_root)``.
 
 A job reads the raw tables it needs, derives Silver and the marts lazily,
-and returns the result as a DataFrame. Nothing is collected here.
+and returns the result as a DataFrame. Only checks and layer runs collect,
+and only their small per-rule or per-table counts.
 """
 
 from __future__ import annotations
@@ -346,21 +347,22 @@ def contract_student(spark: SparkSession, raw_root: str) -> DataFrame:
     return contracts.contract_student(g.student_360, s["students"], totals)
 
 
-# Layered runs: Bronze, Silver and the gate write into the lake of the source.
+# Layered runs. Each call builds its own lake in the shared folder, so calls
+# never race; ``goldsmith.plans.pipeline`` takes a fixed lake for reruns.
 
 def bronze_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
-    return pipeline.bronze_ingest(RawSource(spark, raw_root), Lake.for_source(spark, raw_root))
+    return pipeline.bronze_ingest(RawSource(spark, raw_root), Lake.fresh(spark))
 
 
 def silver_transform(spark: SparkSession, raw_root: str) -> DataFrame:
-    lake = Lake.for_source(spark, raw_root)
+    lake = Lake.fresh(spark)
     pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
     return pipeline.silver_transform(spark, lake)
 
 
 def quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
     """The full rule report; the run's pass or fail decision is left to the caller."""
-    lake = Lake.for_source(spark, raw_root)
+    lake = Lake.fresh(spark)
     pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
     pipeline.silver_transform(spark, lake)
     return pipeline.quality_gate(spark, lake, fail=False)
@@ -405,7 +407,7 @@ def mart_inventory(spark: SparkSession, raw_root: str, leads: DataFrame) -> Data
 
 def gated_publish(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
     """Bronze and Silver are rebuilt first, so marts are built from written Silver."""
-    lake = Lake.for_source(spark, raw_root)
+    lake = Lake.fresh(spark)
     pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
     pipeline.silver_transform(spark, lake)
     model = GoldModel(pipeline.WrittenLayers(spark, lake), leads)
@@ -413,7 +415,7 @@ def gated_publish(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataF
 
 
 def end_to_end_run(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
-    return pipeline.end_to_end_run(RawSource(spark, raw_root), Lake.for_source(spark, raw_root), leads)
+    return pipeline.end_to_end_run(RawSource(spark, raw_root), Lake.fresh(spark), leads)
 
 
 # Further views of the marts.

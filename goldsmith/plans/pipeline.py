@@ -8,7 +8,6 @@ small report rows are collected to the driver; data never is.
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from goldsmith.functions.expr import unparseable
 from goldsmith.plans import contracts
 from goldsmith.plans.gold import GoldModel
+from goldsmith.plans.parallel import run_all
 from goldsmith.plans.quality import QualityGateFailed, blocking_failures, quality_gate_report
 from goldsmith.plans.reconcile import semi_join_count
 from goldsmith.plans.silver import silver_table
@@ -38,14 +38,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def write_tables(writes: dict[str, Callable[[], None]], max_concurrent: int = 8) -> None:
     """Run independent table writes as concurrent Spark jobs.
 
-    Each write is its own job; submitting them together lets small tables
-    run beside large ones instead of queueing behind them. The first failure
-    is raised after all writes have finished.
+    Submitting them together lets small tables run beside large ones instead
+    of queueing behind them.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(max_concurrent, len(writes)))) as pool:
-        futures = [pool.submit(w) for w in writes.values()]
-    for f in futures:
-        f.result()
+    run_all(writes, max_concurrent)
 
 
 def _rows_to_frame(spark: SparkSession, rows: list[Row], ddl: str) -> DataFrame:

@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldsmith.functions.expr import exact, unparseable
 from goldsmith.operators import quality as q
+from goldsmith.plans.parallel import run_all
 from goldsmith.plans.aggregates import grade_aggregates
 from goldsmith.sources.catalog import (
     ALLOWED_VALUES,
@@ -43,29 +45,121 @@ def check_foreign_key(layers) -> DataFrame:
     ])
 
 
+def _counts(checks) -> dict[tuple[str, str], int]:
+    return {(r["table_name"], r["label"]): r["count"] for r in q.rule_counts(checks).collect()}
+
+
+def _by_table(rules, table_of, predicate_of, label_of) -> list:
+    grouped: dict[str, list] = {}
+    for r in rules:
+        grouped.setdefault(table_of(r), []).append((label_of(r), predicate_of(r)))
+    return list(grouped.items())
+
+
+def date_order_rules(layers) -> list:
+    return [(f"silver:{t}", layers[t], preds) for t, preds in _by_table(
+        DATE_ORDERS, lambda d: d.table, lambda d: F.col(d.end_column) < F.col(d.start_column),
+        lambda d: f"check_date_order:{d.end_column}")]
+
+
+def numeric_range_rules(layers) -> list:
+    def bad(r):
+        c = F.col(r.column)
+        cond = c.isNull()
+        if r.minimum is not None:
+            cond = cond | (c < F.lit(r.minimum))
+        if r.maximum is not None:
+            cond = cond | (c > F.lit(r.maximum))
+        return cond
+    return [(f"silver:{t}", layers[t], preds) for t, preds in _by_table(
+        NUMERIC_RANGES, lambda r: r.table, bad, lambda r: f"check_numeric_range:{r.column}")]
+
+
+def allowed_value_rules(layers) -> list:
+    return [(f"silver:{t}", layers[t], preds) for t, preds in _by_table(
+        ALLOWED_VALUES, lambda a: a.table,
+        lambda a: F.col(a.column).isNotNull() & ~F.col(a.column).isin(*a.values),
+        lambda a: f"check_allowed_values:{a.column}")]
+
+
+def date_parsing_rules(layers) -> list:
+    out = []
+    for t in TABLES.values():
+        if t.time_columns:
+            preds = []
+            for c in t.time_columns:
+                preds.append((f"non_null:{c}", F.col(c).isNotNull()))
+                preds.append((f"check_date_parsing:{c}", unparseable(c)))
+            out.append((f"bronze:{t.name}", layers.bronze(t.name), preds))
+    return out
+
+
+def row_count_rules(layers) -> list:
+    return ([(f"bronze:{t}", layers.bronze(t), [("rows", F.lit(True))]) for t in TABLES]
+            + [(f"silver:{t}", layers[t], [("rows", F.lit(True))]) for t in TABLES])
+
+
+def _report(spark, rows: list[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(rows, ddl)
+
+
 def check_date_order(layers) -> DataFrame:
-    return _union([q.date_order_report(layers[d.table], d.table, d.start_column, d.end_column) for d in DATE_ORDERS])
+    counts = _counts(date_order_rules(layers))
+    rows = [(d.table, d.start_column, d.end_column, counts[(f"silver:{d.table}", f"check_date_order:{d.end_column}")])
+            for d in DATE_ORDERS]
+    return _report(layers["invoices"].sparkSession, [(*r, r[-1] == 0) for r in rows],
+                   "table_name string, start_column string, end_column string, invalid_rows bigint, is_valid boolean")
 
 
 def check_numeric_range(layers) -> DataFrame:
-    return _union([
-        q.numeric_range_report(layers[r.table], r.table, r.column, r.minimum, r.maximum) for r in NUMERIC_RANGES
-    ])
+    counts = _counts(numeric_range_rules(layers))
+    rows = [(r.table, r.column, r.minimum, r.maximum, counts[(f"silver:{r.table}", f"check_numeric_range:{r.column}")])
+            for r in NUMERIC_RANGES]
+    return _report(layers["invoices"].sparkSession, [(*r, r[-1] == 0) for r in rows],
+                   "table_name string, column_name string, min_allowed double, max_allowed double, "
+                   "invalid_rows bigint, is_valid boolean")
 
 
 def check_allowed_values(layers) -> DataFrame:
-    return _union([q.allowed_values_report(layers[a.table], a.table, a.column, a.values) for a in ALLOWED_VALUES])
+    """Counts come from the fused rule pass; offending values are grouped
+    first across all rules, so each list holds one entry per distinct value."""
+    counts = _counts(allowed_value_rules(layers))
+    offenders = reduce(lambda a, b: a.unionByName(b), [
+        layers[a.table].filter(F.col(a.column).isNotNull() & ~F.col(a.column).isin(*a.values))
+        .select(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"),
+                F.col(a.column).alias("value"))
+        for a in ALLOWED_VALUES
+    ]).distinct().groupBy("table_name", "column_name").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    values = {(r["table_name"], r["column_name"]): r["values"] for r in offenders.collect()}
+    rows = []
+    for a in ALLOWED_VALUES:
+        n = counts[(f"silver:{a.table}", f"check_allowed_values:{a.column}")]
+        rows.append((a.table, a.column, n, values.get((a.table, a.column), []), n == 0))
+    return _report(layers["invoices"].sparkSession, rows,
+                   "table_name string, column_name string, invalid_rows bigint, invalid_values array<string>, "
+                   "is_valid boolean")
 
 
 def check_date_parsing(layers) -> DataFrame:
-    return _union([
-        q.date_parsing_report(layers.bronze(t.name), t.name, t.time_columns)
-        for t in TABLES.values() if t.time_columns
-    ])
+    counts = _counts(date_parsing_rules(layers))
+    rows = []
+    for t in TABLES.values():
+        for c in t.time_columns:
+            bad = counts[(f"bronze:{t.name}", f"check_date_parsing:{c}")]
+            rows.append((t.name, c, counts[(f"bronze:{t.name}", f"non_null:{c}")], bad, bad == 0))
+    return _report(layers["invoices"].sparkSession, rows,
+                   "table_name string, column_name string, non_null_values bigint, invalid_rows bigint, "
+                   "is_valid boolean")
 
 
 def reconcile_row_counts(layers) -> DataFrame:
-    return _union([q.row_count_report(layers.bronze(t), layers[t], t) for t in TABLES])
+    counts = _counts(row_count_rules(layers))
+    rows = []
+    for t in TABLES:
+        b, s_ = counts[(f"bronze:{t}", "rows")], counts[(f"silver:{t}", "rows")]
+        rows.append((t, b, s_, s_ - b, s_ == b))
+    return _report(layers["invoices"].sparkSession, rows,
+                   "table_name string, bronze_rows bigint, silver_rows bigint, difference bigint, is_valid boolean")
 
 
 def check_line_totals(layers) -> DataFrame:
@@ -77,47 +171,63 @@ def check_weight_sums(layers) -> DataFrame:
     return q.weight_sum_report(grade_aggregates(layers["grades"]), "grades")
 
 
-GATE_COLUMNS = ["rule", "table_name", "column_name", "severity", "failed_rows", "is_valid"]
-
-
-def _gate_rows(df: DataFrame, rule: str, table, column, failed, severity: str = SEVERITY_BLOCKING) -> DataFrame:
-    return df.select(
-        F.lit(rule).alias("rule"),
-        table.alias("table_name"),
-        column.alias("column_name"),
-        F.lit(severity).alias("severity"),
-        failed.cast("bigint").alias("failed_rows"),
-    ).withColumn("is_valid", F.col("failed_rows") == 0)
+def _line_total_rule(layers) -> tuple:
+    diff = F.abs(exact("line_total") - F.col("quantity").cast("decimal(20,0)") * exact("unit_price"))
+    return ("silver:invoice_items", layers["invoice_items"], [("check_line_totals:", diff > F.lit(LINE_TOTAL_TOLERANCE))])
 
 
 def quality_gate_report(layers) -> DataFrame:
     """Every blocking rule and the one warning, as one report.
 
     All rules run; none stops early. Date parsing is checked on Bronze, the
-    rest on Silver.
+    rest on Silver. Every row-level rule of every table is counted in one
+    fused pass; key rules and the weight-sum warning add one pipeline each.
     """
-    col, lit = F.col, F.lit
-    parts = [
-        _gate_rows(check_date_parsing(layers), "check_date_parsing", col("table_name"), col("column_name"),
-                   col("invalid_rows")),
-        _gate_rows(reconcile_row_counts(layers), "reconcile_row_counts", col("table_name"), lit(""),
-                   F.abs(col("difference"))),
-        _gate_rows(check_primary_key(layers), "check_primary_key", col("table_name"), col("key_column"),
-                   col("null_rows") + col("duplicated_rows")),
-        _gate_rows(check_foreign_key(layers), "check_foreign_key", col("child_table"), col("child_column"),
-                   col("orphan_rows")),
-        _gate_rows(check_date_order(layers), "check_date_order", col("table_name"), col("end_column"),
-                   col("invalid_rows")),
-        _gate_rows(check_numeric_range(layers), "check_numeric_range", col("table_name"), col("column_name"),
-                   col("invalid_rows")),
-        _gate_rows(check_allowed_values(layers), "check_allowed_values", col("table_name"), col("column_name"),
-                   col("invalid_rows")),
-        _gate_rows(check_line_totals(layers), "check_line_totals", col("table_name"), lit(""),
-                   col("invalid_rows")),
-        _gate_rows(check_weight_sums(layers), "check_weight_sums", col("table_name"), lit(""),
-                   col("invalid_groups"), SEVERITY_WARNING),
-    ]
-    return _union(parts).select(*GATE_COLUMNS)
+    row_rules = (date_parsing_rules(layers) + row_count_rules(layers) + date_order_rules(layers)
+                 + numeric_range_rules(layers) + allowed_value_rules(layers) + [_line_total_rule(layers)])
+    merged: dict[str, tuple] = {}
+    for table, df, preds in row_rules:
+        if table in merged:
+            merged[table] = (table, merged[table][1], merged[table][2] + preds)
+        else:
+            merged[table] = (table, df, list(preds))
+    results = run_all({
+        "rows": lambda: _counts(list(merged.values())),
+        "keys": lambda: check_primary_key(layers).collect(),
+        "links": lambda: check_foreign_key(layers).collect(),
+        "weights": lambda: check_weight_sums(layers).first(),
+    })
+    counts = results["rows"]
+    rows = []
+    for t in TABLES.values():
+        for c in t.time_columns:
+            rows.append(("check_date_parsing", t.name, c, SEVERITY_BLOCKING, counts[(f"bronze:{t.name}", f"check_date_parsing:{c}")]))
+    for t in TABLES:
+        rows.append(("reconcile_row_counts", t, "", SEVERITY_BLOCKING,
+                     abs(counts[(f"silver:{t}", "rows")] - counts[(f"bronze:{t}", "rows")])))
+    keys = {r["table_name"]: r for r in results["keys"]}
+    for t in TABLES.values():
+        k = keys[t.name]
+        rows.append(("check_primary_key", t.name, t.key, SEVERITY_BLOCKING, k["null_rows"] + k["duplicated_rows"]))
+    for r in results["links"]:
+        rows.append(("check_foreign_key", r["child_table"], r["child_column"], SEVERITY_BLOCKING, r["orphan_rows"]))
+    for d in DATE_ORDERS:
+        rows.append(("check_date_order", d.table, d.end_column, SEVERITY_BLOCKING,
+                     counts[(f"silver:{d.table}", f"check_date_order:{d.end_column}")]))
+    for r in NUMERIC_RANGES:
+        rows.append(("check_numeric_range", r.table, r.column, SEVERITY_BLOCKING,
+                     counts[(f"silver:{r.table}", f"check_numeric_range:{r.column}")]))
+    for a in ALLOWED_VALUES:
+        rows.append(("check_allowed_values", a.table, a.column, SEVERITY_BLOCKING,
+                     counts[(f"silver:{a.table}", f"check_allowed_values:{a.column}")]))
+    rows.append(("check_line_totals", "invoice_items", "", SEVERITY_BLOCKING,
+                 counts[("silver:invoice_items", "check_line_totals:")]))
+    weights = results["weights"]
+    rows.append(("check_weight_sums", "grades", "", SEVERITY_WARNING, weights["invalid_groups"]))
+    return layers["invoices"].sparkSession.createDataFrame(
+        [(*r, r[-1] == 0) for r in rows],
+        "rule string, table_name string, column_name string, severity string, failed_rows bigint, is_valid boolean",
+    )
 
 
 class QualityGateFailed(RuntimeError):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,11 @@ class Lake:
 
     @staticmethod
     def for_source(spark: SparkSession, source_root: str) -> "Lake":
-        """A lake in the shared folder, one per source folder."""
+        """A lake in the shared folder, the same one for every run over a source folder."""
         tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
         return Lake(f"{shared_dir(spark)}/goldsmith-lake/{tag}")
+
+    @staticmethod
+    def fresh(spark: SparkSession) -> "Lake":
+        """A new lake in the shared folder, so concurrent runs never share files."""
+        return Lake(f"{shared_dir(spark)}/goldsmith-lake/run-{uuid.uuid4().hex}")
