@@ -23,7 +23,6 @@ from goldsmith.plans import (
 )
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
-from goldsmith.sources.jdbc import JdbcTarget, in_process_url, replace_table, verify_loaded
 from goldsmith.sources.tables import Lake, RawSource
 
 
@@ -368,15 +367,6 @@ def quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
     return pipeline.quality_gate(spark, lake, fail=False)
 
 
-def jdbc_load_verify(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Load the invoice mart into the in-process database and verify it."""
-    mart = _gold(spark, raw_root).invoice_financial.checkpoint(eager=True)
-    expected = mart.count()
-    target = JdbcTarget(in_process_url())
-    replace_table(mart, target, "invoice_financial", "invoice_id")
-    return verify_loaded(spark, target, "invoice_financial", "invoice_id", expected)
-
-
 # Jobs that also need a leads table, which the raw delivery does not carry.
 
 def measures_overview(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ small report rows are collected to the driver; data never is.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -23,7 +24,7 @@ from goldsmith.plans.quality import QualityGateFailed, blocking_failures, qualit
 from goldsmith.plans.reconcile import semi_join_count
 from goldsmith.plans.silver import silver_table
 from goldsmith.sources.catalog import REPAIRS, TABLES
-from goldsmith.sources.jdbc import JdbcTarget, in_process_url, replace_table, verify_loaded
+from goldsmith.sources.jdbc import JdbcTarget, replace_table, verify_loaded
 from goldsmith.sources.tables import Lake, RawSource, layer_path
 
 
@@ -207,13 +208,14 @@ PUBLISH_REPORT = (
 )
 
 
-def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarget) -> tuple:
+def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarget | None) -> tuple:
     """Build, validate and, only when valid, publish one mart.
 
     The built mart is checkpointed into the shared checkpoint folder, so the
     contract, the Parquet write and the database load all read the same
     rows without recomputing them, and an executor lost mid-way costs only
-    its own tasks. Nothing is written when the contract fails.
+    its own tasks. Nothing is written when the contract fails. Without a
+    database target only the Parquet copy is published and verified.
     """
     mart = model.mart(spec.name).checkpoint(eager=True)
     model.__dict__[spec.name] = mart  # later marts reuse the checkpointed copy
@@ -231,16 +233,17 @@ def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarge
         back = mart.sparkSession.read.parquet(path).agg(
             F.count(F.lit(1)).alias("n"), F.count_distinct(spec.key).alias("k")
         ).first()
-        replace_table(mart, target, spec.name, spec.key)
-        loaded = verify_loaded(mart.sparkSession, target, spec.name, spec.key, expected).first()
-        published = back["n"] == back["k"] == expected and bool(loaded["is_valid"])
+        published = back["n"] == back["k"] == expected
+        if published and target is not None:
+            replace_table(mart, target, spec.name, spec.key)
+            loaded = verify_loaded(mart.sparkSession, target, spec.name, spec.key, expected).first()
+            published = bool(loaded["is_valid"])
     return (spec.name, expected, rows, distinct_keys, valid, published)
 
 
 def gated_publish(model: GoldModel, lake: Lake, target: JdbcTarget | None = None) -> DataFrame:
     """Publish each of the seven marts in order, each only if its contract passes."""
     spark = model.silver["students"].sparkSession
-    target = target or JdbcTarget(in_process_url())
     rows = [publish_mart(model, spec, lake, target) for spec in MART_ORDER]
     return spark.createDataFrame(rows, PUBLISH_REPORT)
 
@@ -249,34 +252,41 @@ STAGE_REPORT = "stage string, status string, rows bigint"
 
 
 class RunLock:
-    """At most one run per lake: an exclusive marker file in the lake.
+    """At most one run per lake.
 
-    The marker is created atomically through the Hadoop file system and
-    removed by the run that made it. A marker older than ``stale_after``
-    seconds is taken to belong to a run that died, and is replaced.
+    Each run creates its own marker file under ``_runs/`` in the lake, then
+    looks for markers of other runs; if a live one exists it removes its own
+    marker and gives up. A marker older than ``stale_after`` seconds belongs
+    to a run that died and is ignored, never removed. Each run removes only
+    the marker it made.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, stale_after: float = 6 * 3600):
+    def __init__(self, spark: SparkSession, lake: Lake, stale_after: float = 2 * 3600):
         jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(f"{lake.root}/_run.lock")
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._jvm = jvm
+        self._dir = jvm.org.apache.hadoop.fs.Path(f"{lake.root}/_runs")
+        self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own = jvm.org.apache.hadoop.fs.Path(self._dir, f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex}")
         self._stale_after = stale_after
         self._held = False
 
     def __enter__(self) -> "RunLock":
-        if self._fs.exists(self._path):
-            age = time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
-            if age < self._stale_after:
-                raise StageFailed("another run holds this lake")
-            self._fs.delete(self._path, False)
-        if not self._fs.createNewFile(self._path):
-            raise StageFailed("another run holds this lake")
+        self._fs.mkdirs(self._dir)
+        if not self._fs.createNewFile(self._own):
+            raise StageFailed("could not create the run marker")
         self._held = True
+        now = time.time()
+        for status in self._fs.listStatus(self._dir):
+            if status.getPath().getName() == self._own.getName():
+                continue
+            if now - status.getModificationTime() / 1000 < self._stale_after:
+                self.__exit__()
+                raise StageFailed("another run holds this lake")
         return self
 
     def __exit__(self, *exc) -> None:
         if self._held:
-            self._fs.delete(self._path, False)
+            self._fs.delete(self._own, False)
             self._held = False
 
 
@@ -288,7 +298,6 @@ def end_to_end_run(raw: RawSource, lake: Lake, leads: DataFrame, target: JdbcTar
     rerun after a stop or failure rebuilds the same outputs.
     """
     spark = raw.spark
-    target = target or JdbcTarget(in_process_url())
     report: list[tuple] = []
     failed = False
 

@@ -3,8 +3,7 @@
 Rows are written by the executors in batches (``batchsize``), each partition
 over its own connection, with ``numPartitions`` capping concurrent
 connections. Schema and primary-key DDL run once, on one driver-side
-connection. The default target is an in-process Derby database, reachable
-only by the job itself; a PostgreSQL URL works the same way.
+connection. The caller names the database; the library never starts one.
 """
 
 from __future__ import annotations
@@ -14,14 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
-def in_process_url(database: str = "goldsmith") -> str:
-    """An in-memory Derby database living inside this Spark JVM."""
-    return f"jdbc:derby:memory:{database};create=true"
-
-
 @dataclass(frozen=True)
 class JdbcTarget:
     url: str
@@ -40,9 +31,8 @@ class JdbcTarget:
             props["user"] = self.user
         if self.password:
             props["password"] = self.password
-        driver = self.driver or (DERBY_DRIVER if self.is_derby else None)
-        if driver:
-            props["driver"] = driver
+        if self.driver:
+            props["driver"] = self.driver
         return props
 
     def qualified(self, table: str) -> str:
@@ -112,8 +102,23 @@ def replace_table(df: DataFrame, target: JdbcTarget, table: str, key: str, batch
     ])
 
 
-def read_table(spark: SparkSession, target: JdbcTarget, table: str) -> DataFrame:
-    return spark.read.jdbc(target.url, target.qualified(table), properties=target.properties())
+def read_table(spark: SparkSession, target: JdbcTarget, table: str, partition_column: str | None = None,
+               num_partitions: int = 8) -> DataFrame:
+    """Read a table back; with a numeric ``partition_column`` the read is split
+    into ``num_partitions`` ranges between its bounds, one connection each."""
+    if partition_column is None:
+        return spark.read.jdbc(target.url, target.qualified(table), properties=target.properties())
+    column = f'"{partition_column}"'
+    bounds = spark.read.jdbc(
+        target.url,
+        f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {target.qualified(table)}) bounds",
+        properties=target.properties(),
+    ).first()
+    if bounds["lo"] is None:
+        return spark.read.jdbc(target.url, target.qualified(table), properties=target.properties())
+    return spark.read.jdbc(target.url, target.qualified(table), column=column, lowerBound=int(bounds["lo"]),
+                           upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+                           properties=target.properties())
 
 
 def verify_loaded(spark: SparkSession, target: JdbcTarget, table: str, key: str, expected_rows: int) -> DataFrame:

@@ -10,7 +10,6 @@ from goldsmith.plans import pipeline
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.quality import QualityGateFailed
 from goldsmith.sources.catalog import LEADS
-from goldsmith.sources.jdbc import JdbcTarget, in_process_url, read_table
 from goldsmith.sources.tables import Lake, RawSource
 
 
@@ -50,10 +49,9 @@ def test_only_valid_marts_are_published(spark, small_dir, lake):
     pipeline.bronze_ingest(RawSource(spark, small_dir), lake)
     pipeline.silver_transform(spark, lake)
     model = GoldModel(pipeline.WrittenLayers(spark, lake), made_up_leads(spark))
-    target = JdbcTarget(in_process_url("publish_test"))
-    report = {r["mart"]: r for r in pipeline.gated_publish(model, lake, target).collect()}
+    report = {r["mart"]: r for r in pipeline.gated_publish(model, lake).collect()}
     assert report["crm_lead"]["contract_valid"] and report["crm_lead"]["published"]
-    assert read_table(spark, target, "crm_lead").count() == 20
+    assert spark.read.parquet(f"{lake.gold}/gold/crm_lead").count() == 20
     for name, r in report.items():
         published_copy = os.path.exists(f"{lake.gold}/gold/{name}")
         assert published_copy == r["published"]
@@ -62,13 +60,12 @@ def test_only_valid_marts_are_published(spark, small_dir, lake):
 
 
 def test_end_to_end_stops_at_the_failed_gate(spark, small_dir, lake):
-    report = pipeline.end_to_end_run(RawSource(spark, small_dir), lake, made_up_leads(spark),
-                                     JdbcTarget(in_process_url("e2e_test")))
+    report = pipeline.end_to_end_run(RawSource(spark, small_dir), lake, made_up_leads(spark))
     rows = [tuple(r) for r in report.collect()]
     assert [r[1] for r in rows[:3]] == ["succeeded", "succeeded", "failed"]
     assert all(r[1] == "skipped" and r[2] is None for r in rows[3:])
     assert len(rows) == 10
-    assert not os.path.exists(f"{lake.root}/_run.lock")
+    assert os.listdir(f"{lake.root}/_runs") == []
 
 
 def test_one_run_at_a_time(spark, lake):

@@ -6,7 +6,6 @@ import tempfile
 from goldsmith.plans.aggregates import activity_pivot
 from goldsmith.plans.silver import silver_table
 from goldsmith.sources.csv import discover_tables, read_csv_table
-from goldsmith.sources.jdbc import JdbcTarget, in_process_url, replace_table, verify_loaded
 from goldsmith.sources.catalog import TABLES
 from goldsmith.streaming.activities import read_activity_summary, start_activity_summary, start_bronze_ingest
 
@@ -34,15 +33,6 @@ def test_csv_tables_are_found_recursively_and_read_with_declared_types(spark):
     assert rows[3]["name"] == "Café d'été" and rows[3]["account_id"] is None and rows[3]["stage"] is None
 
 
-def test_jdbc_replace_is_idempotent(spark):
-    target = JdbcTarget(in_process_url("source_test"))
-    df = spark.createDataFrame([(i, f"v{i}") for i in range(2500)], "k bigint, v string")
-    for _ in range(2):
-        replace_table(df, target, "things", "k")
-        r = verify_loaded(spark, target, "things", "k", 2500).first()
-        assert (r["loaded_rows"], r["distinct_keys"], r["is_valid"]) == (2500, 2500, True)
-
-
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, TABLES["activities"].schema).coalesce(1).write.mode("append").parquet(folder)
 
