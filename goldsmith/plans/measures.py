@@ -2,8 +2,8 @@
 
 Each measure is an aggregate ``Column`` that works under any grouping and
 filter. Money measures are only evaluated per currency: ``money_by_currency``
-refuses a frame that is not grouped by currency, so amounts in different
-currencies are never added.
+always adds currency to the grouping and drops rows without one, so amounts
+in different currencies are never added.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ def academic_measures() -> dict[str, Column]:
         "invalid_grade_weight_rate": ratio(count_true("has_invalid_weight_sum"), _rows()),
     }
 
+
 def billing_measures() -> dict[str, Column]:
     """Billing measures; the four amounts require a single currency."""
     return {
@@ -50,6 +51,7 @@ def billing_measures() -> dict[str, Column]:
         "collection_rate": ratio(round2(exact_sum0("paid_amount")), round2(exact_sum0("invoice_total"))),
     }
 
+
 def sales_measures() -> dict[str, Column]:
     return {
         "units_sold": F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint"),
@@ -58,6 +60,7 @@ def sales_measures() -> dict[str, Column]:
         "average_line_value": F.avg("line_total"),
     }
 
+
 def subscription_measures() -> dict[str, Column]:
     return {
         "active_subscriptions": count_true("is_active"),
@@ -69,6 +72,7 @@ def subscription_measures() -> dict[str, Column]:
         "average_subscription_duration": F.avg("duration_days"),
     }
 
+
 def opportunity_measures() -> dict[str, Column]:
     return {
         "open_opportunities": count_true("is_open"),
@@ -81,6 +85,7 @@ def opportunity_measures() -> dict[str, Column]:
         "invalid_opportunity_dates": count_true("invalid_close_date_flag"),
     }
 
+
 def lead_measures() -> dict[str, Column]:
     return {
         "converted_leads": count_true("is_converted"),
@@ -90,6 +95,7 @@ def lead_measures() -> dict[str, Column]:
         "average_lead_score": F.avg("lead_score"),
     }
 
+
 def student_measures() -> dict[str, Column]:
     return {
         "students_with_academic_activity": count_true("has_academic_activity"),
