@@ -42,6 +42,30 @@ def unique_lookup(df: DataFrame, key: str, columns: Sequence[str], what: str) ->
     )
 
 
+def lookup_join(left: DataFrame, right: DataFrame, key: str, what: str) -> DataFrame:
+    """Left enrichment that fails, rather than add rows, when the right key repeats.
+
+    Every column of ``right`` other than the key is looked up; left rows with
+    no match keep nulls. The right side is reduced to one row per key first,
+    so the result always has exactly the left side's rows.
+    """
+    columns = [c for c in right.columns if c != key]
+    return left.join(unique_lookup(right, key, columns, what), key, "left")
+
+
+def one_to_one_join(left: DataFrame, right: DataFrame, key: str, what: str) -> DataFrame:
+    """``lookup_join`` that also fails when a non-null key repeats on the left.
+
+    Left keys are counted with a partial aggregate and the count is checked on
+    every output row, so a repeated left key raises instead of passing through.
+    """
+    message = F.concat(F.lit(f"{what}: left key {key} = "), F.col(key).cast("string"), F.lit(" repeats"))
+    left_keys = left.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_left_rows"))
+    checked = left_keys.select(key, _guard(F.col("_left_rows") > 1, message, F.lit(True)).alias("_left_unique"))
+    joined = lookup_join(left, right, key, what).join(checked, key, "left")
+    return joined.filter(F.col("_left_unique").isNull() | F.col("_left_unique")).drop("_left_unique")
+
+
 def _guard(repeated: Column, message: Column, value: Column) -> Column:
     return F.when(repeated, F.raise_error(message)).otherwise(value)
 

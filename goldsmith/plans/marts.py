@@ -18,7 +18,7 @@ from goldsmith.functions.expr import (
     round2,
     whole_days,
 )
-from goldsmith.operators.joins import unique_lookup
+from goldsmith.operators.joins import lookup_join
 from goldsmith.plans import aggregates as agg
 from goldsmith.sources.catalog import ACTIVITY_TYPES, MONEY_TOLERANCE
 
@@ -116,11 +116,6 @@ def customer_student_bridge(customers: DataFrame) -> DataFrame:
     )
 
 
-def student_customer(customers: DataFrame) -> DataFrame:
-    """One paying customer per student; fails if two customers share a student."""
-    return unique_lookup(customer_student_bridge(customers), "student_id", ["customer_id"], "customers.external_ref")
-
-
 def _customer_attributes(customers: DataFrame) -> DataFrame:
     return customers.select(
         "customer_id",
@@ -159,8 +154,8 @@ def academic_performance(enrollments: DataFrame, courses: DataFrame, customers:
     joined = (
         base.join(agg.grade_aggregates(grades), "enrollment_id", "left")
         .join(course, "course_id", "left")
-        .join(student_customer(customers), "student_id", "left")
     )
+    joined = lookup_join(joined, customer_student_bridge(customers), "student_id", "customers.external_ref")
     return joined.withColumns(
         {
             "assessment_count": F.coalesce("assessment_count", F.lit(0)).cast("bigint"),
@@ -351,24 +346,18 @@ def student_360(students: DataFrame, customers: DataFrame, academic: DataFrame,
         F.col("enrolled_at").alias("student_enrolled_at"),
         F.col("country").alias("student_country"),
     )
-    customer = unique_lookup(
-        customers.select(
-            F.col("external_ref").alias("student_id"),
-            "customer_id",
-            F.col("first_name").alias("customer_first_name"),
-            F.col("last_name").alias("customer_last_name"),
-            F.col("email").alias("customer_email"),
-            F.col("country").alias("customer_country"),
-            F.col("created_at").alias("customer_created_at"),
-            F.col("segment").alias("customer_segment"),
-        ),
-        "student_id",
-        ["customer_id", "customer_first_name", "customer_last_name", "customer_email",
-         "customer_country", "customer_created_at", "customer_segment"],
-        "customers.external_ref",
+    customer = customers.filter(F.col("external_ref").isNotNull()).select(
+        F.col("external_ref").alias("student_id"),
+        "customer_id",
+        F.col("first_name").alias("customer_first_name"),
+        F.col("last_name").alias("customer_last_name"),
+        F.col("email").alias("customer_email"),
+        F.col("country").alias("customer_country"),
+        F.col("created_at").alias("customer_created_at"),
+        F.col("segment").alias("customer_segment"),
     )
     joined = (
-        profile.join(customer, "student_id", "left")
+        lookup_join(profile, customer, "student_id", "customers.external_ref")
         .join(agg.student_academic_rollup(academic), "student_id", "left")
         .join(agg.student_invoice_rollup(invoice_fin), "student_id", "left")
         .join(agg.student_subscription_rollup(subscriptions_mart), "student_id", "left")

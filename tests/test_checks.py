@@ -114,3 +114,18 @@ def test_top_k_ranks_with_ties_broken_by_key(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, 5.0), (4, 1.0)], "id bigint, v double")
     top = top_k_ranked(df, 3, [F.col("v").desc(), F.col("id")], [-F.col("v"), F.col("id")])
     assert [tuple(r) for r in top.collect()] == [(1, 2, 7.0), (2, 1, 5.0), (3, 3, 5.0)]
+
+
+def test_lookup_join_keeps_left_rows_and_refuses_repeats(spark):
+    from goldsmith.operators.joins import lookup_join, one_to_one_join
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "k bigint, l string")
+    right = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
+    rows = sorted(tuple(r) for r in lookup_join(left, right, "k", "test").select("l", "v").collect())
+    assert rows == [("a", 10), ("b", 20), ("c", None), ("d", None)]
+    assert sorted(tuple(r) for r in one_to_one_join(left, right, "k", "test").select("l", "v").collect()) == rows
+    repeated_left = left.unionByName(spark.createDataFrame([(1, "e")], "k bigint, l string"))
+    with pytest.raises(PySparkException):
+        one_to_one_join(repeated_left, right, "k", "test").collect()
+    repeated_right = right.unionByName(spark.createDataFrame([(2, 21)], "k bigint, v bigint"))
+    with pytest.raises(PySparkException):
+        lookup_join(left, repeated_right, "k", "test").collect()
