@@ -66,3 +66,7 @@ class GoldModel:
 
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve ``df`` as mart ``name`` from now on, for example a checkpointed copy."""
+        self.__dict__[name] = df

@@ -218,7 +218,7 @@ def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarge
     database target only the Parquet copy is published and verified.
     """
     mart = model.mart(spec.name).checkpoint(eager=True)
-    model.__dict__[spec.name] = mart  # later marts reuse the checkpointed copy
+    model.use(spec.name, mart)  # later marts reuse the checkpointed copy
     contract = _contract(model, spec, mart).first()
     expected = contract["expected_rows"]
     rows = contract["actual_rows"]
