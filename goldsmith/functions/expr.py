@@ -22,24 +22,40 @@ EXACT_TYPE = "decimal(28,6)"
 
 MICROS_PER_DAY = 86_400_000_000
 
+# Helpers given column names build one SQL expression: a single call into the
+# JVM instead of one per operator, which keeps planning fast for wide reports.
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_time(c: Column | str) -> Column:
     """Text time to a zone-less timestamp; anything else becomes null.
 
     The shape is checked first so that row order or locale never changes
     the result; the cast then rejects impossible dates such as 2023-02-30.
     """
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(_parse_sql(c))
     return F.when(c.rlike(TIME_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _parse_sql(name: str) -> str:
+    q = quoted(name)
+    pattern = TIME_TEXT_PATTERN.replace("\\", "\\\\")
+    return f"CASE WHEN {q} RLIKE '{pattern}' THEN try_cast({q} AS TIMESTAMP_NTZ) END"
+
+
 def unparseable(c: Column | str) -> Column:
     """True for a non-null text that does not parse (empty text included)."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(f"{quoted(c)} IS NOT NULL AND ({_parse_sql(c)}) IS NULL")
     return c.isNotNull() & parse_time(c).isNull()
 
 
@@ -48,7 +64,9 @@ def round2(c: Column | str) -> Column:
 
     Adding 0.0 turns a negative zero into a positive one.
     """
-    return F.rint(col_of(c).cast("double") * 100) / 100 + F.lit(0.0)
+    if isinstance(c, str):
+        return F.expr(f"rint(CAST({quoted(c)} AS DOUBLE) * 100) / 100 + 0.0")
+    return F.rint(c.cast("double") * 100) / 100 + F.lit(0.0)
 
 
 def exact(c: Column | str) -> Column:
@@ -63,6 +81,8 @@ def exact_sum(c: Column | str) -> Column:
 
 def exact_sum0(c: Column | str) -> Column:
     """Exact sum of the non-null values, as a double; 0 when none."""
+    if isinstance(c, str):
+        return F.expr(f"coalesce(CAST(sum(CAST({quoted(c)} AS {EXACT_TYPE})) AS DOUBLE), 0.0)")
     return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
@@ -81,7 +101,24 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def count_true(c: Column | str) -> Column:
     """Number of rows where the boolean is true (null counts as false)."""
-    return F.count_if(flag(col_of(c)))
+    if isinstance(c, str):
+        return F.expr(f"count_if(coalesce({quoted(c)}, false))")
+    return F.count_if(flag(c))
+
+
+def count_where(condition: str) -> Column:
+    """Number of rows where an SQL condition holds (null counts as false)."""
+    return F.expr(f"count_if(coalesce({condition}, false))")
+
+
+def rows() -> Column:
+    """Number of rows."""
+    return F.expr("count(1)")
+
+
+def share_where(condition: str) -> Column:
+    """Fraction of rows where an SQL condition holds; 0 without rows."""
+    return F.expr(f"coalesce(try_divide(CAST(count_if(coalesce({condition}, false)) AS DOUBLE), count(1)), 0.0)")
 
 
 def clamp_at_zero(c: Column | str) -> Column:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import (
     count_true,
+    count_where,
     exact,
     exact_sum0,
     round2,
+    rows,
 )
 from goldsmith.sources.catalog import ACTIVITY_TYPES, WEIGHT_TOLERANCE
 
@@ -35,7 +37,7 @@ def grade_aggregates(grades: DataFrame, tolerance: float = WEIGHT_TOLERANCE) ->
         grades.filter(F.col("enrollment_id").isNotNull())
         .groupBy("enrollment_id")
         .agg(
-            F.count(F.lit(1)).alias("assessment_count"),
+            rows().alias("assessment_count"),
             F.coalesce(F.sum(weight).cast("double"), F.lit(0.0)).alias("weight_sum"),
             F.sum(score * weight).cast("double").alias("_weighted"),
         )
@@ -56,7 +58,7 @@ def invoice_item_aggregates(invoice_items: DataFrame) -> DataFrame:
         invoice_items.filter(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
         .agg(
-            F.count(F.lit(1)).alias("invoice_item_count"),
+            rows().alias("invoice_item_count"),
             round2(exact_sum0("line_total")).alias("invoice_item_total"),
         )
     )
@@ -79,7 +81,7 @@ def payment_aggregates(payments: DataFrame) -> DataFrame:
         )
     )
     return per_payment.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("payment_count"),
+        rows().alias("payment_count"),
         round2(F.coalesce(F.sum("_amount").cast("double"), F.lit(0.0))).alias("paid_amount"),
         F.min("_first").alias("first_payment_at"),
         F.max("_last").alias("last_payment_at"),
@@ -110,7 +112,7 @@ def activity_pivot(activities: DataFrame) -> DataFrame:
         )
     )
     return per_activity.groupBy("opportunity_id").agg(
-        F.count(F.lit(1)).alias("activity_count"),
+        rows().alias("activity_count"),
         *[F.coalesce(F.sum(f"_{t}"), F.lit(0)).cast("bigint").alias(f"{t}_activity_count") for t in ACTIVITY_TYPES],
         F.min("_first").alias("first_activity_at"),
         F.max("_last").alias("last_activity_at"),
@@ -135,7 +137,7 @@ def student_academic_rollup(academic_performance: DataFrame) -> DataFrame:
         academic_performance.filter(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(
-            F.count(F.lit(1)).alias("courses_enrolled"),
+            rows().alias("courses_enrolled"),
             F.count_if(completed).alias("courses_completed"),
             F.count_if(status == "active").alias("courses_active"),
             F.count_if(status == "failed").alias("courses_failed"),
@@ -160,16 +162,16 @@ def student_invoice_rollup(invoice_financial: DataFrame) -> DataFrame:
         invoice_financial.filter(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(
-            F.count(F.lit(1)).alias("invoice_count"),
+            rows().alias("invoice_count"),
             F.count_if(status == "paid").alias("paid_invoice_count"),
             F.count_if(status == "pending").alias("pending_invoice_count"),
             F.count_if(status == "overdue").alias("overdue_invoice_count"),
             count_true("is_outstanding").alias("outstanding_invoice_count"),
             count_true("is_overpaid").alias("overpaid_invoice_count"),
-            F.count_if(~F.col("has_invoice_items")).alias("invoices_without_items"),
-            F.count_if(~F.col("has_payments")).alias("invoices_without_payments"),
-            F.count_if(F.col("has_invoice_items") & ~F.col("invoice_items_match_header")).alias("invoice_item_mismatch_count"),
-            F.count_if(~F.col("payment_status_matches_balance")).alias("payment_status_mismatch_count"),
+            count_where("NOT has_invoice_items").alias("invoices_without_items"),
+            count_where("NOT has_payments").alias("invoices_without_payments"),
+            count_where("has_invoice_items AND NOT invoice_items_match_header").alias("invoice_item_mismatch_count"),
+            count_where("NOT payment_status_matches_balance").alias("payment_status_mismatch_count"),
             _distinct_in_small_domain("currency").alias("invoice_currency_count"),
         )
     )
@@ -182,7 +184,7 @@ def student_subscription_rollup(subscription_portfolio: DataFrame) -> DataFrame:
         subscription_portfolio.filter(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(
-            F.count(F.lit(1)).alias("subscription_count"),
+            rows().alias("subscription_count"),
             count_true("is_active").alias("active_subscription_count"),
             F.count_if(status == "paused").alias("paused_subscription_count"),
             F.count_if(status == "cancelled").alias("cancelled_subscription_count"),

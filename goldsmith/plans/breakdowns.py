@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, exact_sum0, ratio, round2
+from goldsmith.functions.expr import count_true, count_where, exact_sum0, ratio, round2, rows
 from goldsmith.operators.rank import top_k_ranked
 
 
@@ -21,7 +21,7 @@ def sliced_measures(academic_performance: DataFrame, invoice_financial: DataFram
         .select("department", "student_id")
         .distinct()
     )
-    students = pairs.groupBy("department").agg(F.count(F.lit(1)).alias("students"))
+    students = pairs.groupBy("department").agg(rows().alias("students"))
     invoices = invoice_financial.filter(F.col("student_id").isNotNull() & F.col("currency").isNotNull()).select(
         "student_id", "currency", "invoice_total", "invoice_status", "is_outstanding"
     )
@@ -29,9 +29,9 @@ def sliced_measures(academic_performance: DataFrame, invoice_financial: DataFram
         pairs.join(invoices, "student_id")
         .groupBy("department", "currency")
         .agg(
-            F.count(F.lit(1)).alias("invoices"),
+            rows().alias("invoices"),
             round2(exact_sum0("invoice_total")).alias("invoiced_amount"),
-            F.count_if(F.col("invoice_status") == "overdue").alias("overdue_invoices"),
+            count_where("invoice_status = 'overdue'").alias("overdue_invoices"),
             count_true("is_outstanding").alias("outstanding_invoices"),
         )
     )
@@ -45,7 +45,7 @@ def grade_breakdowns(academic_performance: DataFrame) -> DataFrame:
     """Grades by course, by semester and by professor, in one grouping-sets pass."""
     keys = {"course": "course_id", "semester": "semester_id", "professor": "professor_id"}
     grouped = academic_performance.groupingSets([[c] for c in keys.values()], *keys.values()).agg(
-        F.count(F.lit(1)).alias("enrollments"),
+        rows().alias("enrollments"),
         count_true("has_grades").alias("graded_enrollments"),
         F.avg("normalized_grade").alias("average_grade"),
         F.count_distinct(
@@ -79,7 +79,7 @@ def grade_breakdowns(academic_performance: DataFrame) -> DataFrame:
 def department_course_matrix(academic_performance: DataFrame) -> DataFrame:
     """Enrollments and grade by department and course, with subtotals and a total."""
     grouped = academic_performance.rollup("department", "course_id").agg(
-        F.count(F.lit(1)).alias("enrollments"),
+        rows().alias("enrollments"),
         F.avg("normalized_grade").alias("average_grade"),
         F.grouping_id("department", "course_id").alias("_gid"),
     )
@@ -97,8 +97,8 @@ def top_dropout_courses(academic_performance: DataFrame, k: int = 10) -> DataFra
         academic_performance.filter(F.col("course_id").isNotNull())
         .groupBy("course_id", "course_code", "department")
         .agg(
-            F.count_if(F.col("enrollment_status") == "dropped").alias("dropped_enrollments"),
-            F.count(F.lit(1)).alias("enrollments"),
+            count_where("enrollment_status = 'dropped'").alias("dropped_enrollments"),
+            rows().alias("enrollments"),
         )
         .filter(F.col("dropped_enrollments") > 0)
         .withColumn("dropout_rate", ratio("dropped_enrollments", "enrollments"))
@@ -117,7 +117,7 @@ def sales_by_category(product_sales: DataFrame) -> DataFrame:
         product_sales.filter(F.col("currency").isNotNull())
         .groupBy("currency", "product_category")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            rows().alias("lines"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
             round2(exact_sum0("line_total")).alias("sales_amount"),
             F.count_distinct("product_id").alias("products"),
@@ -131,7 +131,7 @@ def open_opportunities_by_stage(crm_opportunity: DataFrame) -> DataFrame:
         crm_opportunity.filter(F.col("is_open"))
         .groupBy("stage", "has_activities")
         .agg(
-            F.count(F.lit(1)).alias("opportunities"),
+            rows().alias("opportunities"),
             round2(exact_sum0("amount")).alias("total_amount"),
             F.avg("amount").alias("average_amount"),
         )
@@ -140,7 +140,7 @@ def open_opportunities_by_stage(crm_opportunity: DataFrame) -> DataFrame:
 
 def student_segments(student_360: DataFrame) -> DataFrame:
     return student_360.groupBy("customer_segment", "has_active_subscription").agg(
-        F.count(F.lit(1)).alias("students"),
+        rows().alias("students"),
         F.avg("courses_completed").alias("average_completed_courses"),
         F.avg("average_normalized_grade").alias("average_grade"),
     )
@@ -157,7 +157,7 @@ def grade_by_product_category(subscription_portfolio: DataFrame, student_360: Da
         student_360.select("student_id", "average_normalized_grade", "courses_completed"), "student_id"
     )
     return matched.groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("students"),
+        rows().alias("students"),
         F.count("average_normalized_grade").alias("graded_students"),
         F.avg("average_normalized_grade").alias("average_grade"),
         F.avg("courses_completed").alias("average_completed_courses"),
@@ -179,7 +179,7 @@ def billing_by_academic_outcome(student_360: DataFrame) -> DataFrame:
     return (
         student_360.groupBy(grade_band(F.col("average_normalized_grade")).alias("grade_band"))
         .agg(
-            F.count(F.lit(1)).alias("students"),
+            rows().alias("students"),
             count_true("has_overdue_invoices").alias("students_with_overdue"),
             F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("bigint").alias("invoices"),
             F.coalesce(F.sum("overdue_invoice_count"), F.lit(0)).cast("bigint").alias("overdue_invoices"),

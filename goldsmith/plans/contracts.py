@@ -5,6 +5,9 @@ table, null and repeated keys), blocking rule counters that must all be 0,
 and counters reported alongside. It is computed as a few one-row aggregates
 joined together; building the row never fails, deciding on it is the
 caller's job (see ``goldsmith.plans.pipeline``).
+
+Rules are written as SQL conditions over the mart's columns; a condition
+that is null for a row does not count against it.
 """
 
 from __future__ import annotations
@@ -15,114 +18,111 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import any_of, flag, round2, sum_columns
-from goldsmith.plans.marts import STUDENT_360_COUNTS, STUDENT_360_FLAGS, lead_flags, opportunity_flags
+from goldsmith.functions.expr import count_where, rows
+from goldsmith.plans.marts import STUDENT_360_COUNTS, STUDENT_360_FLAGS
 from goldsmith.sources.catalog import ACTIVITY_TYPES, MONEY_TOLERANCE
 
+ROUND2 = "(rint(CAST({} AS DOUBLE) * 100) / 100 + 0.0)"
+
 
 def _grain(mart: DataFrame, key: str, label: str) -> DataFrame:
-    per_key = mart.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = F.coalesce(F.sum("_n"), F.lit(0))
+    per_key = mart.groupBy(key).agg(rows().alias("_n"))
     return per_key.agg(
-        rows.cast("bigint").alias("actual_rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias(f"null_{label}_ids"),
-        (rows - F.count(F.lit(1))).cast("bigint").alias(f"duplicated_{label}_ids"),
+        F.expr("CAST(coalesce(sum(_n), 0) AS BIGINT)").alias("actual_rows"),
+        F.expr(f"CAST(coalesce(sum(CASE WHEN {key} IS NULL THEN _n END), 0) AS BIGINT)").alias(f"null_{label}_ids"),
+        F.expr("CAST(coalesce(sum(_n), 0) - count(1) AS BIGINT)").alias(f"duplicated_{label}_ids"),
     )
 
 
-def _differs(actual: Column, expected: Column) -> Column:
-    return ~actual.eqNullSafe(expected)
+def _differs(actual: str, expected: str) -> str:
+    return f"NOT ({actual} <=> ({expected}))"
 
 
 def contract_report(mart: DataFrame, driving: DataFrame, key: str, label: str,
-                    blocking: dict[str, Column], reported: dict[str, Column],
+                    blocking: dict[str, str], reported: dict[str, Column],
                     order: Sequence[str], extra: Sequence[DataFrame] = (),
-                    extra_valid: Column | None = None) -> DataFrame:
+                    extra_valid: str | None = None) -> DataFrame:
     """Assemble one contract row.
 
-    ``blocking`` maps a counter name to a row predicate; its count must be 0.
+    ``blocking`` maps a counter name to an SQL condition; its count must be 0.
     ``reported`` maps a name to an aggregate over the mart. ``extra`` are
-    further one-row frames; ``extra_valid`` a condition over the joined row.
+    further one-row frames; ``extra_valid`` an SQL condition over the joined row.
     """
-    expected = driving.agg(F.count(F.lit(1)).cast("bigint").alias("expected_rows"))
+    expected = driving.agg(rows().alias("expected_rows"))
     stats = mart.agg(
-        *[F.count_if(flag(p)).alias(n) for n, p in blocking.items()],
+        *[count_where(p).alias(n) for n, p in blocking.items()],
         *[a.alias(n) for n, a in reported.items()],
     )
     row = reduce(lambda a, b: a.crossJoin(b), [_grain(mart, key, label), expected, stats, *extra])
-    valid = (F.col("actual_rows") == F.col("expected_rows")) & (F.col(f"null_{label}_ids") == 0) & (
-        F.col(f"duplicated_{label}_ids") == 0
-    )
-    for n in blocking:
-        valid = valid & (F.col(n) == 0)
-    if extra_valid is not None:
-        valid = valid & extra_valid
-    return row.select(*order, valid.alias("is_valid"))
+    checks = [f"actual_rows = expected_rows", f"null_{label}_ids = 0", f"duplicated_{label}_ids = 0"]
+    checks += [f"{n} = 0" for n in blocking]
+    if extra_valid:
+        checks.append(extra_valid)
+    return row.select(*order, F.expr(" AND ".join(checks)).alias("is_valid"))
 
 
 def contract_academic(academic_performance: DataFrame, enrollments: DataFrame) -> DataFrame:
-    c = F.col
     blocking = {
-        "missing_customers": c("customer_id").isNull(),
-        "missing_courses": c("course_name").isNull(),
-        "missing_professors": c("professor_id").isNull(),
-        "missing_semesters": c("semester_id").isNull(),
-        "zero_weight_sums": c("has_grades") & (c("weight_sum") == 0),
-        "invalid_normalized_grades": (c("normalized_grade") < 0) | (c("normalized_grade") > 100),
+        "missing_customers": "customer_id IS NULL",
+        "missing_courses": "course_name IS NULL",
+        "missing_professors": "professor_id IS NULL",
+        "missing_semesters": "semester_id IS NULL",
+        "zero_weight_sums": "has_grades AND weight_sum = 0",
+        "invalid_normalized_grades": "normalized_grade < 0 OR normalized_grade > 100",
     }
     order = ["actual_rows", "expected_rows", "null_enrollment_ids", "duplicated_enrollment_ids", *blocking]
     return contract_report(academic_performance, enrollments, "enrollment_id", "enrollment", blocking, {}, order)
 
 
 def contract_invoice(invoice_financial: DataFrame, invoices: DataFrame) -> DataFrame:
-    c = F.col
-    tol = F.lit(MONEY_TOLERANCE)
-    balance = c("balance_amount")
+    tol = MONEY_TOLERANCE
     blocking = {
-        "missing_customers": c("customer_segment").isNull(),
-        "missing_currencies": c("currency").isNull(),
-        "negative_invoice_totals": c("invoice_total") < 0,
-        "negative_invoice_item_totals": c("invoice_item_total") < 0,
-        "negative_paid_amounts": c("paid_amount") < 0,
-        "invalid_balance_calculations": F.abs(balance - round2(c("invoice_total") - c("paid_amount"))) > tol,
-        "invalid_balance_splits": _differs(c("outstanding_amount"), F.when(balance < 0, 0.0).otherwise(balance))
-        | _differs(c("overpayment_amount"), F.when(balance > 0, 0.0).otherwise(-balance)),
-        "contradictory_balance_flags": c("is_outstanding") & c("is_overpaid"),
-        "invalid_item_flags": _differs(c("has_invoice_items"), c("invoice_item_count") > 0),
-        "invalid_payment_flags": _differs(c("has_payments"), c("payment_count") > 0),
+        "missing_customers": "customer_segment IS NULL",
+        "missing_currencies": "currency IS NULL",
+        "negative_invoice_totals": "invoice_total < 0",
+        "negative_invoice_item_totals": "invoice_item_total < 0",
+        "negative_paid_amounts": "paid_amount < 0",
+        "invalid_balance_calculations":
+            f"abs(balance_amount - {ROUND2.format('invoice_total - paid_amount')}) > {tol}",
+        "invalid_balance_splits":
+            _differs("outstanding_amount", "CASE WHEN balance_amount < 0 THEN 0.0 ELSE balance_amount END")
+            + " OR "
+            + _differs("overpayment_amount", "CASE WHEN balance_amount > 0 THEN 0.0 ELSE -balance_amount END"),
+        "contradictory_balance_flags": "is_outstanding AND is_overpaid",
+        "invalid_item_flags": _differs("has_invoice_items", "invoice_item_count > 0"),
+        "invalid_payment_flags": _differs("has_payments", "payment_count > 0"),
     }
     reported = {
-        "student_invoices": F.count_if(c("is_student_customer")),
-        "invoices_without_items": F.count_if(~c("has_invoice_items")),
-        "invoices_without_payments": F.count_if(~c("has_payments")),
-        "invoice_item_mismatches": F.count_if(c("has_invoice_items") & ~c("invoice_items_match_header")),
-        "balanced_invoices": F.count_if(c("is_balanced")),
-        "outstanding_invoices": F.count_if(c("is_outstanding")),
-        "overpaid_invoices": F.count_if(c("is_overpaid")),
-        "status_balance_mismatches": F.count_if(~c("payment_status_matches_balance")),
+        "student_invoices": count_where("is_student_customer"),
+        "invoices_without_items": count_where("NOT has_invoice_items"),
+        "invoices_without_payments": count_where("NOT has_payments"),
+        "invoice_item_mismatches": count_where("has_invoice_items AND NOT invoice_items_match_header"),
+        "balanced_invoices": count_where("is_balanced"),
+        "outstanding_invoices": count_where("is_outstanding"),
+        "overpaid_invoices": count_where("is_overpaid"),
+        "status_balance_mismatches": count_where("NOT payment_status_matches_balance"),
     }
     order = ["actual_rows", "expected_rows", "null_invoice_ids", "duplicated_invoice_ids", *blocking, *reported]
     return contract_report(invoice_financial, invoices, "invoice_id", "invoice", blocking, reported, order)
 
 
 def contract_sales(product_sales: DataFrame, invoice_items: DataFrame) -> DataFrame:
-    c = F.col
     blocking = {
-        "missing_invoices": c("issued_at").isNull(),
-        "missing_customers": c("customer_segment").isNull(),
-        "missing_products": c("sku").isNull(),
-        "missing_currencies": c("currency").isNull(),
-        "non_positive_quantities": c("quantity") <= 0,
-        "negative_unit_prices": c("unit_price") < 0,
-        "negative_line_totals": c("line_total") < 0,
-        "invalid_line_calculations": F.abs(c("line_total") - round2(c("quantity") * c("unit_price")))
-        > F.lit(MONEY_TOLERANCE),
+        "missing_invoices": "issued_at IS NULL",
+        "missing_customers": "customer_segment IS NULL",
+        "missing_products": "sku IS NULL",
+        "missing_currencies": "currency IS NULL",
+        "non_positive_quantities": "quantity <= 0",
+        "negative_unit_prices": "unit_price < 0",
+        "negative_line_totals": "line_total < 0",
+        "invalid_line_calculations":
+            f"abs(line_total - {ROUND2.format('quantity * unit_price')}) > {MONEY_TOLERANCE}",
     }
     reported = {
-        "student_sales_lines": F.count_if(c("is_student_customer")),
-        "non_student_sales_lines": F.count_if(~c("is_student_customer")),
-        "currency_count": F.count_distinct("currency"),
-        "product_category_count": F.count_distinct("product_category"),
+        "student_sales_lines": count_where("is_student_customer"),
+        "non_student_sales_lines": count_where("NOT is_student_customer"),
+        "currency_count": F.expr("count(DISTINCT currency)"),
+        "product_category_count": F.expr("count(DISTINCT product_category)"),
     }
     order = ["actual_rows", "expected_rows", "null_invoice_item_ids", "duplicated_invoice_item_ids", *blocking,
              *reported]
@@ -130,31 +130,29 @@ def contract_sales(product_sales: DataFrame, invoice_items: DataFrame) -> DataFr
 
 
 def contract_subscription(subscription_portfolio: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    c = F.col
-    status = c("subscription_status")
     blocking = {
-        "missing_customers": c("customer_segment").isNull(),
-        "missing_products": c("sku").isNull(),
-        "missing_statuses": status.isNull(),
-        "missing_start_dates": c("start_date").isNull(),
-        "negative_monthly_prices": c("product_monthly_price") < 0,
-        "negative_durations": c("duration_days") < 0,
-        "invalid_dates_still_present": c("invalid_end_date_flag") & c("end_date").isNotNull(),
-        "invalid_valid_date_orders": c("end_date") < c("start_date"),
-        "invalid_active_flags": _differs(c("is_active"), flag(status == "active")),
-        "invalid_student_flags": _differs(c("is_student_customer"), c("student_id").isNotNull()),
+        "missing_customers": "customer_segment IS NULL",
+        "missing_products": "sku IS NULL",
+        "missing_statuses": "subscription_status IS NULL",
+        "missing_start_dates": "start_date IS NULL",
+        "negative_monthly_prices": "product_monthly_price < 0",
+        "negative_durations": "duration_days < 0",
+        "invalid_dates_still_present": "invalid_end_date_flag AND end_date IS NOT NULL",
+        "invalid_valid_date_orders": "end_date < start_date",
+        "invalid_active_flags": _differs("is_active", "coalesce(subscription_status = 'active', false)"),
+        "invalid_student_flags": _differs("is_student_customer", "student_id IS NOT NULL"),
     }
     reported = {
-        "active_subscriptions": F.count_if(status == "active"),
-        "paused_subscriptions": F.count_if(status == "paused"),
-        "cancelled_subscriptions": F.count_if(status == "cancelled"),
-        "student_subscriptions": F.count_if(c("is_student_customer")),
-        "non_student_subscriptions": F.count_if(~c("is_student_customer")),
-        "invalid_end_dates": F.count_if(c("invalid_end_date_flag")),
-        "subscriptions_without_end_date": F.count_if(c("end_date").isNull()),
-        "inactive_product_subscriptions": F.count_if(c("product_active") == F.lit(False)),
-        "product_category_count": F.count_distinct("product_category"),
-        "average_duration_days": round2(F.avg("duration_days")),
+        "active_subscriptions": count_where("subscription_status = 'active'"),
+        "paused_subscriptions": count_where("subscription_status = 'paused'"),
+        "cancelled_subscriptions": count_where("subscription_status = 'cancelled'"),
+        "student_subscriptions": count_where("is_student_customer"),
+        "non_student_subscriptions": count_where("NOT is_student_customer"),
+        "invalid_end_dates": count_where("invalid_end_date_flag"),
+        "subscriptions_without_end_date": count_where("end_date IS NULL"),
+        "inactive_product_subscriptions": count_where("product_active = false"),
+        "product_category_count": F.expr("count(DISTINCT product_category)"),
+        "average_duration_days": F.expr(ROUND2.format("avg(duration_days)")),
     }
     order = ["actual_rows", "expected_rows", "null_subscription_ids", "duplicated_subscription_ids", *blocking,
              *reported]
@@ -163,34 +161,32 @@ def contract_subscription(subscription_portfolio: DataFrame, subscriptions: Data
 
 
 def contract_opportunity(crm_opportunity: DataFrame, opportunities: DataFrame) -> DataFrame:
-    c = F.col
     counts = ["activity_count"] + [f"{t}_activity_count" for t in ACTIVITY_TYPES]
-    expected = opportunity_flags("stage")
+    won, lost = "coalesce(stage = 'won', false)", "coalesce(stage = 'lost', false)"
     blocking = {
-        "missing_accounts": c("account_id").isNull(),
-        "missing_stages": c("stage").isNull(),
-        "negative_amounts": c("amount") < 0,
-        "negative_activity_counts": any_of([flag(c(n) < 0) for n in counts]),
-        "invalid_activity_type_totals": _differs(
-            sum_columns([c(f"{t}_activity_count") for t in ACTIVITY_TYPES]), c("activity_count")
-        ),
-        "invalid_activity_flags": _differs(c("has_activities"), c("activity_count") > 0),
-        "invalid_won_flags": _differs(c("is_won"), expected["is_won"]),
-        "invalid_lost_flags": _differs(c("is_lost"), expected["is_lost"]),
-        "invalid_closed_flags": _differs(c("is_closed"), expected["is_closed"]),
-        "invalid_open_flags": _differs(c("is_open"), expected["is_open"]),
-        "contradictory_open_closed_flags": c("is_open") & c("is_closed"),
-        "invalid_dates_still_present": c("invalid_close_date_flag") & c("close_date").isNotNull(),
-        "invalid_valid_date_orders": c("close_date") < c("created_at"),
+        "missing_accounts": "account_id IS NULL",
+        "missing_stages": "stage IS NULL",
+        "negative_amounts": "amount < 0",
+        "negative_activity_counts": " OR ".join(f"coalesce({c} < 0, false)" for c in counts),
+        "invalid_activity_type_totals":
+            _differs(" + ".join(f"{t}_activity_count" for t in ACTIVITY_TYPES), "activity_count"),
+        "invalid_activity_flags": _differs("has_activities", "activity_count > 0"),
+        "invalid_won_flags": _differs("is_won", won),
+        "invalid_lost_flags": _differs("is_lost", lost),
+        "invalid_closed_flags": _differs("is_closed", f"{won} OR {lost}"),
+        "invalid_open_flags": _differs("is_open", f"NOT ({won} OR {lost})"),
+        "contradictory_open_closed_flags": "is_open AND is_closed",
+        "invalid_dates_still_present": "invalid_close_date_flag AND close_date IS NOT NULL",
+        "invalid_valid_date_orders": "close_date < created_at",
     }
     reported = {
-        "open_opportunities": F.count_if(c("is_open")),
-        "closed_opportunities": F.count_if(c("is_closed")),
-        "won_opportunities": F.count_if(c("is_won")),
-        "lost_opportunities": F.count_if(c("is_lost")),
-        "opportunities_without_activities": F.count_if(~c("has_activities")),
-        "invalid_close_dates": F.count_if(c("invalid_close_date_flag")),
-        "average_activity_count": round2(F.avg("activity_count")),
+        "open_opportunities": count_where("is_open"),
+        "closed_opportunities": count_where("is_closed"),
+        "won_opportunities": count_where("is_won"),
+        "lost_opportunities": count_where("is_lost"),
+        "opportunities_without_activities": count_where("NOT has_activities"),
+        "invalid_close_dates": count_where("invalid_close_date_flag"),
+        "average_activity_count": F.expr(ROUND2.format("avg(activity_count)")),
     }
     order = ["actual_rows", "expected_rows", "null_opportunity_ids", "duplicated_opportunity_ids", *blocking,
              *reported]
@@ -198,28 +194,30 @@ def contract_opportunity(crm_opportunity: DataFrame, opportunities: DataFrame) -
                            order)
 
 
+LEAD_STATUSES_IN_FUNNEL = ("new", "contacted", "qualified", "converted", "lost")
+
+
 def contract_lead(crm_lead: DataFrame, leads: DataFrame) -> DataFrame:
-    c = F.col
-    expected = lead_flags("lead_status")
-    statuses = ["new", "contacted", "qualified", "converted", "lost"]
-    score = c("lead_score")
+    statuses = LEAD_STATUSES_IN_FUNNEL
+    expected_flags = {s: f"coalesce(lead_status = '{s}', false)" for s in statuses}
+    expected_flags["open"] = "coalesce(lead_status IN ('new', 'contacted', 'qualified'), false)"
+    expected_flags["closed"] = "coalesce(lead_status IN ('converted', 'lost'), false)"
     blocking = {
-        "missing_sources": c("lead_source").isNull(),
-        "missing_statuses": c("lead_status").isNull(),
-        "missing_scores": score.isNull(),
-        "missing_created_dates": c("created_at").isNull(),
-        "invalid_scores": score.isNull() | (score < 0) | (score > 100),
-        **{f"invalid_{s}_flags": _differs(c(f"is_{s}"), expected[f"is_{s}"]) for s in [*statuses, "open", "closed"]},
-        "invalid_status_flag_totals": sum_columns([c(f"is_{s}").cast("int") for s in statuses]) != 1,
-        "contradictory_open_closed_flags": c("is_open") & c("is_closed"),
+        "missing_sources": "lead_source IS NULL",
+        "missing_statuses": "lead_status IS NULL",
+        "missing_scores": "lead_score IS NULL",
+        "missing_created_dates": "created_at IS NULL",
+        "invalid_scores": "lead_score IS NULL OR lead_score < 0 OR lead_score > 100",
+        **{f"invalid_{s}_flags": _differs(f"is_{s}", rule) for s, rule in expected_flags.items()},
+        "invalid_status_flag_totals": " + ".join(f"CAST(is_{s} AS INT)" for s in statuses) + " <> 1",
+        "contradictory_open_closed_flags": "is_open AND is_closed",
     }
     reported = {
-        **{f"{s}_leads": F.count_if(c(f"is_{s}")) for s in [*statuses, "open", "closed"]},
-        "lead_source_count": F.count_distinct("lead_source"),
-        "average_lead_score": round2(F.avg("lead_score")),
-        "lead_conversion_rate": F.bround(
-            F.coalesce(F.try_divide(F.count_if(c("is_converted")).cast("double"), F.count(F.lit(1))), F.lit(0.0)), 4
-        ),
+        **{f"{s}_leads": count_where(f"is_{s}") for s in [*statuses, "open", "closed"]},
+        "lead_source_count": F.expr("count(DISTINCT lead_source)"),
+        "average_lead_score": F.expr(ROUND2.format("avg(lead_score)")),
+        "lead_conversion_rate":
+            F.expr("bround(coalesce(try_divide(CAST(count_if(is_converted) AS DOUBLE), count(1)), 0.0), 4)"),
     }
     order = ["actual_rows", "expected_rows", "null_lead_ids", "duplicated_lead_ids", *blocking, *reported]
     return contract_report(crm_lead, leads, "lead_id", "lead", blocking, reported, order)
@@ -227,15 +225,6 @@ def contract_lead(crm_lead: DataFrame, leads: DataFrame) -> DataFrame:
 
 def contract_student(student_360: DataFrame, students: DataFrame, control_totals: DataFrame) -> DataFrame:
     """Student view contract; ``control_totals`` is the one-row semi-join count."""
-    c = F.col
-    status_counts = ["courses_completed", "courses_active", "courses_failed", "courses_dropped"]
-    blocking = {
-        "missing_customers": c("customer_id").isNull(),
-        "negative_metric_rows": any_of([flag(c(n) < 0) for n in STUDENT_360_COUNTS]),
-        "invalid_enrollment_status_totals": _differs(sum_columns([c(n) for n in status_counts]),
-                                                     c("courses_enrolled")),
-        "invalid_average_grades": (c("average_normalized_grade") < 0) | (c("average_normalized_grade") > 100),
-    }
     flag_names = {
         "has_academic_activity": "invalid_academic_flags",
         "has_billing_activity": "invalid_billing_flags",
@@ -244,26 +233,32 @@ def contract_student(student_360: DataFrame, students: DataFrame, control_totals
         "has_outstanding_invoices": "invalid_outstanding_invoice_flags",
         "has_overdue_invoices": "invalid_overdue_invoice_flags",
     }
-    for f, name in flag_names.items():
-        blocking[name] = _differs(c(f), c(STUDENT_360_FLAGS[f]) > 0)
+    blocking = {
+        "missing_customers": "customer_id IS NULL",
+        "negative_metric_rows": " OR ".join(f"coalesce({c} < 0, false)" for c in STUDENT_360_COUNTS),
+        "invalid_enrollment_status_totals":
+            _differs("courses_completed + courses_active + courses_failed + courses_dropped", "courses_enrolled"),
+        "invalid_average_grades": "average_normalized_grade < 0 OR average_normalized_grade > 100",
+        **{name: _differs(f, f"{STUDENT_360_FLAGS[f]} > 0") for f, name in flag_names.items()},
+    }
     reported = {
-        "academic_enrollment_total": F.coalesce(F.sum("courses_enrolled"), F.lit(0)).cast("bigint"),
-        "student_invoice_total": F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("bigint"),
-        "student_subscription_total": F.coalesce(F.sum("subscription_count"), F.lit(0)).cast("bigint"),
-        "students_without_academic_activity": F.count_if(~c("has_academic_activity")),
-        "students_without_billing_activity": F.count_if(~c("has_billing_activity")),
-        "students_without_subscription_history": F.count_if(~c("has_subscription_history")),
-        "students_with_active_subscription": F.count_if(c("has_active_subscription")),
-        "students_with_outstanding_invoices": F.count_if(c("has_outstanding_invoices")),
-        "students_with_overdue_invoices": F.count_if(c("has_overdue_invoices")),
+        "academic_enrollment_total": F.expr("CAST(coalesce(sum(courses_enrolled), 0) AS BIGINT)"),
+        "student_invoice_total": F.expr("CAST(coalesce(sum(invoice_count), 0) AS BIGINT)"),
+        "student_subscription_total": F.expr("CAST(coalesce(sum(subscription_count), 0) AS BIGINT)"),
+        "students_without_academic_activity": count_where("NOT has_academic_activity"),
+        "students_without_billing_activity": count_where("NOT has_billing_activity"),
+        "students_without_subscription_history": count_where("NOT has_subscription_history"),
+        "students_with_active_subscription": count_where("has_active_subscription"),
+        "students_with_outstanding_invoices": count_where("has_outstanding_invoices"),
+        "students_with_overdue_invoices": count_where("has_overdue_invoices"),
     }
-    customers = student_360.filter(c("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    ).agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicated_customer_ids"))
-    expected = control_totals.select(
-        F.col("enrollments").alias("expected_enrollments"),
-        F.col("student_invoices").alias("expected_student_invoices"),
-        F.col("student_subscriptions").alias("expected_student_subscriptions"),
+    customers = student_360.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(rows().alias("_n")).agg(
+        F.expr("CAST(coalesce(sum(_n), 0) - count(1) AS BIGINT)").alias("duplicated_customer_ids")
+    )
+    expected = control_totals.selectExpr(
+        "enrollments AS expected_enrollments",
+        "student_invoices AS expected_student_invoices",
+        "student_subscriptions AS expected_student_subscriptions",
     )
     order = [
         "actual_rows", "expected_rows", "null_student_ids", "duplicated_student_ids", "missing_customers",
@@ -276,10 +271,10 @@ def contract_student(student_360: DataFrame, students: DataFrame, control_totals
         "students_with_outstanding_invoices", "students_with_overdue_invoices",
     ]
     valid = (
-        (c("duplicated_customer_ids") == 0)
-        & (c("academic_enrollment_total") == c("expected_enrollments"))
-        & (c("student_invoice_total") == c("expected_student_invoices"))
-        & (c("student_subscription_total") == c("expected_student_subscriptions"))
+        "duplicated_customer_ids = 0"
+        " AND academic_enrollment_total = expected_enrollments"
+        " AND student_invoice_total = expected_student_invoices"
+        " AND student_subscription_total = expected_student_subscriptions"
     )
     return contract_report(student_360, students, "student_id", "student", blocking, reported, order,
                            extra=[customers, expected], extra_valid=valid)

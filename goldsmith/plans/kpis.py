@@ -11,25 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, exact_sum0, flag, ratio, round2, whole_days
+from goldsmith.functions.expr import count_true, count_where, exact_sum0, flag, ratio, round2, rows, share_where, whole_days
 from goldsmith.operators.rank import top_k_ranked
 from goldsmith.sources.catalog import LEAD_STATUSES
 
 
-def _share(condition) -> F.Column:
-    return ratio(F.count_if(condition), F.count(F.lit(1)))
-
-
 def academic_kpis(academic_performance: DataFrame) -> DataFrame:
     """Enrollments, students, outcome rates over all rows, mean grade, bad weights."""
-    status = F.col("enrollment_status")
     return academic_performance.agg(
-        F.count(F.lit(1)).alias("enrollments"),
+        rows().alias("enrollments"),
         F.count_distinct("student_id").alias("students"),
-        _share(status == "completed").alias("completion_rate"),
-        _share(status == "failed").alias("failure_rate"),
-        _share(status == "dropped").alias("dropout_rate"),
-        _share(status == "active").alias("active_rate"),
+        share_where("enrollment_status = 'completed'").alias("completion_rate"),
+        share_where("enrollment_status = 'failed'").alias("failure_rate"),
+        share_where("enrollment_status = 'dropped'").alias("dropout_rate"),
+        share_where("enrollment_status = 'active'").alias("active_rate"),
         F.avg("normalized_grade").alias("average_grade"),
         count_true("has_invalid_weight_sum").alias("invalid_weight_enrollments"),
     )
@@ -54,7 +49,7 @@ def status_distribution(enrollments: DataFrame, invoices: DataFrame, subscriptio
         c = (
             df.filter(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
+            .agg(rows().alias("rows"))
             .select(F.lit(dimension).alias("dimension"), "value", "rows")
         )
         counts = c if counts is None else counts.unionByName(c)
@@ -68,10 +63,10 @@ def department_performance(academic_performance: DataFrame) -> DataFrame:
         academic_performance.filter(F.col("has_grades") & F.col("department").isNotNull())
         .groupBy("department")
         .agg(
-            F.count(F.lit(1)).alias("graded_enrollments"),
+            rows().alias("graded_enrollments"),
             F.count_distinct("student_id").alias("students"),
             F.avg("normalized_grade").alias("average_grade"),
-            _share(F.col("enrollment_status") == "completed").alias("completion_rate"),
+            share_where("enrollment_status = 'completed'").alias("completion_rate"),
         )
     )
 
@@ -84,19 +79,19 @@ def billing_by_currency(invoice_financial: DataFrame) -> DataFrame:
         invoice_financial.filter(F.col("currency").isNotNull())
         .groupBy("currency")
         .agg(
-            F.count(F.lit(1)).alias("invoices"),
+            rows().alias("invoices"),
             round2(exact_sum0("invoice_total")).alias("invoiced_amount"),
             round2(exact_sum0("paid_amount")).alias("paid_amount"),
             round2(exact_sum0("outstanding_amount")).alias("outstanding_amount"),
             round2(exact_sum0("overpayment_amount")).alias("overpayment_amount"),
             count_true("is_outstanding").alias("outstanding_invoices"),
-            F.count_if(F.col("outstanding_amount") > 0).alias("positive_balance_invoices"),
-            F.count_if(F.col("invoice_status") == "overdue").alias("overdue_invoices"),
-            _share(F.col("invoice_status") == "overdue").alias("overdue_rate"),
-            F.count_if(~has_items).alias("invoices_without_items"),
-            F.count_if(~F.col("has_payments")).alias("invoices_without_payments"),
-            F.count_if(has_items & ~matches).alias("strict_item_mismatches"),
-            F.count_if(~matches).alias("item_quality_alerts"),
+            count_where("outstanding_amount > 0").alias("positive_balance_invoices"),
+            count_where("invoice_status = 'overdue'").alias("overdue_invoices"),
+            share_where("invoice_status = 'overdue'").alias("overdue_rate"),
+            count_where("NOT has_invoice_items").alias("invoices_without_items"),
+            count_where("NOT has_payments").alias("invoices_without_payments"),
+            count_where("has_invoice_items AND NOT invoice_items_match_header").alias("strict_item_mismatches"),
+            count_where("NOT invoice_items_match_header").alias("item_quality_alerts"),
         )
     )
 
@@ -110,7 +105,7 @@ def top_products(product_sales: DataFrame, k: int = 10) -> DataFrame:
     chosen = (
         product_sales.filter(F.col("currency").isNotNull())
         .groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("_lines"))
+        .agg(rows().alias("_lines"))
         .orderBy(F.col("_lines").desc(), F.col("currency").asc())
         .limit(1)
         .select("currency")
@@ -135,9 +130,9 @@ def top_products(product_sales: DataFrame, k: int = 10) -> DataFrame:
 
 def subscription_kpis(subscription_portfolio: DataFrame) -> DataFrame:
     return subscription_portfolio.agg(
-        F.count(F.lit(1)).alias("subscriptions"),
+        rows().alias("subscriptions"),
         count_true("is_active").alias("active_subscriptions"),
-        ratio(count_true("is_active"), F.count(F.lit(1))).alias("active_rate"),
+        share_where("is_active").alias("active_rate"),
         count_true("is_student_customer").alias("student_subscriptions"),
         count_true("invalid_end_date_flag").alias("invalid_end_dates"),
         F.avg("duration_days").alias("average_duration_days"),
@@ -149,9 +144,9 @@ def subscriptions_by_category(subscription_portfolio: DataFrame) -> DataFrame:
         subscription_portfolio.filter(F.col("product_category").isNotNull())
         .groupBy("product_category")
         .agg(
-            F.count(F.lit(1)).alias("subscriptions"),
+            rows().alias("subscriptions"),
             count_true("is_active").alias("active_subscriptions"),
-            ratio(count_true("is_active"), F.count(F.lit(1))).alias("active_rate"),
+            share_where("is_active").alias("active_rate"),
         )
     )
 
@@ -159,14 +154,14 @@ def subscriptions_by_category(subscription_portfolio: DataFrame) -> DataFrame:
 def opportunity_kpis(crm_opportunity: DataFrame) -> DataFrame:
     """Stage counts, win rate over closed opportunities and activity coverage."""
     return crm_opportunity.agg(
-        F.count(F.lit(1)).alias("opportunities"),
+        rows().alias("opportunities"),
         count_true("is_open").alias("open_opportunities"),
         count_true("is_closed").alias("closed_opportunities"),
         count_true("is_won").alias("won_opportunities"),
         count_true("is_lost").alias("lost_opportunities"),
         ratio(count_true("is_won"), count_true("is_closed")).alias("win_rate"),
         F.coalesce(F.avg("activity_count"), F.lit(0.0)).alias("average_activities"),
-        F.count_if(~F.col("has_activities")).alias("without_activities"),
+        count_where("NOT has_activities").alias("without_activities"),
         count_true("invalid_close_date_flag").alias("invalid_close_dates"),
     )
 
@@ -180,7 +175,7 @@ def lead_funnel(crm_lead: DataFrame) -> DataFrame:
     counts = (
         crm_lead.filter(F.col("lead_status").isin(*LEAD_STATUSES))
         .groupBy(F.col("lead_status").alias("stage"))
-        .agg(F.count(F.lit(1)).alias("leads"))
+        .agg(rows().alias("leads"))
     )
     return (
         stages.join(counts, "stage", "left")
@@ -190,11 +185,11 @@ def lead_funnel(crm_lead: DataFrame) -> DataFrame:
 
 def lead_kpis(crm_lead: DataFrame) -> DataFrame:
     return crm_lead.agg(
-        F.count(F.lit(1)).alias("leads"),
+        rows().alias("leads"),
         count_true("is_converted").alias("converted_leads"),
         count_true("is_qualified").alias("qualified_leads"),
         count_true("is_lost").alias("lost_leads"),
-        ratio(count_true("is_converted"), F.count(F.lit(1))).alias("conversion_rate"),
+        share_where("is_converted").alias("conversion_rate"),
         F.avg("lead_score").alias("average_score"),
         F.count_distinct("lead_source").alias("lead_sources"),
     )
@@ -205,17 +200,17 @@ def conversion_by_source(crm_lead: DataFrame) -> DataFrame:
         crm_lead.filter(F.col("lead_source").isNotNull())
         .groupBy("lead_source")
         .agg(
-            F.count(F.lit(1)).alias("leads"),
+            rows().alias("leads"),
             count_true("is_converted").alias("converted_leads"),
             F.avg("lead_score").alias("average_score"),
-            ratio(count_true("is_converted"), F.count(F.lit(1))).alias("conversion_rate"),
+            share_where("is_converted").alias("conversion_rate"),
         )
     )
 
 
 def student_360_kpis(student_360: DataFrame) -> DataFrame:
     return student_360.agg(
-        F.count(F.lit(1)).alias("students"),
+        rows().alias("students"),
         count_true("has_academic_activity").alias("with_academic_activity"),
         count_true("has_billing_activity").alias("with_billing_activity"),
         count_true("has_subscription_history").alias("with_subscription_history"),
@@ -231,10 +226,10 @@ def grade_by_subscription(student_360: DataFrame) -> DataFrame:
         student_360.filter(F.col("average_normalized_grade").isNotNull())
         .groupBy("has_active_subscription")
         .agg(
-            F.count(F.lit(1)).alias("students"),
+            rows().alias("students"),
             F.avg("average_normalized_grade").alias("average_grade"),
             F.avg("courses_completed").alias("average_completed_courses"),
-            ratio(count_true("has_overdue_invoices"), F.count(F.lit(1))).alias("overdue_rate"),
+            share_where("has_overdue_invoices").alias("overdue_rate"),
         )
         .select(
             "has_active_subscription",
@@ -251,10 +246,10 @@ def quality_indicators(academic_performance: DataFrame, invoice_financial: DataF
     """Seven data-quality indicators across the marts, each always present."""
     ap = academic_performance.agg(count_true("has_invalid_weight_sum").alias("invalid_weight_sums"))
     fin = invoice_financial.agg(
-        F.count_if(~F.col("has_invoice_items")).alias("invoices_without_items"),
-        F.count_if(~F.col("has_payments")).alias("invoices_without_payments"),
-        F.count_if(F.col("has_invoice_items") & ~F.col("invoice_items_match_header")).alias("strict_item_mismatches"),
-        F.count_if(~F.col("invoice_items_match_header")).alias("item_quality_alerts"),
+        count_where("NOT has_invoice_items").alias("invoices_without_items"),
+        count_where("NOT has_payments").alias("invoices_without_payments"),
+        count_where("has_invoice_items AND NOT invoice_items_match_header").alias("strict_item_mismatches"),
+        count_where("NOT invoice_items_match_header").alias("item_quality_alerts"),
     )
     sp = subscription_portfolio.agg(count_true("invalid_end_date_flag").alias("invalid_end_dates"))
     co = crm_opportunity.agg(count_true("invalid_close_date_flag").alias("invalid_close_dates"))
@@ -334,10 +329,10 @@ def payment_timeliness(invoice_financial: DataFrame) -> DataFrame:
         invoice_financial.filter(F.col("currency").isNotNull())
         .groupBy("currency")
         .agg(
-            F.count(F.lit(1)).alias("invoices"),
+            rows().alias("invoices"),
             F.count_if(on_time).alias("paid_on_time"),
             F.count_if(late).alias("paid_late"),
-            F.count_if(~F.col("has_payments")).alias("unpaid"),
+            count_where("NOT has_payments").alias("unpaid"),
             ratio(F.count_if(on_time), F.count_if(on_time | late)).alias("on_time_rate"),
             F.avg(F.when(late, whole_days("due_at", "last_payment_at"))).alias("average_days_late"),
         )
@@ -351,11 +346,11 @@ def subscription_churn_by_category(subscription_portfolio: DataFrame) -> DataFra
         subscription_portfolio.filter(F.col("product_category").isNotNull())
         .groupBy("product_category")
         .agg(
-            F.count(F.lit(1)).alias("subscriptions"),
-            F.count_if(status == "cancelled").alias("cancelled_subscriptions"),
-            F.count_if(status == "paused").alias("paused_subscriptions"),
-            ratio(F.count_if(status == "cancelled"), F.count(F.lit(1))).alias("cancellation_rate"),
-            ratio(F.count_if(status == "paused"), F.count(F.lit(1))).alias("pause_rate"),
+            rows().alias("subscriptions"),
+            count_where("subscription_status = 'cancelled'").alias("cancelled_subscriptions"),
+            count_where("subscription_status = 'paused'").alias("paused_subscriptions"),
+            share_where("subscription_status = 'cancelled'").alias("cancellation_rate"),
+            share_where("subscription_status = 'paused'").alias("pause_rate"),
             F.avg(F.when(status == "cancelled", F.col("duration_days"))).alias("average_cancelled_duration_days"),
         )
     )

@@ -11,25 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, exact_sum0, ratio, round2
+from goldsmith.functions.expr import count_true, count_where, exact_sum0, ratio, round2, rows, share_where
 
 
 def _rows() -> Column:
-    return F.count(F.lit(1))
+    return rows()
 
 
 def academic_measures() -> dict[str, Column]:
     """Academic measures; rates are over all enrollments in the filter context."""
     return {
-        "completed_enrollments": F.count_if(F.col("enrollment_status") == "completed"),
-        "failed_enrollments": F.count_if(F.col("enrollment_status") == "failed"),
-        "dropped_enrollments": F.count_if(F.col("enrollment_status") == "dropped"),
-        "completion_rate": ratio(F.count_if(F.col("enrollment_status") == "completed"), _rows()),
-        "failure_rate": ratio(F.count_if(F.col("enrollment_status") == "failed"), _rows()),
-        "dropout_rate": ratio(F.count_if(F.col("enrollment_status") == "dropped"), _rows()),
+        "completed_enrollments": count_where("enrollment_status = 'completed'"),
+        "failed_enrollments": count_where("enrollment_status = 'failed'"),
+        "dropped_enrollments": count_where("enrollment_status = 'dropped'"),
+        "completion_rate": ratio(count_where("enrollment_status = 'completed'"), _rows()),
+        "failure_rate": ratio(count_where("enrollment_status = 'failed'"), _rows()),
+        "dropout_rate": ratio(count_where("enrollment_status = 'dropped'"), _rows()),
         "average_normalized_grade": F.avg("normalized_grade"),
         "invalid_grade_weights": count_true("has_invalid_weight_sum"),
-        "invalid_grade_weight_rate": ratio(count_true("has_invalid_weight_sum"), _rows()),
+        "invalid_grade_weight_rate": share_where("has_invalid_weight_sum"),
     }
 
 
@@ -42,12 +42,12 @@ def billing_measures() -> dict[str, Column]:
         "outstanding_amount": round2(exact_sum0("outstanding_amount")),
         "overpayment_amount": round2(exact_sum0("overpayment_amount")),
         "outstanding_invoices": count_true("is_outstanding"),
-        "overdue_invoices": F.count_if(F.col("invoice_status") == "overdue"),
-        "overdue_rate": ratio(F.count_if(F.col("invoice_status") == "overdue"), _rows()),
-        "invoices_without_items": F.count_if(~F.col("has_invoice_items")),
-        "invoices_without_payments": F.count_if(~F.col("has_payments")),
-        "header_line_mismatches": F.count_if(F.col("has_invoice_items") & ~F.col("invoice_items_match_header")),
-        "invoice_item_quality_alerts": F.count_if(~F.col("invoice_items_match_header")),
+        "overdue_invoices": count_where("invoice_status = 'overdue'"),
+        "overdue_rate": ratio(count_where("invoice_status = 'overdue'"), _rows()),
+        "invoices_without_items": count_where("NOT has_invoice_items"),
+        "invoices_without_payments": count_where("NOT has_payments"),
+        "header_line_mismatches": count_where("has_invoice_items AND NOT invoice_items_match_header"),
+        "invoice_item_quality_alerts": count_where("NOT invoice_items_match_header"),
         "collection_rate": ratio(round2(exact_sum0("paid_amount")), round2(exact_sum0("invoice_total"))),
     }
 
@@ -64,9 +64,9 @@ def sales_measures() -> dict[str, Column]:
 def subscription_measures() -> dict[str, Column]:
     return {
         "active_subscriptions": count_true("is_active"),
-        "paused_subscriptions": F.count_if(F.col("subscription_status") == "paused"),
-        "cancelled_subscriptions": F.count_if(F.col("subscription_status") == "cancelled"),
-        "active_subscription_rate": ratio(count_true("is_active"), _rows()),
+        "paused_subscriptions": count_where("subscription_status = 'paused'"),
+        "cancelled_subscriptions": count_where("subscription_status = 'cancelled'"),
+        "active_subscription_rate": share_where("is_active"),
         "student_subscriptions": count_true("is_student_customer"),
         "invalid_subscription_dates": count_true("invalid_end_date_flag"),
         "average_subscription_duration": F.avg("duration_days"),
@@ -81,7 +81,7 @@ def opportunity_measures() -> dict[str, Column]:
         "lost_opportunities": count_true("is_lost"),
         "closed_win_rate": ratio(count_true("is_won"), count_true("is_closed")),
         "average_activities_per_opportunity": F.coalesce(F.avg("activity_count"), F.lit(0.0)),
-        "opportunities_without_activities": F.count_if(~F.col("has_activities")),
+        "opportunities_without_activities": count_where("NOT has_activities"),
         "invalid_opportunity_dates": count_true("invalid_close_date_flag"),
     }
 
@@ -91,7 +91,7 @@ def lead_measures() -> dict[str, Column]:
         "converted_leads": count_true("is_converted"),
         "qualified_leads": count_true("is_qualified"),
         "lost_leads": count_true("is_lost"),
-        "lead_conversion_rate": ratio(count_true("is_converted"), _rows()),
+        "lead_conversion_rate": share_where("is_converted"),
         "average_lead_score": F.avg("lead_score"),
     }
 
@@ -104,7 +104,7 @@ def student_measures() -> dict[str, Column]:
         "students_with_active_subscription": count_true("has_active_subscription"),
         "students_with_outstanding_invoices": count_true("has_outstanding_invoices"),
         "students_with_overdue_invoices": count_true("has_overdue_invoices"),
-        "student_active_subscription_rate": ratio(count_true("has_active_subscription"), _rows()),
+        "student_active_subscription_rate": share_where("has_active_subscription"),
         "average_student_grade": F.avg("average_normalized_grade"),
         "average_completed_courses": F.coalesce(F.avg("courses_completed"), F.lit(0.0)),
     }

@@ -9,7 +9,11 @@ them from the expected input size and core count:
   skewed ones in joins;
 * file splits no larger than the target, so every scan task fits in memory;
 * the RocksDB state store for streaming state, which keeps state off the JVM
-  heap.
+  heap;
+* no capture of the Python call site for every column expression: building a
+  large plan is then about a third faster, at the price of error messages
+  that no longer name the Python line. It must be set when the session is
+  built, before the first expression is created.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 2
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
 
 
