@@ -1,9 +1,9 @@
 """Profiling operators: column statistics, duplicates, frequencies, extents.
 
-Every statistic of a table is computed in one pass where Spark allows it;
-exact distinct counts share one aggregate (Spark expands the input once per
-distinct column), approximate ones use HyperLogLog++ sketches that merge the
-same way regardless of partitioning.
+Column profiles stream every cell of every table through one aggregation:
+exact distinct counts group by (table, column, value) first, approximate ones
+use HyperLogLog++ sketches that merge the same way regardless of
+partitioning. Row-level statistics are one aggregate per table.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import (
-    clamp_at_zero,
     flag,
     full_name,
     round2,
@@ -183,43 +182,38 @@ def invoice_financial(invoices: DataFrame, invoice_items: DataFrame, payments: D
         .join(agg.payment_aggregates(payments), "invoice_id", "left")
         .join(_customer_attributes(customers), "customer_id", "left")
     )
-    balance = F.col("balance_amount")
-    tol = F.lit(MONEY_TOLERANCE)
-    status = F.col("invoice_status")
-    df = joined.withColumns(
-        {
-            "invoice_item_count": F.coalesce("invoice_item_count", F.lit(0)).cast("bigint"),
-            "invoice_item_total": F.coalesce("invoice_item_total", F.lit(0.0)),
-            "payment_count": F.coalesce("payment_count", F.lit(0)).cast("bigint"),
-            "paid_amount": F.coalesce("paid_amount", F.lit(0.0)),
-        }
-    ).withColumns(
-        {
-            "invoice_item_difference": round2(F.col("invoice_item_total") - F.col("invoice_total")),
-            "balance_amount": round2(F.col("invoice_total") - F.col("paid_amount")),
-            "has_invoice_items": F.col("invoice_item_count") > 0,
-            "has_payments": F.col("payment_count") > 0,
-            "is_student_customer": F.col("student_id").isNotNull(),
-        }
-    ).withColumns(
-        {
-            "outstanding_amount": clamp_at_zero(balance),
-            "overpayment_amount": clamp_at_zero(-balance),
-            "invoice_items_match_header": F.col("has_invoice_items")
-            & flag(F.abs(F.col("invoice_item_difference")) <= tol),
-            "is_balanced": flag(F.abs(balance) <= tol),
-        }
-    ).withColumns(
-        {
-            "is_outstanding": flag(F.col("outstanding_amount") > tol),
-            "is_overpaid": flag(F.col("overpayment_amount") > tol),
-        }
-    ).withColumn(
-        "payment_status_matches_balance",
-        flag(
-            ((status == "paid") & ~F.col("is_outstanding"))
-            | (status.isin("pending", "overdue") & F.col("is_outstanding"))
-        ),
+    # Projections written as SQL: first fill the missing counts and sums
+    # and round the differences to cents, then derive the balance states.
+    # A comparison with null is false (coalesce), applied before negation.
+    tol = MONEY_TOLERANCE
+    cents = "rint(CAST({} AS DOUBLE) * 100) / 100 + 0.0"
+    filled = joined.selectExpr(
+        *[c for c in joined.columns if c not in ("invoice_item_count", "invoice_item_total", "payment_count",
+                                                  "paid_amount")],
+        "CAST(coalesce(invoice_item_count, 0) AS BIGINT) AS invoice_item_count",
+        "coalesce(invoice_item_total, 0.0) AS invoice_item_total",
+        "CAST(coalesce(payment_count, 0) AS BIGINT) AS payment_count",
+        "coalesce(paid_amount, 0.0) AS paid_amount",
+    )
+    amounts = filled.selectExpr(
+        "*",
+        cents.format("invoice_item_total - invoice_total") + " AS invoice_item_difference",
+        cents.format("invoice_total - paid_amount") + " AS balance_amount",
+        "invoice_item_count > 0 AS has_invoice_items",
+        "payment_count > 0 AS has_payments",
+        "student_id IS NOT NULL AS is_student_customer",
+    )
+    outstanding = f"coalesce(balance_amount > {tol}, false)"
+    df = amounts.selectExpr(
+        "*",
+        "CASE WHEN balance_amount < 0 THEN 0.0 ELSE balance_amount END + 0.0 AS outstanding_amount",
+        "CASE WHEN -balance_amount < 0 THEN 0.0 ELSE -balance_amount END + 0.0 AS overpayment_amount",
+        f"has_invoice_items AND coalesce(abs(invoice_item_difference) <= {tol}, false) AS invoice_items_match_header",
+        f"coalesce(abs(balance_amount) <= {tol}, false) AS is_balanced",
+        f"{outstanding} AS is_outstanding",
+        f"coalesce(-balance_amount > {tol}, false) AS is_overpaid",
+        f"coalesce((invoice_status = 'paid' AND NOT {outstanding})"
+        f" OR (invoice_status IN ('pending', 'overdue') AND {outstanding}), false) AS payment_status_matches_balance",
     )
     return df.select(*INVOICE_FINANCIAL_COLUMNS)
 
@@ -362,12 +356,12 @@ def student_360(students: DataFrame, customers: DataFrame, academic: DataFrame,
         .join(agg.student_invoice_rollup(invoice_fin), "student_id", "left")
         .join(agg.student_subscription_rollup(subscriptions_mart), "student_id", "left")
     )
-    df = joined.withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in STUDENT_360_COUNTS})
-    df = df.withColumns(
-        {
-            "average_normalized_grade": round2("average_normalized_grade"),
-            "average_subscription_duration_days": round2("average_subscription_duration_days"),
-            **{name: F.col(count) > 0 for name, count in STUDENT_360_FLAGS.items()},
-        }
-    )
-    return df.select(*STUDENT_360_COLUMNS)
+    # One projection, written as SQL: counts are zero-filled, means rounded
+    # to cents, and each flag tests its count.
+    derived = {c: f"CAST(coalesce({c}, 0) AS BIGINT)" for c in STUDENT_360_COUNTS}
+    derived.update({
+        c: f"rint(CAST({c} AS DOUBLE) * 100) / 100 + 0.0"
+        for c in ("average_normalized_grade", "average_subscription_duration_days")
+    })
+    derived.update({name: f"coalesce({count}, 0) > 0" for name, count in STUDENT_360_FLAGS.items()})
+    return joined.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else c for c in STUDENT_360_COLUMNS])
