@@ -11,7 +11,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import parse_time
+from goldsmith.functions.expr import parse_time, quoted
 
 
 def coerce_times(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -26,11 +26,10 @@ def repair_date_order(df: DataFrame, start: str, end: str, flag_column: str) ->
     the start day. Only days are compared, so an end earlier on the same day
     is kept and flagged valid.
     """
-    valid = (
-        F.col(start).isNull()
-        | F.col(end).isNull()
-        | (F.to_date(F.col(end)) >= F.to_date(F.col(start)))
-    )
-    return df.withColumn(flag_column, valid).withColumn(
-        end, F.when(F.col(flag_column), F.col(end))
-    )
+    s, e = quoted(start), quoted(end)
+    valid = f"({s} IS NULL OR {e} IS NULL OR to_date({e}) >= to_date({s}))"
+    # Both expressions read the input row, so the end is tested before it is nulled.
+    return df.withColumns({
+        flag_column: F.expr(valid),
+        end: F.expr(f"CASE WHEN {valid} THEN {e} END"),
+    })
