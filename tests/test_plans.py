@@ -25,11 +25,23 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert scans and all("due_at" not in s for s in scans)
 
 
-def test_results_do_not_depend_on_partition_count(spark, small_dir):
+@pytest.mark.parametrize("name", ["billing_by_currency", "invoice_financial", "student_360", "activity_pivot",
+                                  "check_primary_key", "column_profile"])
+def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
     def run(n):
         spark.conf.set("spark.sql.shuffle.partitions", str(n))
-        return sorted(tuple(r) for r in jobs.billing_by_currency(spark, small_dir).collect())
+        return sorted((tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect()), key=repr)
     try:
         assert run(3) == run(17)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_scale_settings_size_partitions_from_the_input():
+    from goldsmith.session import scale_settings
+    small = scale_settings(10 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(big["spark.sql.files.maxPartitionBytes"]) <= 512 * 1024 * 1024
