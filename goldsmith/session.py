@@ -5,11 +5,13 @@ laptop nor a cluster reading tens of terabytes. ``scale_settings`` derives
 them from the expected input size and core count:
 
 * shuffle partitions so each holds about ``target_partition_bytes`` of the
-  input, with adaptive execution coalescing small ones at runtime and splitting
-  skewed ones in joins;
+  input, with adaptive execution coalescing small ones toward that size at
+  runtime and splitting skewed ones in joins;
 * file splits no larger than the target, so every scan task fits in memory;
 * the RocksDB state store for streaming state, which keeps state off the JVM
-  heap;
+  heap, with changelog checkpoints so each micro-batch uploads only changes.
+  A streaming job keeps the shuffle-partition count of its first run in its
+  checkpoint, so size it for the state the job will grow to;
 * no capture of the Python call site for every column expression: building a
   large plan is then about a third faster, at the price of error messages
   that no longer name the Python line. It must be set when the session is
@@ -33,12 +35,14 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 2
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * MIB)),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
