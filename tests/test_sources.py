@@ -64,3 +64,31 @@ def test_streaming_survives_restarts_with_late_and_repeated_rows(spark):
     expected = activity_pivot(silver_table("activities", spark.createDataFrame(everything, TABLES["activities"].schema)))
     got = read_activity_summary(spark, f"{work}/summary")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_csv_round_trip_of_arbitrary_text(spark):
+    import csv
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=40).filter(
+        lambda t: t not in ("NA", "null", "None")
+    )
+    rows_strategy = st.lists(st.tuples(st.integers(1, 10**9), st.one_of(st.none(), text), st.one_of(st.none(), text)),
+                             min_size=1, max_size=30)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows_strategy)
+    def round_trip(rows):
+        root = tempfile.mkdtemp(prefix="csv-prop-", dir="/tmp")
+        os.makedirs(f"{root}/crm")
+        with open(f"{root}/crm/opportunities.csv", "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle, quoting=csv.QUOTE_NOTNULL)
+            writer.writerow(["opportunity_id", "account_id", "name", "stage", "amount", "created_at", "close_date"])
+            for key, name, stage in rows:
+                writer.writerow([key, None, name, stage, None, None, None])
+        got = read_csv_table(spark, root, "opportunities").select("opportunity_id", "name", "stage").collect()
+        assert sorted((tuple(r) for r in got), key=repr) == sorted(rows, key=repr)
+
+    round_trip()
