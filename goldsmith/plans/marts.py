@@ -15,7 +15,6 @@ from goldsmith.functions.expr import (
     flag,
     full_name,
     round2,
-    whole_days,
 )
 from goldsmith.operators.joins import lookup_join
 from goldsmith.plans import aggregates as agg
@@ -65,6 +64,12 @@ CRM_LEAD_COLUMNS = [
     "is_open", "is_closed",
 ]
 
+# Whole days from start to end, rounded down; null when either is null.
+WHOLE_DAYS_SQL = (
+    "CAST((timestampdiff(MICROSECOND, {start}, {end}) - pmod(timestampdiff(MICROSECOND, {start}, {end}), "
+    "86400000000)) / 86400000000 AS BIGINT)"
+)
+
 STUDENT_360_COUNTS = [
     "courses_enrolled", "courses_completed", "courses_active", "courses_failed", "courses_dropped",
     "total_credits_enrolled", "total_credits_completed", "assessment_count",
@@ -155,13 +160,12 @@ def academic_performance(enrollments: DataFrame, courses: DataFrame, customers:
         .join(course, "course_id", "left")
     )
     joined = lookup_join(joined, customer_student_bridge(customers), "student_id", "customers.external_ref")
-    return joined.withColumns(
-        {
-            "assessment_count": F.coalesce("assessment_count", F.lit(0)).cast("bigint"),
-            "has_grades": flag(F.col("has_grades")),
-            "has_invalid_weight_sum": flag(F.col("has_invalid_weight_sum")),
-        }
-    ).select(*ACADEMIC_PERFORMANCE_COLUMNS)
+    derived = {
+        "assessment_count": "CAST(coalesce(assessment_count, 0) AS BIGINT)",
+        "has_grades": "coalesce(has_grades, false)",
+        "has_invalid_weight_sum": "coalesce(has_invalid_weight_sum, false)",
+    }
+    return joined.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else c for c in ACADEMIC_PERFORMANCE_COLUMNS])
 
 
 def invoice_financial(invoices: DataFrame, invoice_items: DataFrame, payments: DataFrame,
@@ -255,21 +259,15 @@ def subscription_portfolio(subscriptions: DataFrame, products: DataFrame, custom
         "start_date", "end_date", "end_date_quality_valid",
     )
     joined = base.join(_product_attributes(products), "product_id", "left").join(customer, "customer_id", "left")
-    return joined.withColumns(
-        {
-            "is_student_customer": F.col("student_id").isNotNull(),
-            "duration_days": whole_days("start_date", "end_date"),
-            "is_active": flag(F.col("subscription_status") == "active"),
-            "invalid_end_date_flag": ~flag(F.col("end_date_quality_valid")),
-        }
-    ).select(*SUBSCRIPTION_PORTFOLIO_COLUMNS)
-
-
-def opportunity_flags(stage_column: str = "stage") -> dict:
-    stage = F.col(stage_column)
-    won = flag(stage == "won")
-    lost = flag(stage == "lost")
-    return {"is_won": won, "is_lost": lost, "is_closed": won | lost, "is_open": ~(won | lost)}
+    derived = {
+        "is_student_customer": "student_id IS NOT NULL",
+        "duration_days": WHOLE_DAYS_SQL.format(start="start_date", end="end_date"),
+        "is_active": "coalesce(subscription_status = 'active', false)",
+        "invalid_end_date_flag": "NOT coalesce(end_date_quality_valid, false)",
+    }
+    return joined.selectExpr(
+        *[f"{derived[c]} AS {c}" if c in derived else c for c in SUBSCRIPTION_PORTFOLIO_COLUMNS]
+    )
 
 
 def crm_opportunity(opportunities: DataFrame, activities: DataFrame) -> DataFrame:
@@ -286,17 +284,17 @@ def crm_opportunity(opportunities: DataFrame, activities: DataFrame) -> DataFram
     )
     counts = ["activity_count"] + [f"{t}_activity_count" for t in ACTIVITY_TYPES]
     joined = base.join(agg.activity_pivot(activities), "opportunity_id", "left")
-    return (
-        joined.withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts})
-        .withColumns(
-            {
-                "has_activities": F.col("activity_count") > 0,
-                **opportunity_flags(),
-                "invalid_close_date_flag": ~flag(F.col("close_date_quality_valid")),
-            }
-        )
-        .select(*CRM_OPPORTUNITY_COLUMNS)
-    )
+    won, lost = "coalesce(stage = 'won', false)", "coalesce(stage = 'lost', false)"
+    derived = {c: f"CAST(coalesce({c}, 0) AS BIGINT)" for c in counts}
+    derived.update({
+        "has_activities": "coalesce(activity_count, 0) > 0",
+        "is_won": won,
+        "is_lost": lost,
+        "is_closed": f"{won} OR {lost}",
+        "is_open": f"NOT ({won} OR {lost})",
+        "invalid_close_date_flag": "NOT coalesce(close_date_quality_valid, false)",
+    })
+    return joined.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else c for c in CRM_OPPORTUNITY_COLUMNS])
 
 
 def lead_flags(status_column: str = "lead_status") -> dict:
