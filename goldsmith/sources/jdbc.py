@@ -91,15 +91,22 @@ def replace_table(df: DataFrame, target: JdbcTarget, table: str, key: str, batch
         .option("numPartitions", max_connections)
         .jdbc(target.url, target.qualified(table), properties=target.properties())
     )
+    _execute(df.sparkSession, target, primary_key_ddl(target, table, key))
+
+
+def primary_key_ddl(target: JdbcTarget, table: str, key: str) -> list[str]:
+    """Statements that make ``key`` the primary key of a freshly loaded table.
+
+    Spark creates columns nullable and quotes their names, so the key column
+    is first declared NOT NULL, in the database's own syntax.
+    """
     column = f'"{key}"'
+    name = target.qualified(table)
     if target.is_derby:
-        not_null = f"ALTER TABLE {target.qualified(table)} ALTER COLUMN {column} NOT NULL"
+        not_null = f"ALTER TABLE {name} ALTER COLUMN {column} NOT NULL"
     else:
-        not_null = f"ALTER TABLE {target.qualified(table)} ALTER COLUMN {column} SET NOT NULL"
-    _execute(df.sparkSession, target, [
-        not_null,
-        f"ALTER TABLE {target.qualified(table)} ADD CONSTRAINT {table}_pk PRIMARY KEY ({column})",
-    ])
+        not_null = f"ALTER TABLE {name} ALTER COLUMN {column} SET NOT NULL"
+    return [not_null, f"ALTER TABLE {name} ADD CONSTRAINT {table}_pk PRIMARY KEY ({column})"]
 
 
 def read_table(spark: SparkSession, target: JdbcTarget, table: str, partition_column: str | None = None,

@@ -92,3 +92,16 @@ def test_csv_round_trip_of_arbitrary_text(spark):
         assert sorted((tuple(r) for r in got), key=repr) == sorted(rows, key=repr)
 
     round_trip()
+
+
+def test_primary_key_statements_follow_the_database_dialect():
+    from goldsmith.sources.jdbc import JdbcTarget, primary_key_ddl
+    postgres = primary_key_ddl(JdbcTarget("jdbc:postgresql://db/analytics"), "invoice_financial", "invoice_id")
+    assert postgres == [
+        'ALTER TABLE gold.invoice_financial ALTER COLUMN "invoice_id" SET NOT NULL',
+        'ALTER TABLE gold.invoice_financial ADD CONSTRAINT invoice_financial_pk PRIMARY KEY ("invoice_id")',
+    ]
+    derby = primary_key_ddl(JdbcTarget("jdbc:derby:marts", schema="g"), "crm_lead", "lead_id")
+    assert derby[0] == 'ALTER TABLE g.crm_lead ALTER COLUMN "lead_id" NOT NULL'
+    target = JdbcTarget("jdbc:postgresql://db/a", user="u", password="p", driver="org.postgresql.Driver")
+    assert target.properties() == {"user": "u", "password": "p", "driver": "org.postgresql.Driver"}
