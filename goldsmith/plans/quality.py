@@ -29,10 +29,6 @@ SEVERITY_BLOCKING = "blocking"
 SEVERITY_WARNING = "warning"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def check_primary_key(layers) -> DataFrame:
     return q.primary_key_reports({t.name: (layers[t.name], t.key) for t in TABLES.values()})
 
