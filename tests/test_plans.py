@@ -45,3 +45,34 @@ def test_scale_settings_size_partitions_from_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["spark.sql.files.maxPartitionBytes"]) <= 512 * 1024 * 1024
+
+
+# Jobs that write layers or collect small reports run eagerly; the rest only plan.
+EAGER = {"bronze_ingest", "silver_transform", "quality_gate", "gated_publish", "end_to_end_run", "mart_inventory",
+         "insights", "measures_overview", "check_date_order", "check_numeric_range", "check_allowed_values",
+         "check_date_parsing", "reconcile_row_counts"}
+
+
+def lazy_jobs():
+    import inspect
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != jobs.__name__ or name in EAGER:
+            continue
+        if list(inspect.signature(fn).parameters) == ["spark", "raw_root"]:
+            names.append(name)
+    return names
+
+
+def test_no_window_runs_over_an_unpartitioned_frame(spark, small_dir):
+    import re
+    window = re.compile(r"Window \[.*?\], \[(.*?)\], \[")
+    checked = 0
+    for name in lazy_jobs():
+        text = plan_text(getattr(jobs, name)(spark, small_dir))
+        for partition_spec in window.findall(text):
+            assert partition_spec.strip(), f"{name} has a window without a partition"
+            checked += 1
+        for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+            assert forbidden not in text, f"{name} plans {forbidden}"
+    assert checked >= 1
