@@ -416,3 +416,11 @@ def payment_timeliness(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def subscription_churn_by_category(spark: SparkSession, raw_root: str) -> DataFrame:
     return kpis.subscription_churn_by_category(_gold(spark, raw_root).subscription_portfolio)
+
+
+def semester_outcomes(spark: SparkSession, raw_root: str) -> DataFrame:
+    return kpis.semester_outcomes(_gold(spark, raw_root).academic_performance)
+
+
+def billing_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
+    return kpis.billing_by_country(_gold(spark, raw_root).invoice_financial)

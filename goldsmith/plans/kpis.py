@@ -354,3 +354,38 @@ def subscription_churn_by_category(subscription_portfolio: DataFrame) -> DataFra
             F.avg(F.when(status == "cancelled", F.col("duration_days"))).alias("average_cancelled_duration_days"),
         )
     )
+
+
+def semester_outcomes(academic_performance: DataFrame) -> DataFrame:
+    """Per semester: enrollments, students, outcome rates over all rows, mean grade."""
+    return (
+        academic_performance.filter(F.col("semester_id").isNotNull())
+        .groupBy("semester_id")
+        .agg(
+            rows().alias("enrollments"),
+            F.count_distinct("student_id").alias("students"),
+            share_where("enrollment_status = 'completed'").alias("completion_rate"),
+            share_where("enrollment_status = 'failed'").alias("failure_rate"),
+            share_where("enrollment_status = 'dropped'").alias("dropout_rate"),
+            F.avg("normalized_grade").alias("average_grade"),
+        )
+    )
+
+
+def billing_by_country(invoice_financial: DataFrame) -> DataFrame:
+    """Per customer country and currency: invoices and their amounts.
+
+    Country is the paying customer's, as stored; invoices without a known
+    customer form their own (null) country. Money is summed per currency only.
+    """
+    return (
+        invoice_financial.filter(F.col("currency").isNotNull())
+        .groupBy("customer_country", "currency")
+        .agg(
+            rows().alias("invoices"),
+            round2(exact_sum0("invoice_total")).alias("invoiced_amount"),
+            round2(exact_sum0("paid_amount")).alias("paid_amount"),
+            round2(exact_sum0("outstanding_amount")).alias("outstanding_amount"),
+            count_true("is_outstanding").alias("outstanding_invoices"),
+        )
+    )
