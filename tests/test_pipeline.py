@@ -75,3 +75,13 @@ def test_one_run_at_a_time(spark, lake):
                 pass
     with pipeline.RunLock(spark, lake):
         pass
+
+
+def test_layer_reader_finds_written_tables_and_fails_on_missing_ones(spark, small_dir, lake):
+    from pyspark.errors import AnalysisException
+
+    from goldsmith.sources.tables import read_layer
+    pipeline.bronze_ingest(RawSource(spark, small_dir), lake)
+    assert read_layer(spark, lake.bronze, "payments").count() == RawSource(spark, small_dir)["payments"].count()
+    with pytest.raises(AnalysisException):
+        read_layer(spark, lake.bronze, "professors")
