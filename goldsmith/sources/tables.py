@@ -23,13 +23,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, layer_root: str, name: str) -> DataFrame:
-    """A table written by this library into ``{layer_root}/{domain}/{name}``."""
+    """A table written by this library into its layer; fails if it is missing."""
     return spark.read.parquet(layer_path(layer_root, name))
 
 
 def layer_path(layer_root: str, name: str) -> str:
-    domain = TABLES[name].domain if name in TABLES else "gold"
-    return f"{layer_root.rstrip('/')}/{domain}/{name}"
+    """Raw tables live under their domain (``bronze/billing/invoices``); marts
+    directly under their layer (``gold/invoice_financial``)."""
+    if name in TABLES:
+        return f"{layer_root.rstrip('/')}/{TABLES[name].domain}/{name}"
+    return f"{layer_root.rstrip('/')}/{name}"
 
 
 class RawSource:

@@ -51,9 +51,9 @@ def test_only_valid_marts_are_published(spark, small_dir, lake):
     model = GoldModel(pipeline.WrittenLayers(spark, lake), made_up_leads(spark))
     report = {r["mart"]: r for r in pipeline.gated_publish(model, lake).collect()}
     assert report["crm_lead"]["contract_valid"] and report["crm_lead"]["published"]
-    assert spark.read.parquet(f"{lake.gold}/gold/crm_lead").count() == 20
+    assert spark.read.parquet(f"{lake.gold}/crm_lead").count() == 20
     for name, r in report.items():
-        published_copy = os.path.exists(f"{lake.gold}/gold/{name}")
+        published_copy = os.path.exists(f"{lake.gold}/{name}")
         assert published_copy == r["published"]
         if not r["contract_valid"]:
             assert not r["published"]
