@@ -122,3 +122,12 @@ def read_activity_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .select(*SUMMARY_COLUMNS)
     )
+
+
+def compact_activity_summary(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Write the current summary as a plain Parquet table, replacing the last copy.
+
+    Readers of ``out_dir`` then need no knowledge of the change log; the log
+    itself is left as it is.
+    """
+    read_activity_summary(spark, table_dir).write.mode("overwrite").parquet(out_dir)

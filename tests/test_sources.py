@@ -7,7 +7,12 @@ from goldsmith.plans.aggregates import activity_pivot
 from goldsmith.plans.silver import silver_table
 from goldsmith.sources.csv import discover_tables, read_csv_table
 from goldsmith.sources.catalog import TABLES
-from goldsmith.streaming.activities import read_activity_summary, start_activity_summary, start_bronze_ingest
+from goldsmith.streaming.activities import (
+    compact_activity_summary,
+    read_activity_summary,
+    start_activity_summary,
+    start_bronze_ingest,
+)
 
 # Made-up rows for the tests.
 CSV_HEADER = "opportunity_id,account_id,name,stage,amount,created_at,close_date\n"
@@ -64,6 +69,9 @@ def test_streaming_survives_restarts_with_late_and_repeated_rows(spark):
     expected = activity_pivot(silver_table("activities", spark.createDataFrame(everything, TABLES["activities"].schema)))
     got = read_activity_summary(spark, f"{work}/summary")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    compact_activity_summary(spark, f"{work}/summary", f"{work}/summary_table")
+    table = spark.read.parquet(f"{work}/summary_table")
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
 def test_csv_round_trip_of_arbitrary_text(spark):
