@@ -27,9 +27,9 @@ STEP = 24
 #: Random directions that the sketch looks in, besides that of each item.
 RANDOM = 64
 #: Words by which a passage is compared with an item: those of the item that are rarest.
-TELLING = 16
+TELLING = 8
 #: Least cosine of a candidate.
-COSINE = 0.45
+COSINE = 0.5
 #: Least share of an item's words in common, in order: on its own, and if the answer is found.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 #: An item's answer is its last words.
@@ -86,10 +86,23 @@ def _passages(texts: list[bytes], terms: dict[bytes, int]):
     return code // max(1, len(terms)), code % max(1, len(terms)), starts
 
 
+def _add_runs(rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Sums of the row runs that begin at ``heads``: all their first rows, then all second ones, and so on."""
+    lengths, total, nth = np.diff(np.r_[heads, len(rows)]), rows[heads], 1
+    while len(longer := np.flatnonzero(lengths > nth)):
+        if len(longer) < 8:  # a few long runs are left
+            for i in longer:
+                total[i] += rows[heads[i] + nth:heads[i] + lengths[i]].sum(0)
+            break
+        total[longer] += rows[heads[longer] + nth]
+        nth += 1
+    return total
+
+
 def _sums(step: np.ndarray, rows: np.ndarray):
     """Sum of rows for each passage: a step and the one after it."""
     heads = np.flatnonzero(np.r_[True, step[1:] != step[:-1]])
-    at, total = step[heads], np.add.reduceat(rows, heads)
+    at, total = step[heads], _add_runs(rows, heads)
     follows = np.flatnonzero(at[1:] == at[:-1] + 1)
     passages = total.copy()
     passages[follows] += total[follows + 1]
@@ -129,7 +142,7 @@ def _gather(terms: dict[bytes, int], weights: np.ndarray | None, look: np.ndarra
                     order = np.argsort(term, kind="stable")
                     heads = np.flatnonzero(np.r_[True, np.diff(term[order]) != 0])
                     own = term[order][heads]
-                    total[own] += weights[own, None] * np.add.reduceat(passages[np.searchsorted(at, step)[order]], heads)
+                    total[own] += weights[own, None] * _add_runs(passages[np.searchsorted(at, step)[order]], heads)
         for i in range(0, len(terms), BLOCK):
             yield pa.RecordBatch.from_arrays([pa.array([i // BLOCK], pa.int32()), pa.array([total[i:i + BLOCK].ravel()], schema[1].type)], schema=schema)
     return run
