@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -36,7 +36,7 @@ def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+        structs = [F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in df.columns]
         parts.append(
             df.select(F.explode(F.array(*structs)).alias("_cell")).select(
                 F.lit(name).alias("table_name"), "_cell.column_name", "_cell.value"
@@ -45,6 +45,12 @@ def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """Equal values as equal text: adding zero turns -0.0 into 0.0."""
+    value = F.col(column)
+    return (value + 0.0 if isinstance(df.schema[column].dataType, (FloatType, DoubleType)) else value).cast("string")
+
+
 def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     rows = [

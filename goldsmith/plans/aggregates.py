@@ -88,6 +88,12 @@ def payment_aggregates(payments: DataFrame) -> DataFrame:
     )
 
 
+def contact_aggregates(opportunity_contacts: DataFrame) -> DataFrame:
+    """Per opportunity: distinct contacts; one with only null contacts has none."""
+    counted = opportunity_contacts.groupBy("opportunity_id").agg(F.count_distinct("contact_id").alias("contact_count"))
+    return counted.withColumn("has_contacts", F.col("contact_count") > 0)
+
+
 ACTIVITY_PIVOT_COLUMNS = (
     ["opportunity_id", "activity_count"]
     + [f"{t}_activity_count" for t in ACTIVITY_TYPES]

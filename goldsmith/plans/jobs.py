@@ -23,7 +23,7 @@ from goldsmith.plans import (
 )
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
-from goldsmith.sources.tables import Lake, RawSource
+from goldsmith.sources.tables import Lake, RawSource, read_raw
 
 
 def _gold(spark: SparkSession, raw_root: str) -> GoldModel:
@@ -411,7 +411,20 @@ def end_to_end_run(spark: SparkSession, raw_root: str, leads: DataFrame) -> Data
 # Further views of the marts.
 
 def payment_timeliness(spark: SparkSession, raw_root: str) -> DataFrame:
-    return kpis.payment_timeliness(_gold(spark, raw_root).invoice_financial)
+    gold = _gold(spark, raw_root)
+    return kpis.payment_timeliness(gold.invoice_financial, gold.silver["payments"])
+
+
+def professor_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    return kpis.professor_performance(_gold(spark, raw_root).academic_performance, read_raw(spark, raw_root, "professors"))
+
+
+def invoice_aging(spark: SparkSession, raw_root: str, as_of: str = "2025-12-31") -> DataFrame:
+    return kpis.invoice_aging(_gold(spark, raw_root).invoice_financial, as_of)
+
+
+def contact_aggregates(spark: SparkSession, raw_root: str) -> DataFrame:
+    return aggregates.contact_aggregates(read_raw(spark, raw_root, "opportunity_contacts"))
 
 
 def subscription_churn_by_category(spark: SparkSession, raw_root: str) -> DataFrame:

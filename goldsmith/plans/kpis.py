@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, count_where, exact_sum0, flag, ratio, round2, rows, share_where, whole_days
+from goldsmith.functions.expr import count_true, count_where, exact_sum0, ratio, round2, rows, share_where
+from goldsmith.operators.joins import lookup_join
 from goldsmith.operators.rank import top_k_ranked
-from goldsmith.sources.catalog import LEAD_STATUSES
+from goldsmith.plans.aggregates import payment_aggregates
+from goldsmith.sources.catalog import LEAD_STATUSES, MONEY_TOLERANCE
 
 
 def academic_kpis(academic_performance: DataFrame) -> DataFrame:
@@ -314,27 +316,63 @@ def insights(department_perf: DataFrame, academic: DataFrame, indicators: DataFr
     return out
 
 
-def payment_timeliness(invoice_financial: DataFrame) -> DataFrame:
+def payment_timeliness(invoice_financial: DataFrame, payments: DataFrame) -> DataFrame:
     """Per currency: how invoices were settled against their due date.
 
-    An invoice is paid on time when it is not outstanding and its last payment
-    came on or before its due date; paid late when not outstanding and the last
-    payment came after it; unpaid when it has no payment. Days late are whole
-    days from due date to last payment, averaged over late invoices.
+    An invoice is paid on time when the payments up to the end of its due day
+    settle it, whatever came later; paid late when it is settled only by now;
+    part-paid when payments leave something open; unpaid without any. Invoices
+    without a due date are neither on time nor late. Days late are whole days
+    from the due day to the last payment, averaged over late invoices.
     """
-    settled = ~F.col("is_outstanding") & F.col("has_payments")
-    on_time = settled & flag(F.col("last_payment_at") <= F.col("due_at"))
-    late = settled & flag(F.col("last_payment_at") > F.col("due_at"))
+    due = invoice_financial.select("invoice_id", F.to_date("due_at").alias("_due"))
+    in_time = payments.join(due, "invoice_id").filter(F.to_date("paid_at") <= F.col("_due"))
+    by_due = payment_aggregates(in_time).select("invoice_id", F.col("paid_amount").alias("_paid_by_due"))
+    settled = "NOT is_outstanding AND has_payments AND due_at IS NOT NULL"
+    on_time = f"({settled} AND coalesce(round(invoice_total - _paid_by_due, 2) <= {MONEY_TOLERANCE}, false))"
+    late = f"({settled} AND NOT coalesce(round(invoice_total - _paid_by_due, 2) <= {MONEY_TOLERANCE}, false))"
     return (
-        invoice_financial.filter(F.col("currency").isNotNull())
+        invoice_financial.filter(F.col("currency").isNotNull()).join(by_due, "invoice_id", "left")
         .groupBy("currency")
         .agg(
             rows().alias("invoices"),
-            F.count_if(on_time).alias("paid_on_time"),
-            F.count_if(late).alias("paid_late"),
+            count_where(on_time).alias("paid_on_time"),
+            count_where(late).alias("paid_late"),
+            count_where("has_payments AND is_outstanding").alias("part_paid"),
             count_where("NOT has_payments").alias("unpaid"),
-            ratio(F.count_if(on_time), F.count_if(on_time | late)).alias("on_time_rate"),
-            F.avg(F.when(late, whole_days("due_at", "last_payment_at"))).alias("average_days_late"),
+            ratio(F.count_if(F.expr(on_time)), F.count_if(F.expr(settled))).alias("on_time_rate"),
+            F.avg(F.expr(f"CASE WHEN {late} THEN datediff(last_payment_at, due_at) END")).alias("average_days_late"),
+        )
+    )
+
+
+def professor_performance(academic_performance: DataFrame, professors: DataFrame) -> DataFrame:
+    """Per professor: courses, students, mean grade and dropout, with the name if it is known."""
+    name = professors.select("professor_id", F.expr("first_name || ' ' || last_name").alias("professor_name"))
+    figures = academic_performance.filter(F.col("professor_id").isNotNull()).groupBy("professor_id").agg(
+        F.count_distinct("course_id").alias("courses"),
+        F.count_distinct("student_id").alias("students"),
+        rows().alias("enrollments"),
+        count_true("has_grades").alias("graded_enrollments"),
+        F.avg("normalized_grade").alias("average_grade"),
+        count_where("enrollment_status = 'dropped'").alias("dropped_enrollments"),
+        share_where("enrollment_status = 'dropped'").alias("dropout_rate"),
+    )
+    return lookup_join(figures, name, "professor_id", "professors").select("professor_id", "professor_name", *figures.columns[1:])
+
+
+def invoice_aging(invoice_financial: DataFrame, as_of: str) -> DataFrame:
+    """Per currency: outstanding amounts by how many days they are past due on ``as_of``."""
+    band = """CASE WHEN days IS NULL THEN 'no_due_date' WHEN days <= 0 THEN 'not_due' WHEN days <= 30 THEN '1-30'
+                   WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90' ELSE 'over_90' END"""
+    return (
+        invoice_financial.filter("is_outstanding AND currency IS NOT NULL")
+        .withColumn("days", F.date_diff(F.lit(as_of).cast("date"), F.to_date("due_at")))
+        .groupBy("currency", F.expr(band).alias("age_band"))
+        .agg(
+            rows().alias("invoices"),
+            F.count_distinct("customer_id").alias("customers"),
+            round2(exact_sum0("outstanding_amount")).alias("outstanding_amount"),
         )
     )
 

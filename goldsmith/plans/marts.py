@@ -184,8 +184,8 @@ def invoice_financial(invoices: DataFrame, invoice_items: DataFrame, payments: D
     joined = (
         header.join(agg.invoice_item_aggregates(invoice_items), "invoice_id", "left")
         .join(agg.payment_aggregates(payments), "invoice_id", "left")
-        .join(_customer_attributes(customers), "customer_id", "left")
     )
+    joined = lookup_join(joined, _customer_attributes(customers), "customer_id", "customers")
     # Projections written as SQL: first fill the missing counts and sums
     # and round the differences to cents, then derive the balance states.
     # A comparison with null is false (coalesce), applied before negation.
@@ -232,13 +232,14 @@ def product_sales(invoice_items: DataFrame, invoices: DataFrame, products: DataF
     header = invoices.select(
         "invoice_id", "customer_id", "issued_at",
         F.col("status").alias("invoice_status"), "currency",
-    ).join(_customer_attributes(customers), "customer_id", "left")
+    )
+    header = lookup_join(header, _customer_attributes(customers), "customer_id", "customers")
     lines = invoice_items.select(
         "invoice_item_id", "invoice_id", "product_id", "quantity",
         round2("unit_price").alias("unit_price"),
         round2("line_total").alias("line_total"),
     )
-    joined = lines.join(_product_attributes(products), "product_id", "left").join(header, "invoice_id", "left")
+    joined = lookup_join(lines, _product_attributes(products), "product_id", "products").join(header, "invoice_id", "left")
     return joined.withColumn("is_student_customer", F.col("student_id").isNotNull()).select(
         *PRODUCT_SALES_COLUMNS
     )
@@ -258,7 +259,8 @@ def subscription_portfolio(subscriptions: DataFrame, products: DataFrame, custom
         F.col("status").alias("subscription_status"),
         "start_date", "end_date", "end_date_quality_valid",
     )
-    joined = base.join(_product_attributes(products), "product_id", "left").join(customer, "customer_id", "left")
+    joined = lookup_join(base, _product_attributes(products), "product_id", "products")
+    joined = lookup_join(joined, customer, "customer_id", "customers")
     derived = {
         "is_student_customer": "student_id IS NOT NULL",
         "duration_days": WHOLE_DAYS_SQL.format(start="start_date", end="end_date"),

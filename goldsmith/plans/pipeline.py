@@ -7,11 +7,13 @@ small report rows are collected to the driver; data never is.
 
 from __future__ import annotations
 
+import logging
+import threading
 import time
 import uuid
 from dataclasses import dataclass
 from functools import reduce
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from goldsmith.sources.jdbc import JdbcTarget, replace_table, verify_loaded
 from goldsmith.sources.tables import Lake, RawSource, layer_path
 
 
+log = logging.getLogger(__name__)
+
+
 class StageFailed(RuntimeError):
     """A pipeline stage did not reconcile or validate."""
 
@@ -72,23 +77,29 @@ BRONZE_REPORT = (
 )
 
 
-def bronze_ingest(raw: RawSource, lake: Lake, fail: bool = True) -> DataFrame:
+def bronze_ingest(raw: RawSource, lake: Lake, fail: bool = True, others: Sequence[str] = ()) -> DataFrame:
     """Copy every raw table unchanged into Bronze and reconcile rows and columns.
 
-    Tables are read with their declared schemas and written one folder per
-    table, replacing the previous copy. Raises ``StageFailed`` after building
-    the report when a table does not reconcile (unless ``fail`` is false).
+    All columns a table is stored with are copied, declared or not, one folder
+    per table, replacing the previous copy. ``others`` names further tables of
+    the delivery that the catalog doesn't know; they are copied the same way.
+    Raises ``StageFailed`` when a declared column is missing or a copy does not
+    reconcile; with ``fail`` false the report shows it instead.
     """
     spark = raw.spark
+    stored = {name: raw.stored(name) for name in [*TABLES, *others]}
+    missing = {name: [c for c in TABLES[name].columns if c not in stored[name].columns] for name in TABLES}
+    if fail and any(missing.values()):
+        raise StageFailed(f"declared columns are missing: { {k: v for k, v in missing.items() if v} }")
     write_tables({
-        name: (lambda name=name: raw[name].write.mode("overwrite").parquet(layer_path(lake.bronze, name)))
-        for name in TABLES
+        name: (lambda name=name: stored[name].write.mode("overwrite").parquet(layer_path(lake.bronze, name)))
+        for name in stored
     })
     # Every table's rows, tagged by side, feed one grouped count.
-    written = {name: spark.read.parquet(layer_path(lake.bronze, name)) for name in TABLES}
+    written = {name: spark.read.parquet(layer_path(lake.bronze, name)) for name in stored}
     sides = []
-    for name in TABLES:
-        sides.append(raw[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_raw"), F.lit(0).alias("_bronze")))
+    for name in stored:
+        sides.append(stored[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_raw"), F.lit(0).alias("_bronze")))
         sides.append(written[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_raw"), F.lit(1).alias("_bronze")))
     counts = {
         r["table_name"]: r
@@ -97,13 +108,12 @@ def bronze_ingest(raw: RawSource, lake: Lake, fail: bool = True) -> DataFrame:
         ).collect()
     }
     rows = []
-    for name in TABLES:
+    for name in stored:
         raw_rows = counts[name]["raw_rows"] if name in counts else 0
         bronze_rows = counts[name]["bronze_rows"] if name in counts else 0
-        raw_columns = len(raw[name].columns)
-        bronze_columns = len(written[name].columns)
+        raw_columns, bronze_columns = len(stored[name].columns), len(written[name].columns)
         rows.append((name, raw_rows, bronze_rows, raw_columns, bronze_columns,
-                     raw_rows == bronze_rows and raw_columns == bronze_columns))
+                     raw_rows == bronze_rows and raw_columns == bronze_columns and not missing.get(name)))
     if fail and not all(r[-1] for r in rows):
         raise StageFailed("bronze copy does not reconcile with the raw tables")
     return spark.createDataFrame(rows, BRONZE_REPORT)
@@ -256,20 +266,24 @@ class RunLock:
 
     Each run creates its own marker file under ``_runs/`` in the lake, then
     looks for markers of other runs; if a live one exists it removes its own
-    marker and gives up. A marker older than ``stale_after`` seconds belongs
-    to a run that died and is ignored, never removed. Each run removes only
-    the marker it made.
+    marker and gives up. A run renews its marker every ``renewal`` seconds for as
+    long as it works. A marker that missed five renewals belongs to a run that
+    died and is ignored, never removed. Each run removes only the marker it made.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, stale_after: float = 2 * 3600):
+    def __init__(self, spark: SparkSession, lake: Lake, renewal: float = 30):
         jvm = spark.sparkContext._jvm
-        self._jvm = jvm
         self._dir = jvm.org.apache.hadoop.fs.Path(f"{lake.root}/_runs")
         self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own = jvm.org.apache.hadoop.fs.Path(self._dir, f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex}")
-        self._stale_after = stale_after
+        self._renewal = renewal
+        self._done = threading.Event()
         self._held = False
 
+    def _renew(self) -> None:
+        while not self._done.wait(self._renewal):
+            self._fs.create(self._own, True).close()
+
     def __enter__(self) -> "RunLock":
         self._fs.mkdirs(self._dir)
         if not self._fs.createNewFile(self._own):
@@ -279,13 +293,18 @@ class RunLock:
         for status in self._fs.listStatus(self._dir):
             if status.getPath().getName() == self._own.getName():
                 continue
-            if now - status.getModificationTime() / 1000 < self._stale_after:
+            if now - status.getModificationTime() / 1000 < 5 * self._renewal:
                 self.__exit__()
                 raise StageFailed("another run holds this lake")
+        self._renewer = threading.Thread(target=self._renew, daemon=True)
+        self._renewer.start()
         return self
 
     def __exit__(self, *exc) -> None:
+        self._done.set()
         if self._held:
+            if hasattr(self, "_renewer"):
+                self._renewer.join()
             self._fs.delete(self._own, False)
             self._held = False
 
@@ -308,7 +327,8 @@ def end_to_end_run(raw: RawSource, lake: Lake, leads: DataFrame, target: JdbcTar
             return
         try:
             rows = work()
-        except (StageFailed, QualityGateFailed):
+        except Exception:  # whatever stops a stage, the report names it and the rest is skipped
+            log.exception("stage %s failed", name)
             failed = True
             report.append((name, "failed", None))
             return

@@ -45,7 +45,7 @@ def source_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
                 F.lit(t.domain).alias("domain"),
                 F.lit(t.name).alias("table_name"),
                 "rows",
-                F.lit(len(t.columns)).cast("bigint").alias("columns"),
+                F.lit(len(scan.columns)).cast("bigint").alias("columns"),
                 (F.col("bytes") / F.lit(1048576.0)).alias("size_mib"),
             )
         )

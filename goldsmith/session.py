@@ -27,11 +27,9 @@ from pyspark.sql import SparkSession
 MIB = 1024 * 1024
 
 
-def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * MIB,
-                   max_partitions: int = 100_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Spark settings for a run over ``input_bytes`` of input on ``cores`` cores."""
-    partitions = math.ceil(input_bytes / target_partition_bytes)
-    partitions = max(2 * cores, min(max_partitions, partitions))
+    partitions = max(2 * cores, math.ceil(input_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -59,6 +59,16 @@ class TableDef:
         return self.columns[0]
 
 
+#: Lists beside the raw tables that some reports look things up in. They carry no
+#: quality rules and are not part of the layers.
+LISTS: dict[str, TableDef] = {
+    t.name: t
+    for t in [
+        TableDef("professors", "university", "professor_id bigint, first_name string, last_name string, hired_at string", ("hired_at",)),
+        TableDef("opportunity_contacts", "crm", "opportunity_id bigint, contact_id bigint"),
+    ]
+}
+
 TABLES: dict[str, TableDef] = {
     t.name: t
     for t in [

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldsmith.sources.catalog import TABLES
+from goldsmith.sources.catalog import LISTS, TABLES
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     The table is read with its declared schema, never inferred: only declared
     columns are exposed, in declared order, and planning needs no file footer.
     """
-    return spark.read.schema(TABLES[name].schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((TABLES.get(name) or LISTS[name]).schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_layer(spark: SparkSession, layer_root: str, name: str) -> DataFrame:
@@ -51,6 +51,10 @@ class RawSource:
     def read(self, name: str) -> DataFrame:
         return self[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with all columns that its files have, declared or not."""
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.

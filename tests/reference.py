@@ -9,14 +9,14 @@ from decimal import Decimal
 
 import duckdb
 
-from goldsmith.sources.catalog import TABLES
+from goldsmith.sources.catalog import LISTS, TABLES
 
 EXTRA_TABLES = ("customer",)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in (*TABLES, *EXTRA_TABLES):
+    for name in (*TABLES, *LISTS, *EXTRA_TABLES):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

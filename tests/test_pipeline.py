@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from goldsmith.plans import pipeline
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.quality import QualityGateFailed
-from goldsmith.sources.catalog import LEADS
+from goldsmith.sources.catalog import LEADS, TABLES
 from goldsmith.sources.tables import Lake, RawSource
 
 
@@ -77,6 +79,52 @@ def test_one_run_at_a_time(spark, lake):
         pass
 
 
+def delivery(spark, small_dir, root, **changed):
+    """A folder with all raw tables, some of them changed for the test."""
+    for name in TABLES:
+        table = RawSource(spark, small_dir)[name].limit(40)
+        changed.get(name, lambda t: t)(table).write.parquet(f"{root}/{name}.parquet")
+    return RawSource(spark, str(root))
+
+
+def test_bronze_keeps_columns_and_tables_that_nobody_declared(spark, small_dir, lake, tmp_path):
+    raw = delivery(spark, small_dir, tmp_path, students=lambda t: t.withColumn("phone", F.lit("123")))
+    spark.range(3).write.parquet(f"{tmp_path}/rooms.parquet")
+    report = {r["table_name"]: r for r in pipeline.bronze_ingest(raw, lake, others=["rooms"]).collect()}
+    assert (report["students"]["raw_columns"], report["students"]["bronze_columns"]) == (8, 8)
+    assert spark.read.parquet(f"{lake.bronze}/university/students").first()["phone"] == "123"
+    assert report["rooms"]["bronze_rows"] == 3 and spark.read.parquet(f"{lake.bronze}/rooms").count() == 3
+
+
+def test_a_missing_column_fails_the_copy(spark, small_dir, lake, tmp_path):
+    raw = delivery(spark, small_dir, tmp_path, students=lambda t: t.drop("country"))
+    with pytest.raises(pipeline.StageFailed, match="country"):
+        pipeline.bronze_ingest(raw, lake)
+    report = {r["table_name"]: r["is_valid"] for r in pipeline.bronze_ingest(raw, lake, fail=False).collect()}
+    assert not report.pop("students") and all(report.values())
+
+
+def test_any_error_ends_up_in_the_report(spark, small_dir, lake, monkeypatch):
+    def broken(*args):
+        raise ValueError("made up for the test")
+    monkeypatch.setattr(pipeline, "silver_transform", broken)
+    report = pipeline.end_to_end_run(RawSource(spark, small_dir), lake, made_up_leads(spark)).collect()
+    assert [r["status"] for r in report] == ["succeeded", "failed"] + ["skipped"] * 8
+
+
+def test_a_long_run_keeps_its_lake_and_a_dead_one_frees_it(spark, lake):
+    with pipeline.RunLock(spark, lake, renewal=0.3):
+        time.sleep(3)
+        with pytest.raises(pipeline.StageFailed):
+            pipeline.RunLock(spark, lake, renewal=0.3).__enter__()
+    os.makedirs(f"{lake.root}/_runs", exist_ok=True)
+    with open(f"{lake.root}/_runs/dead", "w"):
+        pass
+    time.sleep(2.5)
+    with pipeline.RunLock(spark, lake, renewal=0.3):
+        pass
+
+
 def test_layer_reader_finds_written_tables_and_fails_on_missing_ones(spark, small_dir, lake):
     from pyspark.errors import AnalysisException
 

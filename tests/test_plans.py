@@ -42,7 +42,7 @@ def test_scale_settings_size_partitions_from_the_input():
     small = scale_settings(10 * 1024 * 1024, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 * 1024 ** 4, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["spark.sql.files.maxPartitionBytes"]) <= 512 * 1024 * 1024
 
