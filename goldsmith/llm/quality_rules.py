@@ -11,6 +11,7 @@ of votes, at most three to the power of the number of rules.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,6 @@ element_at(transform(array(struct(words AS w, cast(ceil(log2(size(words) + 1)) A
 
 def _expand(sql: str) -> str:
     """Write out place(x, b): the low b bits of x."""
-    import re
     pattern = re.compile(r"place\((s\[(?:[^\[\]]|\([^)]*\))*\]), v\.b\)")
     return pattern.sub(r"cast(\1 & (shiftleft(1L, v.b) - 1) AS int)", sql)
 
