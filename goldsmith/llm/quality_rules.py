@@ -33,7 +33,7 @@ RULES = {
     "shouting": ("n_marks > 0.2 * n_words", "n_marks < 0.05 * n_words"),
 }
 
-_SPACE = r"' \t\n\u000B\f\r'"
+_SPACE = r"' \t\n\u000B\u000C\r'"
 
 #: The words found twice or more in three-word windows. Each window becomes one
 #: number, its hash above and its place in the low bits, so that sorting brings

@@ -20,7 +20,8 @@ def test_statistics_match_brute_force(spark):
     rng = random.Random(9)
     pieces = ["a", "b", "é", "the", "#", "<x>", "\n", "\n", "\t", "\x0b", "long-word", " ", "\xa0", "a|b"]
     texts = [" ".join(rng.choice(pieces) for _ in range(rng.randint(0, 80))) for _ in range(120)]
-    texts += [None, "", " \n ", "x", "a b", "a b c", "a b c a", "a b c a b c", "a " * 3000, "one\r\ntwo\r\none\r\n"]
+    texts += [None, "", " \n ", "x", "a b", "a b c", "a b c a", "a b c a b c", "a " * 3000, "one\r\ntwo\r\none\r\n",
+              "fine words of staff", "f f", "f\nf\nff", "\x0ca b\x0c", "u000C n r t"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, words int")
     rows = quality_rules.text_statistics(docs).collect()
     got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows}
