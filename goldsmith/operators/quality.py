@@ -1,4 +1,4 @@
-"""Generic data-quality checks. Each returns a one-row report DataFrame.
+"""Generic data-quality checks. Each returns a small report DataFrame.
 
 Checks count offending rows; they never drop or change data. Row-level rules
 are one aggregate over the table. Key rules group by the key first, so the
@@ -13,8 +13,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import exact, parse_time
-from goldsmith.operators.joins import orphan_rows
+from goldsmith.functions.expr import exact
 
 
 def _zero(c) -> F.Column:
@@ -40,189 +39,69 @@ def rule_counts(checks: Sequence[tuple[str, DataFrame, Sequence[tuple[str, Colum
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def primary_key_report(df: DataFrame, table: str, key: str) -> DataFrame:
-    """rows, null_rows and duplicated_rows (extra rows only; null is one value)."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        _zero(F.sum("_n")).alias("rows"),
-        _zero(F.sum(F.when(F.col(key).isNull(), F.col("_n")))).alias("null_rows"),
-        (_zero(F.sum("_n")) - F.count(F.lit(1))).alias("duplicated_rows"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.lit(key).alias("key_column"),
-        "rows",
-        "null_rows",
-        "duplicated_rows",
-        ((F.col("null_rows") == 0) & (F.col("duplicated_rows") == 0)).alias("is_valid"),
-    )
-
-
 def primary_key_reports(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """``primary_key_report`` for many tables in one pipeline.
+    """Per table: rows, null keys and repeated keys (extra rows only; null is one value).
 
-    Keys of all tables are tagged with their table and grouped together, so
-    the whole report costs two shuffles however many tables there are. Keys
-    are compared in their own type when all tables share it, else as text.
+    Keys of all tables are tagged with their table's number and grouped
+    together, so the whole report costs two shuffles however many tables there
+    are. Keys are compared in their own type when all tables share it, else as
+    text.
     """
     key_types = {df.schema[key].dataType.simpleString() for df, key in tables.values()}
     as_text = len(key_types) > 1
     keyed = reduce(lambda a, b: a.unionByName(b), [
-        df.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
-                  (F.col(key).cast("string") if as_text else F.col(key)).alias("_key"))
-        for name, (df, key) in tables.items()
+        df.select(F.lit(i).alias("_table"), (F.col(key).cast("string") if as_text else F.col(key)).alias("_key"))
+        for i, (df, key) in enumerate(tables.values())
     ])
-    per_key = keyed.groupBy("table_name", "key_column", "_key").agg(F.count(F.lit(1)).alias("_n"))
-    stats = per_key.groupBy("table_name", "key_column").agg(
+    stats = keyed.groupBy("_table", "_key").agg(F.count(F.lit(1)).alias("_n")).groupBy("_table").agg(
         F.sum("_n").alias("rows"),
         F.sum(F.when(F.col("_key").isNull(), F.col("_n"))).alias("null_rows"),
         (F.sum("_n") - F.count(F.lit(1))).alias("duplicated_rows"),
     )
     spark = next(iter(tables.values()))[0].sparkSession
-    names = spark.createDataFrame([(n, k) for n, (_, k) in tables.items()], "table_name string, key_column string")
-    return names.join(stats, ["table_name", "key_column"], "left").select(
+    names = spark.createDataFrame([(i, n, k) for i, (n, (_, k)) in enumerate(tables.items())],
+                                  "_table int, table_name string, key_column string")
+    return names.join(stats, "_table", "left").select(
         "table_name", "key_column",
         *[_zero(F.col(c)).alias(c) for c in ("rows", "null_rows", "duplicated_rows")],
     ).withColumn("is_valid", (F.col("null_rows") == 0) & (F.col("duplicated_rows") == 0))
 
 
-def foreign_key_reports(rules: Sequence[tuple[str, DataFrame, str, str, DataFrame, str, bool]]) -> DataFrame:
-    """``foreign_key_report`` for many rules in one anti-join.
+def unmatched_references(tables, rules: Sequence) -> DataFrame:
+    """References that no parent row has: (rule, value, references), null values included.
 
-    Each rule is (child_table, child, child_column, parent_table, parent,
-    parent_column, allow_nulls). References and parent keys are tagged with
-    their rule number, so one anti-join on (rule, value) finds every orphan.
+    ``tables[name]`` gives a table, and each rule names its child and parent
+    columns. Every table is read once, for all the rules it takes part in, and
+    each task sends on one row for each different value. So a value that very
+    many rows refer to is no burden, and no join is needed.
     """
-    refs = reduce(lambda a, b: a.unionByName(b), [
-        child.select(F.lit(i).alias("_rule"), F.col(c_col).alias("_value"))
-        for i, (_, child, c_col, _, _, _, _) in enumerate(rules)
-    ])
-    keys = reduce(lambda a, b: a.unionByName(b), [
-        parent.select(F.lit(i).alias("_rule"), F.col(p_col).alias("_value")).filter(F.col("_value").isNotNull())
-        for i, (_, _, _, _, parent, p_col, _) in enumerate(rules)
-    ]).distinct()
-    unmatched = refs.filter(F.col("_value").isNotNull()).join(keys, ["_rule", "_value"], "left_anti")
-    nulls = refs.filter(F.col("_value").isNull())
-    spark = rules[0][1].sparkSession
-    meta = spark.createDataFrame(
-        [(i, ct, cc, pt, pc, an) for i, (ct, _, cc, pt, _, pc, an) in enumerate(rules)],
-        "_rule int, child_table string, child_column string, parent_table string, parent_column string, "
-        "allow_nulls boolean",
-    )
-    counted = unmatched.select("_rule", F.lit(False).alias("_null")).unionByName(
-        nulls.select("_rule", F.lit(True).alias("_null"))
-    ).groupBy("_rule").agg(
-        F.count_if(~F.col("_null")).alias("_unmatched"), F.count_if(F.col("_null")).alias("_nulls")
-    )
-    out = meta.join(counted, "_rule", "left").select(
-        "_rule", "child_table", "child_column", "parent_table", "parent_column", "allow_nulls",
-        (_zero(F.col("_unmatched")) + F.when(F.col("allow_nulls"), 0).otherwise(_zero(F.col("_nulls"))))
-        .cast("bigint").alias("orphan_rows"),
-    )
-    return out.withColumn("is_valid", F.col("orphan_rows") == 0).orderBy("_rule").drop("_rule")
-
-
-def foreign_key_report(child: DataFrame, child_table: str, child_column: str, parent: DataFrame,
-                       parent_table: str, parent_column: str, allow_nulls: bool = False) -> DataFrame:
-    """Orphan child rows; a null reference is an orphan unless ``allow_nulls``."""
-    orphans = orphan_rows(child, child_column, parent, parent_column, allow_nulls)
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(child_column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"),
-        F.lit(parent_column).alias("parent_column"),
-        F.lit(allow_nulls).alias("allow_nulls"),
-        "orphan_rows",
-        (F.col("orphan_rows") == 0).alias("is_valid"),
+    roles: dict[str, list[Column]] = {}
+    for i, rule in enumerate(rules):
+        sides = ((rule.child_table, F.col(rule.child_column), F.lit(1), F.lit(0)),
+                 (rule.parent_table, F.col(rule.parent_column), F.lit(0), F.lit(1)))
+        for table, value, refers, holds in sides:
+            roles.setdefault(table, []).append(F.struct(
+                F.lit(i).alias("rule"), value.alias("value"), refers.alias("refers"), holds.alias("holds")))
+    parts = [tables[name].select(F.explode(F.array(*structs)).alias("_r")).select("_r.*") for name, structs in roles.items()]
+    counted = reduce(lambda a, b: a.unionByName(b), parts).groupBy("rule", "value").agg(
+        F.sum("refers").alias("references"), F.max("holds").alias("held"))
+    return counted.filter("references > 0 AND (held = 0 OR value IS NULL)").drop("held")
+
+
+def foreign_key_reports(tables, rules: Sequence) -> DataFrame:
+    """Orphan rows of every rule; a null reference is an orphan unless the rule allows it."""
+    found = unmatched_references(tables, rules).groupBy("rule").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("references"))).alias("_unmatched"),
+        F.sum(F.when(F.col("value").isNull(), F.col("references"))).alias("_nulls"),
     )
-
-
-def date_order_report(df: DataFrame, table: str, start: str, end: str) -> DataFrame:
-    """Rows whose end precedes the start at full precision; nulls pass."""
-    return df.agg(F.count_if(F.col(end) < F.col(start)).alias("invalid_rows")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(start).alias("start_column"),
-        F.lit(end).alias("end_column"),
-        "invalid_rows",
-        (F.col("invalid_rows") == 0).alias("is_valid"),
-    )
-
-
-def numeric_range_report(df: DataFrame, table: str, column: str, minimum: float | None,
-                         maximum: float | None) -> DataFrame:
-    """Rows outside the inclusive bounds; a null value fails."""
-    c = F.col(column)
-    bad = c.isNull()
-    if minimum is not None:
-        bad = bad | (c < F.lit(minimum))
-    if maximum is not None:
-        bad = bad | (c > F.lit(maximum))
-    return df.agg(F.count_if(bad).alias("invalid_rows")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(minimum).cast("double").alias("min_allowed"),
-        F.lit(maximum).cast("double").alias("max_allowed"),
-        "invalid_rows",
-        (F.col("invalid_rows") == 0).alias("is_valid"),
-    )
-
-
-def allowed_values_report(df: DataFrame, table: str, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Rows outside the allowed set (nulls pass) and the sorted distinct offenders.
-
-    Offending values are grouped first, so the final list holds one entry per
-    distinct value, never one per row.
-    """
-    c = F.col(column)
-    offenders = df.filter(c.isNotNull() & ~c.isin(*allowed)).groupBy(c.alias("_value")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return offenders.agg(
-        _zero(F.sum("_n")).alias("invalid_rows"),
-        F.sort_array(F.collect_list("_value")).alias("invalid_values"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        "invalid_rows",
-        "invalid_values",
-        (F.col("invalid_rows") == 0).alias("is_valid"),
-    )
-
-
-def date_parsing_report(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Per text time column: non-null texts and those that do not parse.
-
-    All columns of one table are checked in a single pass.
-    """
-    aggs = []
-    for c in columns:
-        aggs.append(F.count(c).alias(f"{c}__non_null"))
-        aggs.append(F.count_if(F.col(c).isNotNull() & parse_time(c).isNull()).alias(f"{c}__invalid"))
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__non_null").alias("non_null_values"),
-                 F.col(f"{c}__invalid").alias("invalid_rows"))
-        for c in columns
-    ]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select(
-        F.lit(table).alias("table_name"),
-        "r.column_name",
-        F.col("r.non_null_values").cast("bigint").alias("non_null_values"),
-        F.col("r.invalid_rows").cast("bigint").alias("invalid_rows"),
-        (F.col("r.invalid_rows") == 0).alias("is_valid"),
-    )
-
-
-def row_count_report(bronze: DataFrame, silver: DataFrame, table: str) -> DataFrame:
-    """Silver must keep exactly the rows of Bronze."""
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    return b.crossJoin(s).select(
-        F.lit(table).alias("table_name"),
-        "bronze_rows",
-        "silver_rows",
-        (F.col("silver_rows") - F.col("bronze_rows")).alias("difference"),
-        (F.col("silver_rows") == F.col("bronze_rows")).alias("is_valid"),
+    meta = found.sparkSession.createDataFrame(
+        [(i, r.child_table, r.child_column, r.parent_table, r.parent_column, r.allow_nulls) for i, r in enumerate(rules)],
+        "rule int, child_table string, child_column string, parent_table string, parent_column string, allow_nulls boolean",
     )
+    orphans = _zero(F.col("_unmatched")) + F.when(F.col("allow_nulls"), 0).otherwise(_zero(F.col("_nulls")))
+    return meta.join(found, "rule", "left").withColumn("orphan_rows", orphans.cast("bigint")).select(
+        "child_table", "child_column", "parent_table", "parent_column", "allow_nulls", "orphan_rows",
+        (F.col("orphan_rows") == 0).alias("is_valid"))
 
 
 def line_total_report(df: DataFrame, table: str, quantity: str, unit_price: str, line_total: str,

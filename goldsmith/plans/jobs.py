@@ -20,10 +20,11 @@ from goldsmith.plans import (
     profiles,
     quality,
     reconcile,
+    views,
 )
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
-from goldsmith.sources.tables import Lake, RawSource, read_raw
+from goldsmith.sources.tables import Lake, RawSource, layer_path, read_layer, read_raw
 
 
 def _gold(spark: SparkSession, raw_root: str) -> GoldModel:
@@ -241,7 +242,15 @@ def check_weight_sums(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.reconcile_row_counts(silver_from_raw(spark, raw_root))
+    """Counts both layers as written, so rows lost on the way would show."""
+    lake = Lake.fresh(spark)
+    pipeline.bronze_ingest(RawSource(spark, raw_root), lake)
+    pipeline.silver_transform(spark, lake)
+    return quality.reconcile_row_counts(pipeline.WrittenLayers(spark, lake))
+
+
+def row_quality_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.row_quality_report(silver_from_raw(spark, raw_root))
 
 
 def date_repair_audit(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -437,3 +446,30 @@ def semester_outcomes(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def billing_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
     return kpis.billing_by_country(_gold(spark, raw_root).invoice_financial)
+
+
+# Views over time and across marts.
+
+def customer_statement(spark: SparkSession, raw_root: str) -> DataFrame:
+    silver = silver_from_raw(spark, raw_root)
+    return views.customer_statement(silver["invoices"], silver["payments"])
+
+
+def academic_transcript(spark: SparkSession, raw_root: str) -> DataFrame:
+    return views.academic_transcript(_gold(spark, raw_root).academic_performance)
+
+
+def account_360(spark: SparkSession, raw_root: str) -> DataFrame:
+    return views.account_360(_gold(spark, raw_root).crm_opportunity, read_raw(spark, raw_root, "opportunity_contacts"))
+
+
+def subscription_movement(spark: SparkSession, raw_root: str) -> DataFrame:
+    return views.subscription_movement(_gold(spark, raw_root).subscription_portfolio)
+
+
+def dashboard_slices(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The marts are stored once; all selections are computed from the stored copies."""
+    gold, lake = _gold(spark, raw_root), Lake.fresh(spark)
+    names = ["academic_performance", "invoice_financial", "subscription_portfolio", "product_sales"]
+    pipeline.write_tables({n: (lambda n=n: gold.mart(n).write.parquet(layer_path(lake.gold, n))) for n in names})
+    return views.dashboard_slices(*[read_layer(spark, lake.gold, n) for n in names])

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import exact, unparseable
 from goldsmith.operators import quality as q
 from goldsmith.plans.parallel import run_all
 from goldsmith.plans.aggregates import grade_aggregates
+from goldsmith.plans.silver import silver_table
 from goldsmith.sources.catalog import (
     ALLOWED_VALUES,
     DATE_ORDERS,
@@ -34,11 +35,7 @@ def check_primary_key(layers) -> DataFrame:
 
 
 def check_foreign_key(layers) -> DataFrame:
-    return q.foreign_key_reports([
-        (fk.child_table, layers[fk.child_table], fk.child_column, fk.parent_table, layers[fk.parent_table],
-         fk.parent_column, fk.allow_nulls)
-        for fk in FOREIGN_KEYS
-    ])
+    return q.foreign_key_reports(layers, FOREIGN_KEYS)
 
 
 def _counts(checks) -> dict[tuple[str, str], int]:
@@ -117,23 +114,24 @@ def check_numeric_range(layers) -> DataFrame:
 
 
 def check_allowed_values(layers) -> DataFrame:
-    """Counts come from the fused rule pass; offending values are grouped
-    first across all rules, so each list holds one entry per distinct value."""
-    counts = _counts(allowed_value_rules(layers))
+    """Rows outside each column's vocabulary and the different values they hold.
+
+    Each table is read once, and offending values are grouped before they are
+    listed, so a list has one entry per different value.
+    """
+    structs: dict[str, list] = {}
+    for i, a in enumerate(ALLOWED_VALUES):
+        bad = F.when(~F.col(a.column).isin(*a.values), F.col(a.column))
+        structs.setdefault(a.table, []).append(F.struct(F.lit(i).alias("rule"), bad.alias("value")))
     offenders = reduce(lambda a, b: a.unionByName(b), [
-        layers[a.table].filter(F.col(a.column).isNotNull() & ~F.col(a.column).isin(*a.values))
-        .select(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"),
-                F.col(a.column).alias("value"))
-        for a in ALLOWED_VALUES
-    ]).distinct().groupBy("table_name", "column_name").agg(F.sort_array(F.collect_list("value")).alias("values"))
-    values = {(r["table_name"], r["column_name"]): r["values"] for r in offenders.collect()}
-    rows = []
-    for a in ALLOWED_VALUES:
-        n = counts[(f"silver:{a.table}", f"check_allowed_values:{a.column}")]
-        rows.append((a.table, a.column, n, values.get((a.table, a.column), []), n == 0))
-    return _report(layers["invoices"].sparkSession, rows,
-                   "table_name string, column_name string, invalid_rows bigint, invalid_values array<string>, "
-                   "is_valid boolean")
+        layers[table].select(F.explode(F.array(*s)).alias("_r")).select("_r.*") for table, s in structs.items()])
+    found = (offenders.filter("value IS NOT NULL").groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("rule").agg(F.sum("_n").alias("_n"), F.sort_array(F.collect_list("value")).alias("_values")))
+    meta = found.sparkSession.createDataFrame([(i, a.table, a.column) for i, a in enumerate(ALLOWED_VALUES)],
+                                              "rule int, table_name string, column_name string")
+    return meta.join(found, "rule", "left").select(
+        "table_name", "column_name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("invalid_rows"),
+        F.coalesce("_values", F.array().cast("array<string>")).alias("invalid_values"), F.col("_n").isNull().alias("is_valid"))
 
 
 def check_date_parsing(layers) -> DataFrame:
@@ -169,7 +167,58 @@ def check_weight_sums(layers) -> DataFrame:
 
 def _line_total_rule(layers) -> tuple:
     diff = F.abs(exact("line_total") - F.col("quantity").cast("decimal(20,0)") * exact("unit_price"))
-    return ("silver:invoice_items", layers["invoice_items"], [("check_line_totals:", diff > F.lit(LINE_TOTAL_TOLERANCE))])
+    return ("silver:invoice_items", layers["invoice_items"],
+            [("check_line_totals:line_total", diff > F.lit(LINE_TOTAL_TOLERANCE))])
+
+
+def _broken(predicates: list) -> Column:
+    """The labels of the predicates that hold."""
+    labels = F.array(*[F.when(p, F.lit(label)) for label, p in predicates]).cast("array<string>")
+    return F.filter(labels, lambda x: x.isNotNull())
+
+
+def row_quality_report(layers) -> DataFrame:
+    """Every source row that breaks a blocking rule, with all the rules it breaks.
+
+    One row per table and key: how many source rows have that key, and the
+    rules, each as the check's name and the column. Row-level rules are judged
+    in one pass per table. References are first matched by value; only those
+    without a parent are traced back to their rows.
+    """
+    rules: dict[str, list] = {name: [] for name in TABLES}
+    for table, _, predicates in [*date_order_rules(layers), *numeric_range_rules(layers), *allowed_value_rules(layers),
+                                 _line_total_rule(layers)]:
+        rules[table.removeprefix("silver:")] += predicates
+    unparsed = {table.removeprefix("bronze:"): [p for p in predicates if p[0].startswith("check_date_parsing:")]
+                for table, _, predicates in date_parsing_rules(layers)}
+    references: dict[str, list] = {}
+    for i, fk in enumerate(FOREIGN_KEYS):
+        label = f"check_foreign_key:{fk.child_column}"
+        references.setdefault(fk.child_table, []).append(F.struct(
+            F.lit(i).alias("rule"), F.col(fk.child_column).alias("value"), F.lit(label).alias("label")))
+        if not fk.allow_nulls:
+            rules[fk.child_table].append((label, F.col(fk.child_column).isNull()))
+
+    union = lambda frames: reduce(lambda a, b: a.unionByName(b), frames)
+    judged, referring = [], []
+    for i, (name, table) in enumerate(TABLES.items()):
+        silver = silver_table(name, layers.bronze(name).withColumn("_unparsed", _broken(unparsed.get(name, []))))
+        place = [F.lit(i).alias("_table"), F.col(table.key).alias("row_id")]
+        judged.append(silver.select(*place, F.lit(1).alias("_rows"), F.concat("_unparsed", _broken(rules[name])).alias("_rules")))
+        if name in references:
+            referring.append(layers[name].select(*place, F.explode(F.array(*references[name])).alias("_r")).select(
+                "_table", "row_id", "_r.*"))
+    lost = q.unmatched_references(layers, FOREIGN_KEYS).filter("value IS NOT NULL").select("rule", "value")
+    orphans = union(referring).join(lost, ["rule", "value"]).select(
+        "_table", "row_id", F.lit(0).alias("_rows"), F.array("label").alias("_rules"))
+    per_row = union([*judged, orphans]).groupBy("_table", "row_id").agg(
+        F.sum("_rows").alias("source_rows"),
+        F.flatten(F.collect_set(F.when(F.size("_rules") > 0, F.col("_rules")))).alias("_rules"))
+    of_table = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_table") + 1)
+    repeated = F.when(F.col("source_rows") > 1, F.array(of_table([f"check_primary_key:{t.key}" for t in TABLES.values()])))
+    broken = F.array_distinct(F.concat("_rules", F.coalesce(repeated, F.array().cast("array<string>"))))
+    return per_row.select(of_table(list(TABLES)).alias("table_name"), "row_id", "source_rows",
+                          F.sort_array(broken).alias("broken_rules")).filter("size(broken_rules) > 0")
 
 
 def quality_gate_report(layers) -> DataFrame:
@@ -217,7 +266,7 @@ def quality_gate_report(layers) -> DataFrame:
         rows.append(("check_allowed_values", a.table, a.column, SEVERITY_BLOCKING,
                      counts[(f"silver:{a.table}", f"check_allowed_values:{a.column}")]))
     rows.append(("check_line_totals", "invoice_items", "", SEVERITY_BLOCKING,
-                 counts[("silver:invoice_items", "check_line_totals:")]))
+                 counts[("silver:invoice_items", "check_line_totals:line_total")]))
     weights = results["weights"]
     rows.append(("check_weight_sums", "grades", "", SEVERITY_WARNING, weights["invalid_groups"]))
     return layers["invoices"].sparkSession.createDataFrame(

@@ -12,43 +12,83 @@ from goldsmith.operators.joins import orphan_rows, unique_lookup
 from goldsmith.operators.profile import column_profile, column_profile_approx, duplicate_rows
 from goldsmith.operators.rank import top_k_ranked
 from goldsmith.functions.expr import parse_time
+from goldsmith.plans import quality
 from goldsmith.plans.profiles import natural_key_collisions
+from goldsmith.plans.silver import SilverSource, silver_from_raw
+from goldsmith.sources.catalog import TABLES
 from goldsmith.sources.tables import RawSource
 
 
+def layers(spark, **tables):
+    """Silver over the given rows (made up for the test); tables not named are empty."""
+    return SilverSource(lambda name: spark.createDataFrame(tables.get(name, []), TABLES[name].schema))
+
+
+def reported(df, column, name, table=None):
+    rows = [r for r in df.collect() if r[column] == name and table in (None, r[0])]
+    assert len(rows) == 1
+    return rows[0]
+
+
 def test_primary_key_counts_nulls_and_extra_rows(spark):
-    df = spark.createDataFrame([(1,), (1,), (1,), (None,), (None,)], "k bigint")
-    r = q.primary_key_report(df, "t", "k").first()
-    assert (r["rows"], r["null_rows"], r["duplicated_rows"], r["is_valid"]) == (5, 2, 3, False)
+    keys = spark.createDataFrame([(1,), (1,), (1,), (None,), (None,)], "k bigint")
     clean = spark.createDataFrame([(1,), (2,)], "k bigint")
-    assert q.primary_key_report(clean, "t", "k").first()["is_valid"]
+    report = {r["table_name"]: tuple(r)[2:] for r in q.primary_key_reports({"t": (keys, "k"), "u": (clean, "k")}).collect()}
+    assert report == {"t": (5, 2, 3, False), "u": (2, 0, 0, True)}
 
 
 def test_foreign_key_nulls_are_orphans_unless_allowed(spark):
+    found = layers(spark, students=[{"student_id": 1}], courses=[{"course_id": 5}],
+                   enrollments=[{"enrollment_id": i, "student_id": s, "course_id": 5} for i, s in enumerate([1, 9, 9, None])],
+                   activities=[{"activity_id": 1, "opportunity_id": None}, {"activity_id": 2, "opportunity_id": 3}])
+    report = {(r["child_table"], r["child_column"]): r["orphan_rows"] for r in quality.check_foreign_key(found).collect()}
+    assert len(report) == 10 and {k: v for k, v in report.items() if v} == {
+        ("enrollments", "student_id"): 3, ("activities", "opportunity_id"): 1}
     child = spark.createDataFrame([(10, 1), (11, 9), (12, None)], "id bigint, ref bigint")
-    parent = spark.createDataFrame([(1,)], "k bigint")
-    assert q.foreign_key_report(child, "c", "ref", parent, "p", "k").first()["orphan_rows"] == 2
-    assert q.foreign_key_report(child, "c", "ref", parent, "p", "k", allow_nulls=True).first()["orphan_rows"] == 1
-    assert sorted(r["id"] for r in orphan_rows(child, "ref", parent, "k").collect()) == [11, 12]
+    assert sorted(r["id"] for r in orphan_rows(child, "ref", spark.createDataFrame([(1,)], "k bigint"), "k").collect()) == [11, 12]
 
 
 def test_range_fails_on_null_and_domain_passes_it(spark):
-    df = spark.createDataFrame([(5.0, "paid"), (None, None), (-1.0, "Paid"), (101.0, "paid ")],
-                               "v double, s string")
-    r = q.numeric_range_report(df, "t", "v", 0.0, 100.0).first()
-    assert r["invalid_rows"] == 3
-    a = q.allowed_values_report(df, "t", "s", ("paid", "pending")).first()
-    assert a["invalid_rows"] == 2 and a["invalid_values"] == ["Paid", "paid "]
-    ok = q.allowed_values_report(df.filter(F.col("s") == "paid"), "t", "s", ("paid",)).first()
-    assert ok["invalid_values"] == [] and ok["is_valid"]
+    found = layers(spark, invoices=[{"invoice_id": i, "total": t, "status": s} for i, (t, s) in enumerate(
+        [(5.0, "paid"), (None, None), (-1.0, "Paid"), (0.0, "paid "), (1.0, "Paid")])])
+    assert reported(quality.check_numeric_range(found), "column_name", "total")["invalid_rows"] == 2
+    status = reported(quality.check_allowed_values(found), "column_name", "status", "invoices")
+    assert (status["invalid_rows"], status["invalid_values"], status["is_valid"]) == (3, ["Paid", "paid "], False)
+    currency = reported(quality.check_allowed_values(found), "column_name", "currency")
+    assert (currency["invalid_rows"], currency["invalid_values"], currency["is_valid"]) == (0, [], True)
 
 
 def test_date_parsing_counts_unparseable_texts(spark):
-    df = spark.createDataFrame([("2024-01-01",), ("2024-02-30",), (None,)], "d string")
-    r = q.date_parsing_report(df, "t", ["d"]).first()
+    found = layers(spark, payments=[{"payment_id": i, "paid_at": d} for i, d in enumerate(["2024-01-01", "2024-02-30", None])])
+    r = reported(quality.check_date_parsing(found), "column_name", "paid_at")
     assert (r["non_null_values"], r["invalid_rows"]) == (2, 1)
 
 
+def test_row_report_lists_every_broken_rule(spark):
+    item = {"invoice_item_id": 1, "invoice_id": 7, "product_id": 3, "quantity": 2, "unit_price": 1.0, "line_total": 2.0}
+    found = layers(
+        spark, products=[{"product_id": 3, "monthly_price": 1.0}], customers=[{"customer_id": 4}],
+        invoices=[{"invoice_id": 7, "customer_id": 4, "issued_at": "2024-02-02", "due_at": "2024-02-01", "total": 1.0, "status": "odd"}],
+        invoice_items=[item, {**item, "invoice_item_id": 2, "quantity": 0}, {**item, "invoice_item_id": 3, "invoice_id": 8, "product_id": None}],
+        payments=[{"payment_id": 5, "invoice_id": 7, "amount": 1.0, "paid_at": "soon"}] * 2)
+    assert {tuple(r)[:3]: r["broken_rules"] for r in quality.row_quality_report(found).collect()} == {
+        ("invoices", 7, 1): ["check_allowed_values:status", "check_date_order:due_at"],
+        ("invoice_items", 2, 1): ["check_line_totals:line_total", "check_numeric_range:quantity"],
+        ("invoice_items", 3, 1): ["check_foreign_key:invoice_id", "check_foreign_key:product_id"],
+        ("payments", 5, 2): ["check_date_parsing:paid_at", "check_primary_key:payment_id"]}
+
+
+def test_row_report_agrees_with_the_checks(spark, odd_dir):
+    found = silver_from_raw(spark, odd_dir)
+    listed = {(r["table_name"], r["rule"]): r["n"] for r in quality.row_quality_report(found).select(
+        "table_name", "source_rows", F.explode("broken_rules").alias("rule")).groupBy("table_name", "rule").agg(
+        F.sum("source_rows").alias("n")).collect() if not r["rule"].startswith("check_primary_key")}
+    gate = quality.quality_gate_report(found).filter("severity = 'blocking' AND failed_rows > 0").collect()
+    expected = {(r["table_name"], f"{r['rule']}:{r['column_name'] or 'line_total'}"): r["failed_rows"]
+                for r in gate if r["rule"] not in ("check_primary_key", "reconcile_row_counts")}
+    assert listed == expected and expected
+
+
 def test_repair_nulls_earlier_day_and_keeps_same_day_inversion(spark):
     rows = [("2024-03-10 00:00:00", "2024-03-09 00:00:00"),  # one day earlier
             ("2024-03-10 10:00:00", "2024-03-10 00:00:00"),  # same day, earlier hour
@@ -58,8 +98,9 @@ def test_repair_nulls_earlier_day_and_keeps_same_day_inversion(spark):
     assert [(r["e"], r["ok"]) for r in repaired] == [
         (None, False), (dt.datetime(2024, 3, 10), True), (None, True),
     ]
-    order = q.date_order_report(repair_date_order(df, "s", "e", "ok"), "t", "s", "e").first()
-    assert order["invalid_rows"] == 1 and not order["is_valid"]
+    same_day = {"subscription_id": 1, "start_date": rows[1][0], "end_date": rows[1][1]}
+    order = quality.check_date_order(layers(spark, subscriptions=[same_day, {**same_day, "subscription_id": 2, "end_date": rows[0][1]}]))
+    assert reported(order, "end_column", "end_date")["invalid_rows"] == 1
 
 
 def test_line_totals_use_exact_arithmetic(spark):

@@ -49,7 +49,7 @@ def test_scale_settings_size_partitions_from_the_input():
 
 # Jobs that write layers or collect small reports run eagerly; the rest only plan.
 EAGER = {"bronze_ingest", "silver_transform", "quality_gate", "gated_publish", "end_to_end_run", "mart_inventory",
-         "insights", "measures_overview", "check_date_order", "check_numeric_range", "check_allowed_values",
+         "insights", "measures_overview", "check_date_order", "check_numeric_range",
          "check_date_parsing", "reconcile_row_counts"}
 
 
