@@ -9,7 +9,7 @@ partitioning. Row-level statistics are one aggregate per table.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,22 +137,19 @@ def table_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def value_frequencies(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Frequency of every value of a column as stored, null included."""
-    return df.groupBy(F.col(column).cast("string").alias("value")).agg(
+def value_frequencies(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Frequency of every value of some columns as stored, null included, in one pass."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.explode(cells).alias("_c")).groupBy("_c.column_name", "_c.value").agg(
         F.count(F.lit(1)).alias("frequency")
-    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "frequency")
-
-
-def numeric_extents(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Least and greatest non-null value as double, and the null count."""
-    c = F.col(column)
-    return df.agg(
-        F.min(c).cast("double").alias("min_value"),
-        F.max(c).cast("double").alias("max_value"),
-        F.count_if(c.isNull()).alias("null_count"),
-    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "min_value", "max_value",
-             "null_count")
+    ).select(F.lit(table).alias("table_name"), "column_name", "value", "frequency")
+
+
+def numeric_extents(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Least and greatest non-null value as double, and the null count, of some columns in one pass."""
+    extents = [F.struct(F.lit(c).alias("column_name"), F.min(c).cast("double").alias("min_value"),
+                        F.max(c).cast("double").alias("max_value"), F.count_if(F.col(c).isNull()).alias("null_count")) for c in columns]
+    return df.agg(F.array(*extents).alias("_e")).select(F.explode("_e").alias("_e")).select(F.lit(table).alias("table_name"), "_e.*")
 
 
 def file_inventory(scan: DataFrame) -> DataFrame:

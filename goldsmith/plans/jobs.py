@@ -386,15 +386,7 @@ def measures_overview(spark: SparkSession, raw_root: str, leads: DataFrame) -> D
 
 def insights(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
     g = GoldModel.from_raw(spark, raw_root, leads)
-    return kpis.insights(
-        kpis.department_performance(g.academic_performance),
-        kpis.academic_kpis(g.academic_performance),
-        kpis.quality_indicators(g.academic_performance, g.invoice_financial, g.subscription_portfolio,
-                                g.crm_opportunity),
-        kpis.student_360_kpis(g.student_360),
-        kpis.conversion_by_source(g.crm_lead),
-        kpis.grade_by_subscription(g.student_360),
-    )
+    return kpis.insights(g.academic_performance, g.invoice_financial, g.student_360, g.crm_lead)
 
 
 def mart_inventory(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:

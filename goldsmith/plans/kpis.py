@@ -101,33 +101,25 @@ def billing_by_currency(invoice_financial: DataFrame) -> DataFrame:
 def top_products(product_sales: DataFrame, k: int = 10) -> DataFrame:
     """Top products by sales amount in the currency with the most sales lines.
 
-    The chosen currency is a one-row frame; joining on it keeps the whole
-    computation distributed.
+    Sales are reduced to one row per currency and product first. Sorted by the
+    lines of their currency, the wanted products come first, so one pass over
+    the sales is enough.
     """
-    chosen = (
-        product_sales.filter(F.col("currency").isNotNull())
-        .groupBy("currency")
-        .agg(rows().alias("_lines"))
-        .orderBy(F.col("_lines").desc(), F.col("currency").asc())
-        .limit(1)
-        .select("currency")
-    )
     per_product = (
-        product_sales.filter(F.col("product_id").isNotNull())
-        .join(F.broadcast(chosen), "currency", "left_semi")
+        product_sales.filter(F.col("currency").isNotNull())
         .groupBy("currency", "product_id", "sku", "product_name")
         .agg(
             round2(exact_sum0("line_total")).alias("sales_amount"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
             F.count_distinct("invoice_id").alias("invoices"),
+            rows().alias("_lines"),
         )
+        .withColumn("_currency_lines", F.sum("_lines").over(Window.partitionBy("currency")))
     )
-    return top_k_ranked(
-        per_product,
-        k,
-        order=[F.col("sales_amount").desc(), F.col("product_id").asc()],
-        sort_key=[-F.col("sales_amount"), F.col("product_id")],
-    ).select("rank", "currency", "product_id", "sku", "product_name", "sales_amount", "units", "invoices")
+    key = [-F.col("_currency_lines"), F.col("currency"), F.col("product_id").isNull(), -F.col("sales_amount"), F.col("product_id")]
+    ranked = top_k_ranked(per_product, k, order=key, sort_key=key, first_only="currency")
+    return ranked.filter("product_id IS NOT NULL").select(
+        "rank", "currency", "product_id", "sku", "product_name", "sales_amount", "units", "invoices")
 
 
 def subscription_kpis(subscription_portfolio: DataFrame) -> DataFrame:
@@ -269,51 +261,41 @@ def quality_indicators(academic_performance: DataFrame, invoice_financial: DataF
     )
 
 
-def _one_finding(name: str, top: DataFrame, subject, value) -> DataFrame:
-    """Exactly one row for a finding: the first row of ``top``, or nulls."""
-    return top.agg(
-        F.first(subject).cast("string").alias("subject"), F.first(value).cast("double").alias("value")
-    ).select(F.lit(name).alias("finding"), "subject", "value")
-
-
-def insights(department_perf: DataFrame, academic: DataFrame, indicators: DataFrame,
-             student_kpis: DataFrame, by_source: DataFrame, by_subscription: DataFrame) -> DataFrame:
-    """Six headline findings, each one row of (finding, subject, value)."""
-    best_department = department_perf.orderBy(
-        F.col("average_grade").desc_nulls_last(), F.col("department").asc()
-    ).limit(1)
-    best_source = by_source.orderBy(
-        F.col("conversion_rate").desc(), F.col("leads").desc(), F.col("lead_source").asc()
-    ).limit(1)
-    gap = by_subscription.agg(
-        (
-            F.max(F.when(F.col("has_active_subscription"), F.col("average_grade")))
-            - F.max(F.when(~F.col("has_active_subscription"), F.col("average_grade")))
-        ).alias("gap")
+def insights(academic_performance: DataFrame, invoice_financial: DataFrame, student_360: DataFrame,
+             crm_lead: DataFrame) -> DataFrame:
+    """Six headline findings, each one row of (finding, subject, value).
+
+    Every mart is read once and reduced to one row that holds its findings.
+    """
+    academic = academic_performance.groupBy("department").agg(
+        F.avg(F.when(F.col("has_grades"), F.col("normalized_grade"))).alias("grade"),
+        count_true("has_grades").alias("graded"),
+        count_true("has_invalid_weight_sum").alias("invalid"),
+    ).agg(
+        F.min(F.expr("CASE WHEN department IS NOT NULL AND graded > 0 THEN struct(coalesce(-grade, double('Infinity')) AS order, department, grade) END"))
+        .alias("best"),
+        F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid"),
+    )
+    billing = invoice_financial.agg(count_where("has_invoice_items AND NOT invoice_items_match_header").alias("mismatches"))
+    students = student_360.agg(
+        share_where("has_active_subscription").alias("share"),
+        (F.avg(F.when(F.col("has_active_subscription"), F.col("average_normalized_grade")))
+         - F.avg(F.when(~F.col("has_active_subscription"), F.col("average_normalized_grade")))).alias("gap"),
+    )
+    leads = conversion_by_source(crm_lead).agg(
+        F.min(F.struct((-F.col("conversion_rate")).alias("order"), (-F.col("leads")).alias("leads"), "lead_source", "conversion_rate")).alias("best"))
+
+    def findings(one: DataFrame, **found: tuple[str, str]) -> DataFrame:
+        structs = [f"struct('{name}' AS finding, CAST({subject} AS STRING) AS subject, CAST({value} AS DOUBLE) AS value)"
+                   for name, (subject, value) in found.items()]
+        return one.select(F.expr(f"inline(array({', '.join(structs)}))"))
+
+    return (
+        findings(academic, best_department=("best.department", "best.grade"), invalid_weight_enrollments=("NULL", "invalid"))
+        .unionByName(findings(billing, strict_item_mismatches=("NULL", "mismatches")))
+        .unionByName(findings(students, active_subscription_share=("NULL", "share"), grade_gap=("NULL", "gap")))
+        .unionByName(findings(leads, best_lead_source=("best.lead_source", "best.conversion_rate")))
     )
-    null = F.lit(None).cast("string")
-    parts = [
-        _one_finding("best_department", best_department, F.col("department"), F.col("average_grade")),
-        _one_finding("invalid_weight_enrollments", academic, null, F.col("invalid_weight_enrollments")),
-        _one_finding(
-            "strict_item_mismatches",
-            indicators.filter(F.col("indicator") == "strict_item_mismatches"),
-            null,
-            F.col("affected_rows"),
-        ),
-        _one_finding(
-            "active_subscription_share",
-            student_kpis,
-            null,
-            ratio(F.col("with_active_subscription"), F.col("students")),
-        ),
-        _one_finding("best_lead_source", best_source, F.col("lead_source"), F.col("conversion_rate")),
-        _one_finding("grade_gap", gap, null, F.col("gap")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def payment_timeliness(invoice_financial: DataFrame, payments: DataFrame) -> DataFrame:

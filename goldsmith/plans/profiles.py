@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,19 @@ def source_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
     return tables.unionByName(total)
 
 
+def _by_table(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    columns: dict[str, list[str]] = {}
+    for table, column in pairs:
+        columns.setdefault(table, []).append(column)
+    return columns
+
+
 def value_frequencies(raw: RawSource) -> DataFrame:
-    return _union([p.value_frequencies(raw[t], t, c) for t, c in CATEGORICAL_COLUMNS])
+    return _union([p.value_frequencies(raw[t], t, columns) for t, columns in _by_table(CATEGORICAL_COLUMNS).items()])
 
 
 def numeric_extents(raw: RawSource) -> DataFrame:
-    return _union([p.numeric_extents(raw[t], t, c) for t, c in EXTENT_COLUMNS])
+    return _union([p.numeric_extents(raw[t], t, columns) for t, columns in _by_table(EXTENT_COLUMNS).items()])
 
 
 def inverted_date_rows(raw: RawSource) -> DataFrame:

@@ -76,3 +76,9 @@ def test_no_window_runs_over_an_unpartitioned_frame(spark, small_dir):
         for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
             assert forbidden not in text, f"{name} plans {forbidden}"
     assert checked >= 1
+
+
+@pytest.mark.parametrize("name, scans", [("top_products", 4), ("numeric_extents", 7), ("check_foreign_key", 12)])
+def test_tables_are_scanned_once(spark, small_dir, name, scans):
+    text = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Relation [") <= scans
