@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from goldsmith.plans.pipeline import end_to_end_run
 from goldsmith.session import build_session
 from goldsmith.sources.catalog import LEADS
+from goldsmith.sources.csv import CsvSource
 from goldsmith.sources.jdbc import JdbcTarget
 from goldsmith.sources.tables import Lake, RawSource
 
@@ -33,6 +34,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="Bronze, Silver, the quality gate and the gated marts")
     run.add_argument("--raw", required=True, help="folder with one Parquet file or folder per raw table")
+    run.add_argument("--csv", action="store_true", help="the folder holds CSV files, nested at will, instead")
     run.add_argument("--lake", required=True, help="shared folder for the Bronze, Silver and Gold layers")
     run.add_argument("--leads", required=True, help="Parquet path of the leads table")
     run.add_argument("--jdbc-url", help="database to load the published marts into")
@@ -53,7 +55,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     target = None
     if args.jdbc_url:
         target = JdbcTarget(args.jdbc_url, args.jdbc_schema, args.jdbc_user, args.jdbc_password)
-    report = end_to_end_run(RawSource(spark, args.raw), Lake(args.lake.rstrip("/")), leads, target).collect()
+    raw = (CsvSource if args.csv else RawSource)(spark, args.raw)
+    report = end_to_end_run(raw, Lake(args.lake.rstrip("/")), leads, target).collect()
     for row in report:
         print(f"{row['stage']:<24} {row['status']:<10} {'' if row['rows'] is None else row['rows']}")
     return 1 if any(r["status"] == "failed" for r in report) else 0

@@ -68,5 +68,5 @@ class GoldModel:
         return getattr(self, name)
 
     def use(self, name: str, df: DataFrame) -> None:
-        """Serve ``df`` as mart ``name`` from now on, for example a checkpointed copy."""
+        """Serve ``df`` as mart ``name`` from now on, for example a stored copy."""
         self.__dict__[name] = df

@@ -24,6 +24,8 @@ from goldsmith.plans import (
 )
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.silver import silver_from_raw
+from goldsmith.sources.catalog import TABLES
+from goldsmith.sources.csv import CsvSource
 from goldsmith.sources.tables import Lake, RawSource, layer_path, read_layer, read_raw
 
 
@@ -465,3 +467,12 @@ def dashboard_slices(spark: SparkSession, raw_root: str) -> DataFrame:
     names = ["academic_performance", "invoice_financial", "subscription_portfolio", "product_sales"]
     pipeline.write_tables({n: (lambda n=n: gold.mart(n).write.parquet(layer_path(lake.gold, n))) for n in names})
     return views.dashboard_slices(*[read_layer(spark, lake.gold, n) for n in names])
+
+
+def csv_to_silver(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Load a whole CSV delivery into Bronze and Silver; returns figures of every Silver column."""
+    raw, lake = CsvSource(spark, csv_root), Lake.fresh(spark)
+    pipeline.bronze_ingest(raw, lake)
+    pipeline.silver_transform(spark, lake, raw.others)
+    silver = pipeline.WrittenLayers(spark, lake)
+    return profiles.layer_figures({name: silver[name] for name in [*TABLES, *raw.others]})

@@ -26,6 +26,7 @@ from goldsmith.plans.quality import QualityGateFailed, blocking_failures, qualit
 from goldsmith.plans.reconcile import semi_join_count
 from goldsmith.plans.silver import silver_table
 from goldsmith.sources.catalog import REPAIRS, TABLES
+from goldsmith.sources.csv import CsvSource
 from goldsmith.sources.jdbc import JdbcTarget, replace_table, verify_loaded
 from goldsmith.sources.tables import Lake, RawSource, layer_path
 
@@ -63,7 +64,7 @@ class WrittenLayers:
         self._silver: dict[str, DataFrame] = {}
 
     def bronze(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(layer_path(self.lake.bronze, name))
+        return self.spark.read.parquet(layer_path(self.lake.bronze, name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._silver:
@@ -77,17 +78,18 @@ BRONZE_REPORT = (
 )
 
 
-def bronze_ingest(raw: RawSource, lake: Lake, fail: bool = True, others: Sequence[str] = ()) -> DataFrame:
+def bronze_ingest(raw: RawSource | CsvSource, lake: Lake, fail: bool = True, others: Sequence[str] = ()) -> DataFrame:
     """Copy every raw table unchanged into Bronze and reconcile rows and columns.
 
     All columns a table is stored with are copied, declared or not, one folder
     per table, replacing the previous copy. ``others`` names further tables of
-    the delivery that the catalog doesn't know; they are copied the same way.
+    the delivery that the catalog doesn't know; they are copied the same way, as
+    are those that a CSV delivery is found to hold.
     Raises ``StageFailed`` when a declared column is missing or a copy does not
     reconcile; with ``fail`` false the report shows it instead.
     """
     spark = raw.spark
-    stored = {name: raw.stored(name) for name in [*TABLES, *others]}
+    stored = {name: raw.stored(name) for name in [*TABLES, *raw.others, *others]}
     missing = {name: [c for c in TABLES[name].columns if c not in stored[name].columns] for name in TABLES}
     if fail and any(missing.values()):
         raise StageFailed(f"declared columns are missing: { {k: v for k, v in missing.items() if v} }")
@@ -125,13 +127,16 @@ SILVER_REPORT = (
 )
 
 
-def silver_transform(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Type every Bronze table into Silver, one folder per table, keeping every row."""
+def silver_transform(spark: SparkSession, lake: Lake, others: Sequence[str] = ()) -> DataFrame:
+    """Type every Bronze table into Silver, one folder per table, keeping every row.
+
+    Undeclared columns, and the tables named in ``others``, pass unchanged.
+    """
     layers = WrittenLayers(spark, lake)
     write_tables({
         name: (lambda name=name: silver_table(name, layers.bronze(name)).write.mode("overwrite")
                .parquet(layer_path(lake.silver, name)))
-        for name in TABLES
+        for name in [*TABLES, *others]
     })
     # Bronze rows carry their unparseable-text count, Silver rows their repair
     # flag; one grouped aggregate then reports every table.
@@ -218,17 +223,33 @@ PUBLISH_REPORT = (
 )
 
 
+def swap_in(spark: SparkSession, lake: Lake, staged: str, live: str) -> None:
+    """Move a finished copy to its live place; the one it replaces is kept under ``_replaced``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    new, old = path(staged), path(live)
+    kept = path(f"{lake.root}/_replaced/{old.getName()}-{uuid.uuid4().hex}")
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(old.getParent())
+    fs.mkdirs(kept.getParent())
+    if fs.exists(old) and not fs.rename(old, kept):
+        raise StageFailed(f"could not set {live} aside")
+    if not fs.rename(new, old):
+        raise StageFailed(f"could not move the new copy to {live}")
+
+
 def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarget | None) -> tuple:
     """Build, validate and, only when valid, publish one mart.
 
-    The built mart is checkpointed into the shared checkpoint folder, so the
-    contract, the Parquet write and the database load all read the same
-    rows without recomputing them, and an executor lost mid-way costs only
-    its own tasks. Nothing is written when the contract fails. Without a
-    database target only the Parquet copy is published and verified.
+    The mart is built once, into a staging folder of the lake. The contract and
+    the final count read that copy, and only a copy that passes both takes the
+    live one's place. So a failed build, write or contract leaves the live mart
+    as it was. Without a database target only the Parquet copy is published.
     """
-    mart = model.mart(spec.name).checkpoint(eager=True)
-    model.use(spec.name, mart)  # later marts reuse the checkpointed copy
+    spark = model.silver["students"].sparkSession
+    staged, live = f"{lake.root}/_staging/{spec.name}-{uuid.uuid4().hex}", layer_path(lake.gold, spec.name)
+    model.mart(spec.name).write.parquet(staged)
+    mart = spark.read.parquet(staged)
+    model.use(spec.name, mart)  # later marts reuse the stored copy
     contract = _contract(model, spec, mart).first()
     expected = contract["expected_rows"]
     rows = contract["actual_rows"]
@@ -238,15 +259,15 @@ def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarge
     valid = bool(contract["is_valid"])
     published = False
     if valid:
-        path = layer_path(lake.gold, spec.name)
-        mart.write.mode("overwrite").parquet(path)
-        back = mart.sparkSession.read.parquet(path).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct(spec.key).alias("k")
-        ).first()
+        back = mart.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(spec.key).alias("k")).first()
         published = back["n"] == back["k"] == expected
-        if published and target is not None:
+    if published:
+        swap_in(spark, lake, staged, live)
+        mart = spark.read.parquet(live)
+        model.use(spec.name, mart)
+        if target is not None:
             replace_table(mart, target, spec.name, spec.key)
-            loaded = verify_loaded(mart.sparkSession, target, spec.name, spec.key, expected).first()
+            loaded = verify_loaded(spark, target, spec.name, spec.key, expected).first()
             published = bool(loaded["is_valid"])
     return (spec.name, expected, rows, distinct_keys, valid, published)
 
@@ -309,7 +330,7 @@ class RunLock:
             self._held = False
 
 
-def end_to_end_run(raw: RawSource, lake: Lake, leads: DataFrame, target: JdbcTarget | None = None) -> DataFrame:
+def end_to_end_run(raw: RawSource | CsvSource, lake: Lake, leads: DataFrame, target: JdbcTarget | None = None) -> DataFrame:
     """Bronze, Silver, the gate and the seven marts, in order, one run at a time.
 
     A stage runs only when every earlier stage succeeded; after the first
@@ -340,7 +361,7 @@ def end_to_end_run(raw: RawSource, lake: Lake, leads: DataFrame, target: JdbcTar
 
     with RunLock(spark, lake):
         stage("bronze_ingest", lambda: sum(r["bronze_rows"] for r in bronze_ingest(raw, lake).collect()))
-        stage("silver_transform", lambda: sum(r["silver_rows"] for r in silver_transform(spark, lake).collect()))
+        stage("silver_transform", lambda: sum(r["silver_rows"] for r in silver_transform(spark, lake, raw.others).collect()))
         stage("quality_gate", lambda: (quality_gate(spark, lake), 0)[1])
         model = GoldModel(WrittenLayers(spark, lake), leads)
         for spec in MART_ORDER:

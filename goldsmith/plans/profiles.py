@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,3 +138,9 @@ def key_overlap(customers: DataFrame, students: DataFrame) -> DataFrame:
         (F.col("student_rows") - F.col("students_matched")).alias("students_unmatched"),
         "max_customers_per_student",
     )
+
+
+def layer_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and different values of every column of the given tables."""
+    return p.column_profile(tables).selectExpr(
+        "table_name", "column_name", "row_count AS rows", "null_count AS null_values", "distinct_count AS distinct_values")

@@ -1,26 +1,29 @@
 """Raw tables delivered as header CSV files, found recursively below a root.
 
-A table's files are named ``{table}.csv`` and may sit in any nested folder.
-Listing is done by Spark (in parallel on large trees) through the
-``binaryFile`` source, reading paths only. Known tables are read with their
-declared schema; inference is used only for files no declaration covers.
-
-Null handling: unquoted ``NA`` and unquoted empty fields read as null, as do
-the tokens ``null`` and ``None``; a quoted empty field stays empty text.
-Quoted fields keep commas, doubled quotes, accents and long values.
+A table's files are named ``{table}.csv``, may sit in any nested folder and
+share one header; Spark fails when a file has another one. Declared columns get
+their declared type. Columns and tables that nobody declared are kept: text if
+any field is quoted, else numbers or booleans where all fields are.
+
+A quoted field is always text, so ``"NA"``, ``"None"`` and ``""`` are values.
+Unquoted, the same words and an empty field mean a missing value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from goldsmith.sources.catalog import TABLES
 
-NULL_TOKEN = "NA"
-# Other spellings of a missing value that source systems write.
-EXTRA_NULL_TOKENS = ("null", "None")
+#: What source systems write, unquoted, for a missing value.
+NULL_WORDS = ("", "NA", "null", "None")
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n])++'
 
 
 def discover_tables(spark: SparkSession, root: str) -> list[str]:
@@ -39,43 +42,86 @@ def discover_tables(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["table_name"] for r in files.collect())
 
 
-def _reader(spark: SparkSession, name: str, multiline: bool):
-    return (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_TOKEN)
-        .option("mode", "FAILFAST")
-        .option("multiLine", str(multiline).lower())
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"{name}.csv")
-    )
+def _records(spark: SparkSession, root: str, name: str, multiline: bool) -> tuple[list[str], DataFrame]:
+    """The header's columns, and every other record as one text, quotes included."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{name}.csv")
+    if multiline:
+        records = reader.text(root, wholetext=True).select(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0)).alias("_all"))
+        headers = [r[0] for r in records.select(F.get("_all", F.lit(0))).distinct().limit(2).collect()]
+        if len(headers) != 1:
+            raise ValueError(f"the files of {name} have different headers")
+        return next(csv.reader(headers)), records.select(F.explode(F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))).alias("_record"))
+    # Read as a table whose only column is the whole line: Spark splits large files and checks and drops each header.
+    lines = (reader.option("header", "true").option("enforceSchema", "false").option("caseSensitive", "true")
+             .option("sep", "\u0001").option("quote", "").csv(root))
+    return next(csv.reader(lines.columns)), lines.toDF("_record")
+
+
+def _undeclared_types(fields: DataFrame, columns: list[str]) -> dict[str, str]:
+    """A type for each column that all its fields fit, found in one pass."""
+    if not columns:
+        return {}
+    fits = {"bigint": "try_cast({} AS BIGINT)", "double": "try_cast({} AS DOUBLE)", "boolean": "try_cast({} AS BOOLEAN)"}
+    row = fields.agg(*[
+        F.expr(f"coalesce(bool_and(NOT `{c}`.quoted AND {cast.format(f'`{c}`.value')} IS NOT NULL) FILTER (WHERE `{c}`.value IS NOT NULL), false)")
+        .alias(f"{i}_{kind}") for i, c in enumerate(columns) for kind, cast in fits.items()]).first()
+    return {c: next((kind for kind in fits if row[f"{i}_{kind}"]), "string") for i, c in enumerate(columns)}
+
+
+def _field(raw: Column) -> Column:
+    quoted = raw.startswith('"')
+    text = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.struct(quoted.alias("quoted"), F.when(quoted, text).when(~raw.isin(*NULL_WORDS), raw).alias("value"))
 
 
 def read_csv_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
                    multiline: bool = False) -> DataFrame:
-    """All ``{name}.csv`` files below ``root`` as one DataFrame.
+    """All ``{name}.csv`` files below ``root`` as one DataFrame, in the header's column order.
 
-    With a schema (by default the declared one, when the table is known),
-    fields are read as text, the null tokens are cleared, and each column is
-    cast to its declared type; otherwise types are inferred.
+    ``schema`` gives the declared types (by default those of the catalog); a
+    declared column that the header lacks is an error, and so is a record with
+    too few or too many fields. With ``multiline``, quoted fields may hold line
+    breaks; then each file is read by one task.
     """
-    if schema is None and name in TABLES:
-        schema = TABLES[name].schema
-    reader = _reader(spark, name, multiline)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(root)
-    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    text = reader.schema(as_text).csv(root)
-
-    def clean(field: StructField):
-        c = F.col(field.name)
-        c = F.when(c.isin(*EXTRA_NULL_TOKENS), F.lit(None)).otherwise(c)
-        return c.cast(field.dataType).alias(field.name)
-
-    return text.select(*[clean(f) for f in schema.fields])
+        schema = TABLES[name].schema if name in TABLES else StructType([])
+    columns, records = _records(spark, root, name, multiline)
+    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+    missing = [c for c in declared if c not in columns]
+    if missing:
+        raise ValueError(f"{name}.csv lacks the columns {', '.join(missing)}")
+    split = F.regexp_extract_all(F.concat(F.lit(","), F.col("_record")), F.lit(_FIELD), F.lit(1))
+    checked = F.when(F.size("_f") == len(columns), F.col("_f")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name}.csv: wrong number of fields in "), F.col("_record"))).cast("array<string>"))
+    fields = records.withColumn("_f", split).select(checked.alias("_f")).select(
+        *[_field(F.col("_f")[i]).alias(c) for i, c in enumerate(columns)])
+    types = declared | _undeclared_types(fields, [c for c in columns if c not in declared])
+    return fields.select(*[F.col(f"`{c}`.value").cast(types[c]).alias(c) for c in columns])
 
 
 def read_csv_tables(spark: SparkSession, root: str, multiline: bool = False) -> dict[str, DataFrame]:
     """Every table found below ``root``, keyed by name."""
     return {name: read_csv_table(spark, root, name, multiline=multiline) for name in discover_tables(spark, root)}
+
+
+class CsvSource:
+    """The raw tables of a CSV delivery, for the same uses as ``RawSource``."""
+
+    def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
+        self.spark = spark
+        self.root = root
+        self._multiline = multiline
+        self._frames: dict[str, DataFrame] = {}
+
+    @cached_property
+    def others(self) -> list[str]:
+        """Delivered tables that the catalog doesn't know."""
+        return [name for name in discover_tables(self.spark, self.root) if name not in TABLES]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_csv_table(self.spark, self.root, name, multiline=self._multiline)
+        return self._frames[name]
+
+    def stored(self, name: str) -> DataFrame:
+        return self[name]

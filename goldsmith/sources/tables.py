@@ -38,6 +38,9 @@ def layer_path(layer_root: str, name: str) -> str:
 class RawSource:
     """Lazily reads the raw tables of one delivery folder, each once."""
 
+    #: Delivered tables that the catalog doesn't know; here they have to be named.
+    others: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from goldsmith.plans import pipeline
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.quality import QualityGateFailed
+from goldsmith.plans.silver import silver_from_raw
 from goldsmith.sources.catalog import LEADS, TABLES
 from goldsmith.sources.tables import Lake, RawSource
 
@@ -61,6 +62,16 @@ def test_only_valid_marts_are_published(spark, small_dir, lake):
             assert not r["published"]
 
 
+def test_a_failed_write_leaves_the_published_mart(spark, small_dir, lake):
+    model = GoldModel(silver_from_raw(spark, small_dir), made_up_leads(spark))
+    spec = next(s for s in pipeline.MART_ORDER if s.name == "crm_lead")
+    assert pipeline.publish_mart(model, spec, lake, None)[-1]
+    model.use("crm_lead", model.crm_lead.withColumn("email", F.raise_error(F.lit("made up for the test")).cast("string")))
+    with pytest.raises(Exception, match="made up for the test"):
+        pipeline.publish_mart(model, spec, lake, None)
+    assert spark.read.parquet(f"{lake.gold}/crm_lead").count() == 20
+
+
 def test_end_to_end_stops_at_the_failed_gate(spark, small_dir, lake):
     report = pipeline.end_to_end_run(RawSource(spark, small_dir), lake, made_up_leads(spark))
     rows = [tuple(r) for r in report.collect()]

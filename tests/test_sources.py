@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql.types import LongType, StructField, StructType
+
 from goldsmith.plans.aggregates import activity_pivot
 from goldsmith.plans.silver import silver_table
 from goldsmith.sources.csv import discover_tables, read_csv_table
@@ -38,6 +41,24 @@ def test_csv_tables_are_found_recursively_and_read_with_declared_types(spark):
     assert rows[3]["name"] == "Café d'été" and rows[3]["account_id"] is None and rows[3]["stage"] is None
 
 
+def test_quoted_words_are_values_and_undeclared_columns_stay(spark, tmp_path):
+    head, rows = "a,product_id,note,n,x,b\n", ['"None",1,"NA",1,1.5,true', ',2,"",NA,2,NA', 'None,3,"null, or ""not""",7,,false']
+    (tmp_path / "products.csv").write_text(head + "\n".join(rows) + "\n")
+    schema = StructType([StructField("product_id", LongType())])
+    df = read_csv_table(spark, str(tmp_path), "products", schema)
+    assert [t for _, t in df.dtypes] == ["string", "bigint", "string", "bigint", "double", "boolean"]
+    assert sorted((tuple(r) for r in df.collect()), key=lambda r: r[1]) == [
+        ("None", 1, "NA", 1, 1.5, True), (None, 2, "", None, 2.0, None), (None, 3, 'null, or "not"', 7, None, False)]
+    with pytest.raises(ValueError, match="sku"):
+        read_csv_table(spark, str(tmp_path), "products")
+
+
+def test_line_breaks_inside_quotes(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,text\n1,"two\nlines"\n2,"one"\n')
+    rows = read_csv_table(spark, str(tmp_path), "notes", multiline=True).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "two\nlines"), (2, "one")]
+
+
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, TABLES["activities"].schema).coalesce(1).write.mode("append").parquet(folder)
 
