@@ -1,8 +1,10 @@
 """The batch medallion run: Bronze, Silver, the quality gate, gated marts.
 
-Each stage reads only what the previous stage wrote, and every write
-replaces the previous copy, so a rerun is a full, idempotent rebuild. Only
-small report rows are collected to the driver; data never is.
+Each stage reads only what the previous stage wrote, and every finished write
+takes the place of the previous copy, so a rerun is a full, idempotent rebuild.
+Replaced copies are kept under ``_replaced`` in the lake; a write that fails
+leaves the live copy as it was. Only small report rows are collected to the
+driver; data never is.
 """
 
 from __future__ import annotations
@@ -55,6 +57,27 @@ def _rows_to_frame(spark: SparkSession, rows: list[Row], ddl: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], ddl)
 
 
+def swap_in(spark: SparkSession, lake: Lake, staged: str, live: str) -> None:
+    """Move a finished copy to its live place; the one it replaces is kept under ``_replaced``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    new, old = path(staged), path(live)
+    kept = path(f"{lake.root}/_replaced/{old.getName()}-{uuid.uuid4().hex}")
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(old.getParent())
+    fs.mkdirs(kept.getParent())
+    if fs.exists(old) and not fs.rename(old, kept):
+        raise StageFailed(f"could not set {live} aside")
+    if not fs.rename(new, old):
+        raise StageFailed(f"could not move the new copy to {live}")
+
+
+def replace_copy(df: DataFrame, lake: Lake, live: str) -> None:
+    """Write ``df`` in full beside the live copy, then let it take that one's place."""
+    staged = f"{lake.root}/_staging/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    swap_in(df.sparkSession, lake, staged, live)
+
+
 class WrittenLayers:
     """Bronze and Silver tables as written in a lake."""
 
@@ -94,7 +117,7 @@ def bronze_ingest(raw: RawSource | CsvSource, lake: Lake, fail: bool = True, oth
     if fail and any(missing.values()):
         raise StageFailed(f"declared columns are missing: { {k: v for k, v in missing.items() if v} }")
     write_tables({
-        name: (lambda name=name: stored[name].write.mode("overwrite").parquet(layer_path(lake.bronze, name)))
+        name: (lambda name=name: replace_copy(stored[name], lake, layer_path(lake.bronze, name)))
         for name in stored
     })
     # Every table's rows, tagged by side, feed one grouped count.
@@ -134,8 +157,7 @@ def silver_transform(spark: SparkSession, lake: Lake, others: Sequence[str] = ()
     """
     layers = WrittenLayers(spark, lake)
     write_tables({
-        name: (lambda name=name: silver_table(name, layers.bronze(name)).write.mode("overwrite")
-               .parquet(layer_path(lake.silver, name)))
+        name: (lambda name=name: replace_copy(silver_table(name, layers.bronze(name)), lake, layer_path(lake.silver, name)))
         for name in [*TABLES, *others]
     })
     # Bronze rows carry their unparseable-text count, Silver rows their repair
@@ -179,7 +201,7 @@ def quality_gate(spark: SparkSession, lake: Lake, fail: bool = True) -> DataFram
     report = quality_gate_report(WrittenLayers(spark, lake))
     rows = report.collect()
     frame = _rows_to_frame(spark, rows, GATE_REPORT)
-    frame.coalesce(1).write.mode("overwrite").parquet(f"{lake.root}/reports/quality_gate")
+    replace_copy(frame.coalesce(1), lake, f"{lake.root}/reports/quality_gate")
     if fail and blocking_failures(rows):
         raise QualityGateFailed(f"{len(blocking_failures(rows))} blocking rules failed")
     return frame
@@ -223,20 +245,6 @@ PUBLISH_REPORT = (
 )
 
 
-def swap_in(spark: SparkSession, lake: Lake, staged: str, live: str) -> None:
-    """Move a finished copy to its live place; the one it replaces is kept under ``_replaced``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    new, old = path(staged), path(live)
-    kept = path(f"{lake.root}/_replaced/{old.getName()}-{uuid.uuid4().hex}")
-    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(old.getParent())
-    fs.mkdirs(kept.getParent())
-    if fs.exists(old) and not fs.rename(old, kept):
-        raise StageFailed(f"could not set {live} aside")
-    if not fs.rename(new, old):
-        raise StageFailed(f"could not move the new copy to {live}")
-
-
 def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarget | None) -> tuple:
     """Build, validate and, only when valid, publish one mart.
 

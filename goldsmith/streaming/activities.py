@@ -12,15 +12,18 @@ stopped job resumes where it left off.
   copies are dropped by ``activity_id`` with no watermark: a late row is
   never discarded for lateness, at the price of keeping seen ids in the
   state store (use the RocksDB provider at scale). Each micro-batch emits the
-  new values of the opportunities it touched; they are written into a change
-  log partitioned by batch id, and a replayed batch overwrites its own
-  partition, so the log is exactly-once. ``read_activity_summary`` returns
-  the latest row per opportunity.
+  new values of the opportunities it touched. They become one folder of a
+  change log, which appears only when it is complete; a replayed batch finds
+  its folder there and adds nothing, so the log is exactly-once.
+  ``read_activity_summary`` returns the latest row per opportunity, and
+  ``compact_activity_summary`` spares readers the log up to that point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,9 +75,31 @@ def summary_updates(activities: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers n for which ``folder`` holds a folder named prefix + n."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def _write_whole(df: DataFrame, table_dir: str, name: str) -> None:
+    """Write a folder of the table that appears only when it is complete, and only once."""
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staged, final = path(f"{table_dir}/_staging/{uuid.uuid4().hex}"), path(f"{table_dir}/{name}")
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return
+    df.write.parquet(staged.toString())
+    fs.mkdirs(final.getParent())
+    if not fs.rename(staged, final):
+        raise RuntimeError(f"could not move the finished rows to {final.toString()}")
+
+
 def _write_changes(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        _write_whole(batch, table_dir, f"batch_id={batch_id}")
     return write
 
 
@@ -106,28 +131,28 @@ SUMMARY_SCHEMA = (
 
 
 def read_activity_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest summary row of every opportunity in the change log.
-
-    The window is partitioned by opportunity, and each opportunity holds at
-    most one row per micro-batch.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    changes = spark.read.parquet(table_dir)
-    latest = Window.partitionBy("opportunity_id").orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("_rank", F.row_number().over(latest))
-        .filter(F.col("_rank") == 1)
-        .select(*SUMMARY_COLUMNS)
-    )
-
-
-def compact_activity_summary(spark: SparkSession, table_dir: str, out_dir: str) -> None:
-    """Write the current summary as a plain Parquet table, replacing the last copy.
-
-    Readers of ``out_dir`` then need no knowledge of the change log; the log
-    itself is left as it is.
+    """The latest summary row of every opportunity: the last compacted state and the batches after it."""
+    compacted = _numbered(spark, f"{table_dir}/_compacted", "upto-")
+    done = compacted[-1] if compacted else -1
+    later = [n for n in _numbered(spark, table_dir, "batch_id=") if n > done]
+    rows = spark.createDataFrame([], f"{SUMMARY_SCHEMA}, batch_id bigint")
+    if compacted:
+        state = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{table_dir}/_compacted/upto-{done}")
+        rows = rows.unionByName(state.withColumn("batch_id", F.lit(done).cast("bigint")))
+    if later:
+        log = spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint").option("basePath", table_dir)
+        rows = rows.unionByName(log.parquet(*[f"{table_dir}/batch_id={n}" for n in later]))
+    latest = rows.groupBy("opportunity_id").agg(F.max_by(F.struct(*SUMMARY_COLUMNS[1:]), "batch_id").alias("last"))
+    return latest.select("opportunity_id", "last.*")
+
+
+def compact_activity_summary(spark: SparkSession, table_dir: str) -> str:
+    """Store the current summary as a plain Parquet table and return its folder.
+
+    Readers start from it and skip the log before it, so what they read grows
+    with the opportunities and the latest batches only. Nothing is deleted.
     """
-    read_activity_summary(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    batches = _numbered(spark, table_dir, "batch_id=")
+    name = f"_compacted/upto-{batches[-1] if batches else -1}"
+    _write_whole(read_activity_summary(spark, table_dir), table_dir, name)
+    return f"{table_dir}/{name}"

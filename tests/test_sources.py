@@ -88,11 +88,19 @@ def test_streaming_survives_restarts_with_late_and_repeated_rows(spark):
     bronze = sorted(tuple(r) for r in spark.read.parquet(f"{work}/bronze").collect())
     assert bronze == sorted(everything)
     expected = activity_pivot(silver_table("activities", spark.createDataFrame(everything, TABLES["activities"].schema)))
-    got = read_activity_summary(spark, f"{work}/summary")
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-    compact_activity_summary(spark, f"{work}/summary", f"{work}/summary_table")
-    table = spark.read.parquet(f"{work}/summary_table")
-    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in expected.collect())
+    summary = lambda: sorted(tuple(r) for r in read_activity_summary(spark, f"{work}/summary").collect())
+    assert summary() == sorted(tuple(r) for r in expected.collect())
+    table = compact_activity_summary(spark, f"{work}/summary")
+    assert compact_activity_summary(spark, f"{work}/summary") == table
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == summary()
+
+    more = [(7, 3, 11, "email", "2024-03-13 00:00:00")]
+    _land(spark, more, landing)
+    start_activity_summary(spark, landing, f"{work}/summary", f"{work}/ck_summary").awaitTermination()
+    expected = activity_pivot(silver_table("activities", spark.createDataFrame(everything + more, TABLES["activities"].schema)))
+    assert summary() == sorted(tuple(r) for r in expected.collect())
+    read = read_activity_summary(spark, f"{work}/summary").inputFiles()
+    assert {f.split("/summary/")[1].split("/part-")[0].split("=")[0] for f in read} == {table.split("/summary/")[1], "batch_id"}
 
 
 def test_csv_round_trip_of_arbitrary_text(spark):
