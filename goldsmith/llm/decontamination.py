@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldsmith.llm.staging import text_bytes
+from goldsmith.llm.staging import keeps_columns, text_bytes
 
 #: Passages have twice as many words as this and start that far apart.
 STEP = 24
@@ -36,6 +36,8 @@ VERBATIM, PARAPHRASE = 0.8, 0.6
 ANSWER = 5
 #: Sums are sent in blocks of so many words.
 BLOCK = 64
+#: Items that are looked for together, about: they have to fit every task.
+TOGETHER = 1000
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -244,30 +246,37 @@ def _search(shared):
                     share = overlap(items.words[item], words[doc], int(at[passage] - starts[doc]) * STEP, items.terms)
                     if share > found[first + doc].get(item, 0):
                         found[first + doc][item] = share
-            leaks = [[{"item_id": items.ids[i], "overlap": s} for i, s in sorted(x.items())] for x in found]
-            names = [n for n in batch.schema.names if n != "_text"]
+            before = batch.column("_leaks").to_pylist()
+            leaks = [old + [{"item_id": items.ids[i], "overlap": s} for i, s in sorted(x.items())] for old, x in zip(before, found)]
+            names = [n for n in batch.schema.names if n not in ("_text", "_leaks")]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(leaks, _LEAKS)], names=[*names, "_leaks"])
     return run
 
 
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
+_LEAKS_DDL = "array<struct<item_id: bigint, overlap: double>>"
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+@keeps_columns
+def find_leaks(docs: DataFrame, benchmark: DataFrame, together: int = TOGETHER) -> DataFrame:
     """``docs`` with ``_leaks``, the benchmark items each text holds: (item_id, overlap).
 
     ``overlap`` is the share of the item's words found in order. Case and
-    punctuation do not count. ``benchmark`` (item_id, text) is a query set that
-    has to fit every task. Null and empty texts hold nothing, null and empty
+    punctuation do not count. ``benchmark`` (item_id, text) is a query set; a
+    large one is looked for in blocks of about ``together`` items, each with a
+    latent space of its own. Null and empty texts hold nothing, null and empty
     items are in no text, and equal items are all reported. All rows and columns
     of ``docs`` stay; only ``text`` is looked at.
     """
-    rows = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).where("octet_length(text) > 0").collect()
-    items = Items.of(sorted(((r[0], bytes(r[1])) for r in rows), key=str))
-    items, space = latent_space(docs.select(text_bytes().alias("_text")), items)
-    shared = docs.sparkSession.sparkContext.broadcast((items, space))
-    schema = docs.withColumn("_leaks", F.expr("cast(array() AS array<struct<item_id: bigint, overlap: double>>)")).schema
-    return docs.withColumn("_text", text_bytes()).mapInArrow(_search(shared), schema)
+    queries = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).where("octet_length(text) > 0")
+    blocks = max(1, -(-queries.count() // together))
+    texts, found = docs.select(text_bytes().alias("_text")), docs.withColumn("_leaks", F.expr(f"cast(array() AS {_LEAKS_DDL})"))
+    for block in range(blocks):
+        rows = queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        items, space = latent_space(texts, Items.of(sorted(((r[0], bytes(r[1])) for r in rows), key=str)))
+        shared = docs.sparkSession.sparkContext.broadcast((items, space))
+        found = found.withColumn("_text", text_bytes()).mapInArrow(_search(shared), found.schema)
+    return found
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:

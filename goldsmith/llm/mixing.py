@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goldsmith.llm.staging import stage
+from goldsmith.llm.staging import keeps_columns, stage
 
 #: No source is repeated more often than this.
 MOST = 3
@@ -66,6 +66,7 @@ def mixing_plan(docs: DataFrame, seed: int = 17) -> DataFrame:
             .select("doc_id", "tag", "size", "source_size", "target", F.least("copies", F.lit(MOST)).cast("int").alias("copies")))
 
 
+@keeps_columns
 def mix_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed collection: each row of ``docs`` as often as ``mixing_plan`` takes it."""
     plan = (mixing_plan(docs, seed).groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldsmith.llm.boosting import Forest, train
-from goldsmith.llm.staging import text_bytes
+from goldsmith.llm.staging import keeps_columns, text_bytes
 
 #: Labelled documents to learn from, at most: those with the smallest hash of their doc_id.
 MOST_LABELS = 50_000
@@ -76,6 +76,7 @@ def _score(model):
     return run
 
 
+@keeps_columns
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """``docs`` with ``_score``, the probability that a text is good. Only ``text`` is looked at.
 

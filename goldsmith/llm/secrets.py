@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldsmith.llm.repeats import identified, join_by_document
-from goldsmith.llm.staging import stage
+from goldsmith.llm.staging import keeps_columns, stage
 
 #: Parts within so many characters of each other belong to one credential.
 SCOPE = 300
@@ -152,6 +152,7 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names=names)
 
 
+@keeps_columns
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret and identifier in ``text`` replaced by ``[REDACTED]``.
 

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from goldsmith.llm.components import connected_components
 from goldsmith.llm.repeats import identified
-from goldsmith.llm.staging import stage
+from goldsmith.llm.staging import keeps_columns, stage
 
 SEED = 42
 BITS = 64
@@ -157,6 +157,7 @@ def near_duplicates(docs: DataFrame, distance: int = 3, shingle: int = 3) -> Dat
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@keeps_columns
 def one_of_each_group(docs: DataFrame, distance: int = 3, shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest doc_id, null last."""
     groups = _grouped(docs, distance, shingle)

@@ -41,6 +41,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert len(got) >= 0.97 * len(want)
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark):
+    docs, benchmark, want = made_up(spark)
+    rows = d.find_leaks(docs, benchmark, together=9).collect()
+    got = [(r.doc_id, x.item_id) for r in rows for x in r._leaks]
+    assert len(rows) == 600 and len(got) == len(set(got)) and not set(got) - want
+    assert len(got) >= 0.97 * len(want)
+
+
 def test_common_subsequence():
     def slow(a, b):
         row = [0] * (len(b) + 1)
