@@ -15,12 +15,13 @@ from goldsmith.llm.mixing import mix_documents
 from goldsmith.llm.quality_classifier import GOOD, learning_labels, score_quality, train_classifier
 from goldsmith.llm.secrets import redact_secrets
 from goldsmith.llm.simhash import one_of_each_group
-from goldsmith.llm.staging import stage
+from goldsmith.llm.staging import keeps_columns, stage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = train_classifier(docs, learning_labels(spark.read.parquet(f"{root}/labels.parquet")))
-    return score_quality(docs, model).where(f"_score >= {GOOD}").drop("_score")
+    good = keeps_columns(lambda rows: score_quality(rows, model).where(f"_score >= {GOOD}").drop("_score"))
+    return good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,7 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")).where("size(_leaks) = 0").drop("_leaks")
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    clean = keeps_columns(lambda rows: find_leaks(rows, benchmark).where("size(_leaks) = 0").drop("_leaks"))
+    return clean(docs)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
