@@ -24,7 +24,7 @@ from goldsmith.llm.staging import keeps_columns, text_bytes
 
 #: Passages have twice as many words as this and start that far apart.
 STEP = 24
-#: Random directions that the sketch looks in, besides that of each item.
+#: Random directions that the sketch looks in.
 RANDOM = 64
 #: Words by which a passage is compared with an item: those of the item that are rarest.
 TELLING = 8
@@ -61,9 +61,12 @@ class Items:
         return Items([i for i, _ in rows], words, {w: i for i, w in enumerate(sorted({w for item in words for w in item}))})
 
     def telling(self, passages: np.ndarray, most: int = TELLING) -> tuple["Items", np.ndarray]:
-        """Only the words of each item that the fewest passages have, and their counts."""
-        count = {w: passages[i] for w, i in self.terms.items()}
-        rare = sorted({w for item in self.words for w in sorted(set(item), key=lambda w: (count[w], w))[:most]})
+        """Only the words of each item that the fewest passages have, and their counts.
+
+        Words that no passage has tell nothing: a reworded leak may have replaced them.
+        """
+        count = {w: passages[i] for w, i in self.terms.items() if passages[i]}
+        rare = sorted({w for item in self.words for w in sorted(count.keys() & item, key=lambda w: (count[w], w))[:most]})
         return Items(self.ids, self.words, {w: i for i, w in enumerate(rare)}), np.array([count[w] for w in rare], float)
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
@@ -178,22 +181,26 @@ class Space:
 def latent_space(texts: DataFrame, items: Items) -> tuple[Items, Space]:
     """Randomised SVD of the TF-IDF matrix of all passages, in two passes over the texts.
 
-    The first counts passages; a word in n of them weighs one over the root of
-    n. The second sketches the matrix. Purely random directions would mostly
-    find what is common in the collection, so the sketch also looks in the
-    direction of each item. Returns the items with their telling words, and the
-    space.
+    The first counts passages. A word's weight grows with the logarithm of its
+    rarity, so that the few rarest words of an item, which a paraphrase may
+    replace, do not outweigh all others. The second sketches the matrix. Random
+    directions mostly find what is common in the collection, so the space holds
+    the direction of each item besides: nothing of an item is lost in it.
+    Returns the items with their telling words, and the space.
     """
-    items, count = items.telling(_total(texts, items.terms)[:, 0])
-    idf = 1 / np.sqrt(np.maximum(1, count))
+    passages = _total(texts, items.terms)[:, 0]
+    items, count = items.telling(passages)
+    idf = np.log1p(passages.max(initial=0) / count)
     own = items.vectors(idf)
-    look = np.c_[8 * own.T, np.random.default_rng(11).standard_normal((len(idf), RANDOM))]
+    look = np.random.default_rng(11).standard_normal((len(idf), RANDOM))
     sketch = _total(texts, items.terms, idf, look)
     values, turn = np.linalg.eigh((look.T @ sketch + sketch.T @ look) / 2)
     sound = values > 1e-6 * max(values.max(initial=0), 1e-30)
     vectors = np.zeros((len(idf), 1))
     if sound.any():
-        vectors = np.linalg.svd(sketch @ (turn[:, sound] / np.sqrt(values[sound])), full_matrices=False)[0]
+        common = np.linalg.svd(sketch @ (turn[:, sound] / np.sqrt(values[sound])), full_matrices=False)[0]
+        vectors, size, _ = np.linalg.svd(np.c_[own.T, common], full_matrices=False)
+        vectors = vectors[:, size > 1e-6 * size[0]]
     return items, Space(idf.astype(np.float32), (idf[:, None] * vectors).astype(np.float32), (own @ vectors).astype(np.float32))
 
 

@@ -71,3 +71,29 @@ def test_odd_rows(spark):
     assert got == [(0, []), (0, [5, 6]), (1, []), (2, [5, 6]), (2, [5, 6])]
     assert d.find_leaks(docs.limit(0), benchmark).collect() == []
     assert all(not r._leaks for r in d.find_leaks(docs, benchmark.limit(0)).collect())
+
+
+def filler(rng, n):
+    return [rng.choice(["the", "of", "and", "in", "to", "is", "was", "for", "on", "with"]) if rng.random() < 0.5 else f"plain{rng.randrange(400)}" for _ in range(n)]
+
+
+def test_a_leak_whose_rare_words_were_replaced(spark):
+    """Invented texts: each item has two names and six other telling words, and a leak has other names, found nowhere else."""
+    rng = random.Random(4)
+    items, docs = [], [" ".join(filler(rng, 200)) for _ in range(300)]
+    for i in range(20):
+        telling = [f"topic{i}x{j}" for j in range(6)]
+        words = filler(rng, 32)
+        for w in telling:
+            words.insert(rng.randrange(len(words)), w)
+            for _ in range(10):
+                docs[rng.randrange(300)] += f" {w} " + " ".join(filler(rng, 60))
+        names = sorted(rng.sample(range(len(words)), 2))
+        item, leak = ([f"{kind}{i}x{j}" if j in names else w for j, w in enumerate(words)] for kind in ("name", "other"))
+        items.append((i, " ".join(item)))
+        docs.append(" ".join(filler(rng, 70) + leak + filler(rng, 70)))
+        if i % 2:  # the names of every second item stand in a copy of it, too
+            docs.append(" ".join(item))
+    rows = d.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                        spark.createDataFrame(items, "item_id long, text string")).where("size(_leaks) > 0").collect()
+    assert sorted(x.item_id for r in rows for x in r._leaks) == sorted([*range(20), *range(1, 20, 2)])
