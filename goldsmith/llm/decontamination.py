@@ -27,13 +27,15 @@ STEP = 24
 #: Random directions that the sketch looks in.
 RANDOM = 64
 #: Words by which a passage is compared with an item: those of the item that are rarest.
-TELLING = 8
+TELLING = 16
 #: Least cosine of a candidate.
-COSINE = 0.5
+COSINE = 0.45
 #: Least share of an item's words in common, in order: on its own, and if the answer is found.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 #: An item's answer is its last words.
 ANSWER = 5
+#: So many of the most frequent telling words are added up by matrix products.
+FREQUENT = 192
 #: Sums are sent in blocks of so many words.
 BLOCK = 64
 #: Items that are looked for together, about: they have to fit every task.
@@ -104,14 +106,41 @@ def _add_runs(rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
     return total
 
 
-def _sums(step: np.ndarray, rows: np.ndarray):
-    """Sum of rows for each passage: a step and the one after it."""
-    heads = np.flatnonzero(np.r_[True, step[1:] != step[:-1]])
-    at, total = step[heads], _add_runs(rows, heads)
-    follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-    passages = total.copy()
-    passages[follows] += total[follows + 1]
-    return at, passages
+class _Hits:
+    """The matrix of steps and words, one where a step has a word.
+
+    A few frequent words make most of the ones. Their columns are kept dense.
+    """
+
+    def __init__(self, step: np.ndarray, term: np.ndarray, weights: np.ndarray):
+        self.frequent = np.argsort(weights, kind="stable")[:FREQUENT]
+        column = np.full(len(weights), -1)
+        column[self.frequent] = np.arange(len(self.frequent))
+        self.at, row = np.unique(step, return_inverse=True)
+        dense = column[term] >= 0
+        self.dense = np.zeros((len(self.at), len(self.frequent)), np.float32)
+        self.dense[row[dense], column[term[dense]]] = 1
+        self.row, self.term = row[~dense], term[~dense]
+
+    def passages(self, rows: np.ndarray) -> np.ndarray:
+        """Sum of the words' rows for each passage: a step and the one after it."""
+        total = self.dense @ rows[self.frequent]
+        heads = np.flatnonzero(np.diff(self.row, prepend=-1))
+        if len(heads):
+            total[self.row[heads]] += _add_runs(rows[self.term], heads)
+        follows = np.flatnonzero(self.at[1:] == self.at[:-1] + 1)
+        passages = total.copy()
+        passages[follows] += total[follows + 1]
+        return passages
+
+    def add_words(self, total: np.ndarray, passages: np.ndarray, weights: np.ndarray) -> None:
+        """Add to each word's row of ``total`` the weighted rows of the passages that begin with a step that has it."""
+        total[self.frequent] += weights[self.frequent, None] * (self.dense.T @ passages)
+        order = np.argsort(self.term, kind="stable")
+        heads = np.flatnonzero(np.diff(self.term[order], prepend=-1))
+        if len(heads):
+            own = self.term[order][heads]
+            total[own] += weights[own, None] * _add_runs(passages[self.row[order]], heads)
 
 
 def _groups(batch, most: int = 1 << 21):
@@ -143,11 +172,8 @@ def _gather(terms: dict[bytes, int], weights: np.ndarray | None, look: np.ndarra
                 if test is None:
                     total[:, 0] += np.bincount(term, minlength=len(terms))
                 elif len(step):
-                    at, passages = _sums(step, test[term])
-                    order = np.argsort(term, kind="stable")
-                    heads = np.flatnonzero(np.r_[True, np.diff(term[order]) != 0])
-                    own = term[order][heads]
-                    total[own] += weights[own, None] * _add_runs(passages[np.searchsorted(at, step)[order]], heads)
+                    hits = _Hits(step, term, weights)
+                    hits.add_words(total, hits.passages(test), weights)
         for i in range(0, len(terms), BLOCK):
             yield pa.RecordBatch.from_arrays([pa.array([i // BLOCK], pa.int32()), pa.array([total[i:i + BLOCK].ravel()], schema[1].type)], schema=schema)
     return run
@@ -237,13 +263,15 @@ def overlap(item: list[bytes], words: list[bytes], start: int, telling: dict) ->
 def _search(shared):
     def run(batches):
         items, space = shared.value
+        rows = np.c_[space.vectors, space.idf ** 2]
         for batch in batches:
             found: list[dict[int, float]] = [{} for _ in range(batch.num_rows)]
             for first, texts in _groups(batch):
                 step, term, starts = _passages(texts, items.terms)
                 if not len(step):
                     continue
-                at, vectors = _sums(step, np.c_[space.vectors[term], space.idf[term] ** 2])
+                hits = _Hits(step, term, space.idf)
+                at, vectors = hits.at, hits.passages(rows)
                 cosine = vectors[:, :-1] @ space.items.T / np.sqrt(vectors[:, -1:])
                 words: dict[int, list[bytes]] = {}
                 for passage, item in np.argwhere(cosine >= COSINE).tolist():

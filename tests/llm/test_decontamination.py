@@ -97,3 +97,22 @@ def test_a_leak_whose_rare_words_were_replaced(spark):
     rows = d.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                         spark.createDataFrame(items, "item_id long, text string")).where("size(_leaks) > 0").collect()
     assert sorted(x.item_id for r in rows for x in r._leaks) == sorted([*range(20), *range(1, 20, 2)])
+
+
+def test_a_leak_without_the_eight_rarest_words(spark):
+    """Invented texts: eight of an item's sixteen telling words are replaced in the leak, by words from elsewhere."""
+    rng = random.Random(8)
+    docs = [" ".join(filler(rng, 200)) for _ in range(300)]
+    items = []
+    for i in range(20):
+        rare, known = [f"rare{i}x{j}" for j in range(8)], [f"known{i}x{j}" for j in range(8)]
+        words = filler(rng, 32)
+        for w in rare + known:
+            words.insert(rng.randrange(len(words)), w)
+            for _ in range(2 if w in rare else 6):
+                docs[rng.randrange(300)] += f" {w} " + " ".join(filler(rng, 60))
+        items.append((i, " ".join(words)))
+        docs.append(" ".join(filler(rng, 70) + [f"plain{rng.randrange(400)}" if w in rare else w for w in words] + filler(rng, 70)))
+    rows = d.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                        spark.createDataFrame(items, "item_id long, text string")).where("size(_leaks) > 0").collect()
+    assert sorted(x.item_id for r in rows for x in r._leaks) == list(range(20))
