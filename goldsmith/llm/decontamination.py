@@ -4,14 +4,15 @@
    telling words of the benchmark. A randomised SVD over the passages of the
    whole collection gives a latent space: each task adds up its part of the
    sketch, and Spark adds up the parts.
-2. Each passage meets all items in that space. Those with a high cosine are
-   candidates; few of them are not leaks.
+2. Each passage meets all items in that space, long ones in parts. Those with a
+   high cosine are candidates; few of them are not leaks.
 3. A candidate counts if the longest common subsequence of words covers enough
    of the item, or somewhat less and the item's answer is there as well.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -38,7 +39,7 @@ ANSWER = 5
 FREQUENT = 192
 #: Sums are sent in blocks of so many words.
 BLOCK = 64
-#: Items that are looked for together, about: they have to fit every task.
+#: Items, or parts of long ones, that are looked for together, about: they have to fit every task.
 TOGETHER = 1000
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -62,19 +63,26 @@ class Items:
         words = [plain_words(text) for _, text in rows]
         return Items([i for i, _ in rows], words, {w: i for i, w in enumerate(sorted({w for item in words for w in item}))})
 
+    def parts(self) -> list[tuple[int, list[bytes]]]:
+        """What passages are compared with: (item, words), where a long item gives overlapping parts of a passage's length."""
+        return [(i, words[at:at + 2 * STEP] if len(words) > 3 * STEP else words)
+                for i, words in enumerate(self.words)
+                for at in (range(0, len(words) - STEP, STEP) if len(words) > 3 * STEP else [0])]
+
     def telling(self, passages: np.ndarray, most: int = TELLING) -> tuple["Items", np.ndarray]:
-        """Only the words of each item that the fewest passages have, and their counts.
+        """Only the words of each part that the fewest passages have, and their counts.
 
         Words that no passage has tell nothing: a reworded leak may have replaced them.
         """
         count = {w: passages[i] for w, i in self.terms.items() if passages[i]}
-        rare = sorted({w for item in self.words for w in sorted(count.keys() & item, key=lambda w: (count[w], w))[:most]})
+        rare = sorted({w for _, part in self.parts() for w in sorted(count.keys() & part, key=lambda w: (count[w], w))[:most]})
         return Items(self.ids, self.words, {w: i for i, w in enumerate(rare)}), np.array([count[w] for w in rare], float)
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
-        """A row of length one for each item."""
-        out = np.zeros((len(self.words), len(self.terms)))
-        for i, words in enumerate(self.words):
+        """A row of length one for each part."""
+        parts = self.parts()
+        out = np.zeros((len(parts), len(self.terms)))
+        for i, (_, words) in enumerate(parts):
             own = [self.terms[w] for w in set(words) if w in self.terms]
             out[i, own] = weights[own]
         return out / np.maximum(1e-30, np.linalg.norm(out, axis=1, keepdims=True))
@@ -197,7 +205,7 @@ def _total(texts: DataFrame, terms: dict[bytes, int], weights: np.ndarray | None
 
 @dataclass(frozen=True)
 class Space:
-    """Weights of the telling words, their latent vectors, and those of the items."""
+    """Weights of the telling words, their latent vectors, and those of the items' parts."""
 
     idf: np.ndarray
     vectors: np.ndarray
@@ -264,6 +272,7 @@ def _search(shared):
     def run(batches):
         items, space = shared.value
         rows = np.c_[space.vectors, space.idf ** 2]
+        whole = [i for i, _ in items.parts()]
         for batch in batches:
             found: list[dict[int, float]] = [{} for _ in range(batch.num_rows)]
             for first, texts in _groups(batch):
@@ -274,7 +283,7 @@ def _search(shared):
                 at, vectors = hits.at, hits.passages(rows)
                 cosine = vectors[:, :-1] @ space.items.T / np.sqrt(vectors[:, -1:])
                 words: dict[int, list[bytes]] = {}
-                for passage, item in np.argwhere(cosine >= COSINE).tolist():
+                for passage, item in sorted({(p, whole[part]) for p, part in np.argwhere(cosine >= COSINE).tolist()}):
                     doc = int(np.searchsorted(starts, at[passage], "right")) - 1
                     if doc not in words:
                         words[doc] = plain_words(texts[doc])
@@ -298,13 +307,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, together: int = TOGETHER)
 
     ``overlap`` is the share of the item's words found in order. Case and
     punctuation do not count. ``benchmark`` (item_id, text) is a query set; a
-    large one is looked for in blocks of about ``together`` items, each with a
-    latent space of its own. Null and empty texts hold nothing, null and empty
+    large one is looked for in blocks of about ``together`` items or parts of long
+    ones, each with a latent space of its own. Null and empty texts hold nothing, null and empty
     items are in no text, and equal items are all reported. All rows and columns
     of ``docs`` stay; only ``text`` is looked at.
     """
     queries = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).where("octet_length(text) > 0")
-    blocks = max(1, -(-queries.count() // together))
+    parts = queries.agg(F.sum(F.greatest(F.lit(1), F.size(F.split(F.col("text").cast("string"), r"\s+")) / STEP))).first()[0] or 0
+    blocks = max(1, math.ceil(parts / together))
     texts, found = docs.select(text_bytes().alias("_text")), docs.withColumn("_leaks", F.expr(f"cast(array() AS {_LEAKS_DDL})"))
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()

@@ -116,3 +116,13 @@ def test_a_leak_without_the_eight_rarest_words(spark):
     rows = d.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                         spark.createDataFrame(items, "item_id long, text string")).where("size(_leaks) > 0").collect()
     assert sorted(x.item_id for r in rows for x in r._leaks) == list(range(20))
+
+
+def test_long_items(spark):
+    """Invented items of 600 words whose telling words are spread evenly."""
+    rng = random.Random(9)
+    items = [[f"topic{i}x{j // 30}" if j % 30 == 0 else w for j, w in enumerate(filler(rng, 600))] for i in range(5)]
+    docs = [filler(rng, 300) for _ in range(100)] + [filler(rng, 50) + x + filler(rng, 50) for x in items] + [x[:250] for x in items]
+    rows = d.find_leaks(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string"),
+                        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, x.item_id, x.overlap) for r in rows for x in r._leaks) == [(100 + i, i, 1.0) for i in range(5)]
