@@ -25,7 +25,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Weak candidates: a random token, an account name, the address of a service.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,88}={0,2}(?![A-Za-z0-9+/_=-])")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/_=-])")
 ACCOUNT = re.compile(r"""(?:client_?id|access_?key_?id|user_?name|account_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{4,})""", re.I | re.A)
 ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,200}")
 
@@ -97,20 +97,27 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(found: DataFrame) -> DataFrame:
     """Weak candidates whose counterparts stand within the scope.
 
-    An interval join on cells as wide as the scope. Of each cell only the first
-    and the last part of a role are kept: if any is near enough, one of them is.
-    So a document full of secrets gives no more rows than it has candidates.
+    What counts is the gap: from the end of one part to the start of the next.
+    An address may also hold its counterparts. An interval join on cells as wide
+    as the scope. Of each cell only the first and the last place of a role are
+    kept: if any is near enough, one of them is. So a document full of secrets
+    gives no more rows than it has candidates.
     """
     role = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
     needs = F.create_map(*[x for k, v in NEEDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     part = found.where("size(weak) > 0").select("doc_id", "tag", F.explode(F.concat("sure", "weak")).alias("span")).withColumn(
-        "role", role[F.col("span.kind")]).withColumn("cell", F.floor(F.col("span.start") / SCOPE))
-    cells = part.groupBy("doc_id", "tag", "cell", "role").agg(F.min("span.start").alias("low"), F.max("span.start").alias("high"))
-    wanted = (part.where(F.col("span.kind").isin(*NEEDS)).select("doc_id", "tag", "span", "cell", F.explode(needs[F.col("span.kind")]).alias("role"))
-              .withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))))
+        "role", role[F.col("span.kind")])
+    cells = (part.select("doc_id", "tag", "role", F.expr("inline(array(struct('start' AS edge, span.start AS at), struct('end' AS edge, span.end AS at)))"))
+             .groupBy("doc_id", "tag", "role", "edge", F.floor(F.col("at") / SCOPE).alias("cell")).agg(F.min("at").alias("low"), F.max("at").alias("high")))
+    # Counterparts start after a candidate's end, or end before its start:
+    places = F.expr(f"""inline(array(
+        struct('start' AS edge, if(span.kind = 'endpoint', span.start, span.end) AS least, span.end + {SCOPE} AS most),
+        struct('end' AS edge, span.start - {SCOPE} AS least, span.start AS most)))""")
+    wanted = (part.where(F.col("span.kind").isin(*NEEDS)).select("doc_id", "tag", "span", F.explode(needs[F.col("span.kind")]).alias("role"))
+              .select("*", places).withColumn("cell", F.explode(F.sequence(F.floor(F.col("least") / SCOPE), F.floor(F.col("most") / SCOPE)))))
     cells = cells.withColumnsRenamed({c: f"_{c}" for c in cells.columns})
-    near = (F.abs(F.col("span.start") - F.col("_low")) <= SCOPE) | (F.abs(F.col("span.start") - F.col("_high")) <= SCOPE)
-    met = wanted.join(cells, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("tag") == F.col("_tag"))
+    near = F.col("_low").between(F.col("least"), F.col("most")) | F.col("_high").between(F.col("least"), F.col("most"))
+    met = wanted.join(cells, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("tag") == F.col("_tag")) & (F.col("edge") == F.col("_edge"))
                       & (F.col("cell") == F.col("_cell")) & (F.col("role") == F.col("_role")) & near, "left_semi")
     whole = met.groupBy("doc_id", "tag", "span").agg(F.size(F.collect_set("role")).alias("n")).where(
         F.col("n") == F.size(needs[F.col("span.kind")]))

@@ -39,6 +39,15 @@ def test_weak_candidates_need_counterparts_nearby(spark):
         ["token"], [], [], [], ["endpoint", "token"], ["account", "token"], [], [], ["token"]]
 
 
+def test_assigned_and_long_tokens(spark):
+    """An env file, and a session token of several hundred characters on either side of an access id."""
+    env, long = f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={TOKEN}\n", TOKEN * 15
+    assert linked(spark, env, f"{KEY} {long}", f"{long}== {KEY}", f"client_id={TOKEN}", f"{TOKEN}=x {KEY}") == [
+        ["token"], ["token"], ["token"], [], []]
+    docs = spark.createDataFrame([(1, env)], "doc_id long, text string")
+    assert secrets.redact_secrets(docs).first().text == "AWS_ACCESS_KEY_ID=[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]\n"
+
+
 def test_many_parts_in_one_document(spark):
     text = f"{KEY} {TOKEN}\n" * 2000
     row = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
