@@ -43,7 +43,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     page = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         text_bytes("html").alias("payload"))
     page = page.withColumn("digest", F.sha2("payload", 256))
-    page.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
+    page.select("digest", "payload").dropDuplicates(["digest"]).write.option("compression", "zstd").parquet(f"{folder}/payloads")
     small = page.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"))
     first = small.groupBy("digest").agg(F.min("page_id").alias("first"))
     kinds = small.join(first, "digest").withColumn("date", F.lit(date)).withColumn(
@@ -71,17 +71,21 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole WARC records as bytes (a revisit has no body), and each page's full payload."""
+    """Whole WARC records as bytes (a revisit has no body), their headers, and each page's full payload."""
     joined = read_headers(spark, folder).join(read_payloads(spark, folder), "digest")
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     record = F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n"))
-    return joined.select("page_id", "url", "record_type", "refers_to", "payload_digest", "payload", record.alias("record"))
+    return joined.select("page_id", "url", "record_type", "refers_to", "payload_digest", "header", "payload", record.alias("record"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages, then list each page's record as read back from the archive."""
+    """Archive all pages, then list each page's record as rebuilt from the archive.
+
+    The payload's size is that of the record's body; a revisit has none, so
+    there it is the size of the payload that it refers to.
+    """
     folder = f"{shared_dir(spark)}/goldsmith-llm/archive-{uuid.uuid4().hex}"
     write_archive(spark.read.parquet(f"{root}/pages.parquet"), folder)
-    sizes = read_payloads(spark, folder).select("digest", F.octet_length("payload").cast("long").alias("payload_bytes"))
-    return read_headers(spark, folder).join(sizes, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    size = "octet_length(record) - octet_length(header) - 4 + if(record_type = 'revisit', octet_length(payload), 0)"
+    return read_records(spark, folder).select(
+        "page_id", F.expr(f"cast({size} AS bigint)").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url")

@@ -41,6 +41,16 @@ def test_a_changed_payload_is_found(spark, archive, tmp_path):
         warc.read_payloads(spark, str(tmp_path / "broken")).collect()
 
 
+def test_pages_are_listed_from_their_rebuilt_records(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(ROWS, "page_id long, url string, html string, digest string").write.parquet(str(tmp_path / "pages.parquet"))
+    rebuilt, read = [], warc.read_records
+    monkeypatch.setattr(warc, "read_records", lambda *args: rebuilt.append(read(*args)) or rebuilt[-1])
+    listed = warc.archived_pages(spark, str(tmp_path))
+    assert {r.page_id: r.payload_bytes for r in listed.collect()} == {r[0]: len((r[2] or "").encode()) for r in ROWS}
+    assert len(rebuilt) == 1
+    assert "octet_length(concat(" in listed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert warc.read_records(spark, str(tmp_path / "none")).collect() == []
