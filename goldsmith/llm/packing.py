@@ -45,7 +45,7 @@ class WordTokens:
         """The ids of ``text``, four bytes each, lowest first."""
         first, *words = _BREAK.split(text)
         known = self._known
-        if new := list(set(words) - known.keys()):
+        if new := [word for word in set(words) if word not in known]:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(set(words))
