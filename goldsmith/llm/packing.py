@@ -19,8 +19,8 @@ from goldsmith.llm.staging import stage, text_bytes
 LENGTH = 2048
 #: Ends every document.
 END = 1
-#: Different words whose ids a worker remembers, at most.
-REMEMBERED = 500_000
+#: Different words whose ids a worker remembers, about; as many older ones are kept until then.
+REMEMBERED = 600_000
 _ID = np.dtype("<u4")
 
 #: A space between two visible characters. Byte-level tokenizers always begin a new token there.
@@ -37,20 +37,37 @@ class WordTokens:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, _ID).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text``, four bytes each, lowest first."""
-        first, *words = _BREAK.split(text)
-        known = self._known
-        if new := [word for word in set(words) if word not in known]:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode([" " + word for word in new])))
-        return b"".join([*self._encode([first]), *map(known.__getitem__, words)])
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each, lowest first."""
+        split = [_BREAK.split(text) for text in texts]
+        words = {word for _, *rest in split for word in rest}
+        if len(self._known) + len(words) > REMEMBERED:  # words in use move over from the older ones, the others go
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        known.update({word: older[word] for word in words if word in older and word not in known})
+        new = [word for word in words if word not in known]
+        firsts = self._encode([first for first, *_ in split])
+        known.update(zip(new, self._encode([" " + word for word in new])))
+        return [b"".join([first, *map(known.__getitem__, rest)]) for first, (_, *rest) in zip(firsts, split)]
+
+
+def _groups(texts, most: int = 1 << 22):
+    """Texts in lists of about ``most`` bytes, to be split into words together."""
+    group, size = [], 0
+    for text in texts:
+        text = text.as_py()
+        if group and size + len(text) > most:
+            yield group
+            group, size = [], 0
+        group.append(text.decode(errors="replace"))
+        size += len(text)
+    if group:
+        yield group
 
 
 @lru_cache(1)
@@ -68,7 +85,7 @@ def _tokenize(tokenizer: str | None, end: int):
         words = _word_tokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [words.ids(text.as_py().decode(errors="replace")) + last for text in batch.column("text")]
+            ids = [x + last for group in _groups(batch.column("text")) for x in words.ids(group)]
             sizes = np.array([len(x) // _ID.itemsize for x in ids], np.int64)
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())

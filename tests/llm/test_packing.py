@@ -26,7 +26,8 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer_file):
     @settings(max_examples=400, deadline=None)
     @given(st.text(alphabet="ab'st 1!é東🎉\n\t  \x1c\x85_<|>") | st.text())
     def same(text):
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        (ids,) = words.ids([text])
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
     same()
 
