@@ -476,3 +476,10 @@ def csv_to_silver(spark: SparkSession, csv_root: str) -> DataFrame:
     pipeline.silver_transform(spark, lake, raw.others)
     silver = pipeline.WrittenLayers(spark, lake)
     return profiles.layer_figures({name: silver[name] for name in [*TABLES, *raw.others]})
+
+
+def csv_table_to_bronze(spark: SparkSession, csv_root: str, name: str) -> DataFrame:
+    """Copy one table of a CSV delivery into Bronze, reconcile it with its files, and return it."""
+    lake = Lake.fresh(spark)
+    pipeline.bronze_ingest(CsvSource(spark, csv_root), lake, tables=[name])
+    return read_layer(spark, lake.bronze, name)

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,21 +103,44 @@ BRONZE_REPORT = (
 )
 
 
-def bronze_ingest(raw: RawSource | CsvSource, lake: Lake, fail: bool = True, others: Sequence[str] = ()) -> DataFrame:
-    """Copy every raw table unchanged into Bronze and reconcile rows and columns.
+def _unlike_declared(name: str, stored: DataFrame) -> list[str]:
+    """Declared columns that a raw table lacks or stores under another type."""
+    if name not in TABLES:
+        return []
+    types = dict(stored.dtypes)
+    return [f"{f.name} is {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+            for f in TABLES[name].schema if types.get(f.name) != f.dataType.simpleString()]
 
-    All columns a table is stored with are copied, declared or not, one folder
-    per table, replacing the previous copy. ``others`` names further tables of
+
+def bronze_ingest(raw: RawSource | CsvSource, lake: Lake, fail: bool = True, others: Sequence[str] = (),
+                  tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
+    """Copy raw tables unchanged into Bronze and reconcile rows and columns.
+
+    Every column that any file of a table has is copied, declared or not, one
+    folder per table, replacing the previous copy. ``others`` names further tables of
     the delivery that the catalog doesn't know; they are copied the same way, as
-    are those that a CSV delivery is found to hold.
-    Raises ``StageFailed`` when a declared column is missing or a copy does not
-    reconcile; with ``fail`` false the report shows it instead.
+    are those that a CSV delivery is found to hold. ``tables`` names the catalog's
+    tables that the delivery has, by default all.
+
+    Raises ``StageFailed`` before anything is written when a declared column is
+    missing or has another type, and afterwards when a copy does not reconcile;
+    with ``fail`` false the report shows either instead. Files that store one
+    column under different types can't be copied as one table and always fail.
     """
     spark = raw.spark
-    stored = {name: raw.stored(name) for name in [*TABLES, *raw.others, *others]}
-    missing = {name: [c for c in TABLES[name].columns if c not in stored[name].columns] for name in TABLES}
-    if fail and any(missing.values()):
-        raise StageFailed(f"declared columns are missing: { {k: v for k, v in missing.items() if v} }")
+    stored, clashes = {}, {}
+    for name in dict.fromkeys([*tables, *raw.others, *others]):
+        try:
+            stored[name] = raw.stored(name)
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            clashes[name] = str(error).partition("SQLSTATE")[0]
+    if clashes:
+        raise StageFailed(f"files of one table store a column under different types: {clashes}")
+    unlike = {name: _unlike_declared(name, stored[name]) for name in stored}
+    if fail and any(unlike.values()):
+        raise StageFailed(f"raw tables differ from their declared columns: { {k: v for k, v in unlike.items() if v} }")
     write_tables({
         name: (lambda name=name: replace_copy(stored[name], lake, layer_path(lake.bronze, name)))
         for name in stored
@@ -138,7 +163,7 @@ def bronze_ingest(raw: RawSource | CsvSource, lake: Lake, fail: bool = True, oth
         bronze_rows = counts[name]["bronze_rows"] if name in counts else 0
         raw_columns, bronze_columns = len(stored[name].columns), len(written[name].columns)
         rows.append((name, raw_rows, bronze_rows, raw_columns, bronze_columns,
-                     raw_rows == bronze_rows and raw_columns == bronze_columns and not missing.get(name)))
+                     raw_rows == bronze_rows and raw_columns == bronze_columns and not unlike[name]))
     if fail and not all(r[-1] for r in rows):
         raise StageFailed("bronze copy does not reconcile with the raw tables")
     return spark.createDataFrame(rows, BRONZE_REPORT)

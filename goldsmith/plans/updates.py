@@ -1,8 +1,13 @@
 """Keep the stored invoice mart up to date without rebuilding it.
 
 Every delivery of invoices, lines and payments is stored beside the earlier
-ones; the latest delivery of a row counts. Only the invoices that a delivery
-touches are computed anew, from their own rows.
+ones, and counts from the moment it is recorded as complete; the latest delivery
+of a row counts. Only the invoices that a delivery touches are computed anew,
+from their own rows.
+
+Below ``deliveries`` in the lake, ``rows/<table>/delivery=<id>`` holds what came,
+``complete`` one record for each delivery whose rows were all written, and
+``applied`` one for each delivery that the mart contains.
 """
 
 from __future__ import annotations
@@ -31,6 +36,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _recorded(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries recorded in ``folder``: number and id."""
+    schema = "number long, delivery string"
+    return spark.read.schema(schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def _record(spark: SparkSession, folder: str, number: int, delivery: str) -> None:
+    spark.createDataFrame([(number, delivery)], "number long, delivery string").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _last(records: DataFrame) -> int:
+    return records.agg(F.max("number")).first()[0] or 0
+
+
 def apply_delivery(spark: SparkSession, lake: Lake, delivery: Mapping[str, DataFrame], customers: DataFrame) -> DataFrame:
     """Add a delivery to the lake's invoice mart; returns the invoices that changed.
 
@@ -38,26 +57,35 @@ def apply_delivery(spark: SparkSession, lake: Lake, delivery: Mapping[str, DataF
     whose key came before replaces the earlier one. Lines and payments may come
     before their invoice. One row per invoice that is new (``inserted``) or has
     any other value than before (``updated``), with its status and balance then
-    and now. Applying a delivery again changes nothing, so a run that was
-    stopped is simply repeated.
+    and now. Applying a delivery again changes nothing.
+
+    A run may stop at any point. Until all rows of its delivery are written they
+    don't count; from then on the next run, with the same or another delivery,
+    brings the mart up to date with them as well. Runs must not overlap.
     """
-    stored = {name: layer_path(lake.silver, name) for name in DELIVERED}
-    number = 0
-    if _exists(spark, stored["payments"]):
-        number = spark.read.parquet(stored["payments"]).agg(F.max("delivery")).first()[0] or 0
+    root = f"{lake.root}/deliveries"
+    number, name_of_this = _last(_recorded(spark, f"{root}/complete")) + 1, uuid.uuid4().hex
     for name in DELIVERED:
-        delivery[name].withColumn("delivery", F.lit(number + 1)).write.mode("append").parquet(stored[name])
-    rows = {name: spark.read.parquet(stored[name]) for name in DELIVERED}
+        delivery[name].write.parquet(f"{root}/rows/{name}/delivery={name_of_this}")
+    _record(spark, f"{root}/complete", number, name_of_this)
+    complete, applied = _recorded(spark, f"{root}/complete"), _last(_recorded(spark, f"{root}/applied"))
+    rows = {name: spark.read.option("basePath", f"{root}/rows/{name}").schema(f"{delivery[name].schema.toDDL()}, delivery string")
+            .parquet(f"{root}/rows/{name}").join(complete, "delivery") for name in DELIVERED}
+
+    def same_keys(name: str, chosen: DataFrame) -> DataFrame:
+        """All versions of the rows in ``chosen``."""
+        return rows[name].join(chosen.select(TABLES[name].key).distinct(), TABLES[name].key, "left_semi")
 
-    # The invoices of all delivered rows, and those that the replaced rows belonged to.
-    touched = _union([
-        rows[name].join(delivery[name].select(TABLES[name].key).distinct(), TABLES[name].key, "left_semi").select("invoice_id")
-        for name in DELIVERED]).filter("invoice_id IS NOT NULL").distinct()
+    # The invoices that new rows belong to, and those that any earlier version of them belonged to.
+    touched = _union([same_keys(name, rows[name].where(F.col("number") > applied)).select("invoice_id")
+                      for name in DELIVERED]).filter("invoice_id IS NOT NULL").distinct()
 
     def latest(name: str) -> DataFrame:
-        newest = F.max("delivery").over(Window.partitionBy(TABLES[name].key))
-        return (rows[name].join(touched, "invoice_id", "left_semi").withColumn("_newest", newest)
-                .filter("delivery = _newest").drop("delivery", "_newest"))
+        """Rows that belong to touched invoices now. A row's newest version decides, whatever invoice it names."""
+        newest = F.max("number").over(Window.partitionBy(TABLES[name].key))
+        ever = same_keys(name, rows[name].join(touched, "invoice_id", "left_semi"))
+        return (ever.withColumn("_newest", newest).filter("number = _newest")
+                .join(touched, "invoice_id", "left_semi").drop("number", "delivery", "_newest"))
 
     work = f"{lake.root}/_staging/invoice-update-{uuid.uuid4().hex}"
     invoice_financial(*[latest(name) for name in DELIVERED], customers).write.parquet(f"{work}/fresh")
@@ -75,4 +103,5 @@ def apply_delivery(spark: SparkSession, lake: Lake, delivery: Mapping[str, DataF
     before.join(fresh.select("invoice_id"), "invoice_id", "left_anti").unionByName(fresh).select(
         *INVOICE_FINANCIAL_COLUMNS).write.parquet(f"{work}/mart")
     swap_in(spark, lake, f"{work}/mart", live)
+    _record(spark, f"{root}/applied", number, name_of_this)
     return spark.read.parquet(f"{work}/changes")

@@ -1,7 +1,8 @@
 """Raw tables delivered as header CSV files, found recursively below a root.
 
-A table's files are named ``{table}.csv``, may sit in any nested folder and
-share one header; Spark fails when a file has another one. Declared columns get
+A table's files are named ``{table}.csv`` and may sit in any nested folder. Each
+file is read by its own header, so files may order their columns differently and
+lack some that others have; their rows are null there. Declared columns get
 their declared type. Columns and tables that nobody declared are kept: text if
 any field is quoted, else numbers or booleans where all fields are.
 
@@ -43,18 +44,23 @@ def discover_tables(spark: SparkSession, root: str) -> list[str]:
 
 
 def _records(spark: SparkSession, root: str, name: str, multiline: bool) -> tuple[list[str], DataFrame]:
-    """The header's columns, and every other record as one text, quotes included."""
+    """The different headers of a table's files, sorted, and every other record as one text beside its header."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{name}.csv")
     if multiline:
-        records = reader.text(root, wholetext=True).select(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0)).alias("_all"))
-        headers = [r[0] for r in records.select(F.get("_all", F.lit(0))).distinct().limit(2).collect()]
-        if len(headers) != 1:
-            raise ValueError(f"the files of {name} have different headers")
-        return next(csv.reader(headers)), records.select(F.explode(F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))).alias("_record"))
-    # Read as a table whose only column is the whole line: Spark splits large files and checks and drops each header.
-    lines = (reader.option("header", "true").option("enforceSchema", "false").option("caseSensitive", "true")
-             .option("sep", "\u0001").option("quote", "").csv(root))
-    return next(csv.reader(lines.columns)), lines.toDF("_record")
+        records = (reader.text(root, wholetext=True).select(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0)).alias("_all"))
+                   .select(F.get("_all", F.lit(0)).alias("_header"), F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0))).alias("_records")))
+        headers = [r[0] for r in records.select("_header").distinct().collect()]
+        return sorted(h for h in headers if h is not None), records.select("_header", F.explode("_records").alias("_record"))
+    # A file's header is its first line that isn't blank. Only different headers reach the driver.
+    first = (reader.text(root).where("trim(value) <> ''")
+             .select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_line"))
+             .groupBy("_file").agg(F.min_by("value", F.struct("_block", "_line")).alias("_header")))
+    headers = sorted(r[0] for r in first.select("_header").distinct().collect())
+    # Read as a table whose only column is the whole line: Spark splits large files and drops each header.
+    lines = reader.schema("_record string").option("header", "true").option("sep", "\u0001").option("quote", "").csv(root)
+    if len(headers) == 1:
+        return headers, lines.withColumn("_header", F.lit(headers[0]))
+    return headers, lines.select("_record", F.col("_metadata.file_path").alias("_file")).join(first, "_file").drop("_file")
 
 
 def _undeclared_types(fields: DataFrame, columns: list[str]) -> dict[str, str]:
@@ -76,25 +82,33 @@ def _field(raw: Column) -> Column:
 
 def read_csv_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
                    multiline: bool = False) -> DataFrame:
-    """All ``{name}.csv`` files below ``root`` as one DataFrame, in the header's column order.
+    """All ``{name}.csv`` files below ``root`` as one DataFrame.
+
+    Columns come in the order of the header. If files have different headers,
+    the declared columns come first, as declared, then the others by name.
 
     ``schema`` gives the declared types (by default those of the catalog); a
-    declared column that the header lacks is an error, and so is a record with
-    too few or too many fields. With ``multiline``, quoted fields may hold line
+    declared column that no file has is an error, and so is a record with
+    too few or too many fields for its file's header. With ``multiline``, quoted fields may hold line
     breaks; then each file is read by one task.
     """
     if schema is None:
         schema = TABLES[name].schema if name in TABLES else StructType([])
-    columns, records = _records(spark, root, name, multiline)
+    texts, records = _records(spark, root, name, multiline)
+    headers = [next(csv.reader([text])) for text in texts]
     declared = {f.name: f.dataType.simpleString() for f in schema.fields}
-    missing = [c for c in declared if c not in columns]
-    if missing:
+    found = {c for header in headers for c in header}
+    if missing := [c for c in declared if c not in found]:
         raise ValueError(f"{name}.csv lacks the columns {', '.join(missing)}")
+    columns = headers[0] if len(headers) == 1 else [*declared, *sorted(found - declared.keys())]
+    nth = F.array_position(F.array(*map(F.lit, texts)), F.col("_header")).cast("int") - 1
+    of_header = lambda values: F.get(F.array(*map(F.lit, values)), F.col("_nth"))
     split = F.regexp_extract_all(F.concat(F.lit(","), F.col("_record")), F.lit(_FIELD), F.lit(1))
-    checked = F.when(F.size("_f") == len(columns), F.col("_f")).otherwise(
+    checked = F.when(F.size("_f") == of_header([len(h) for h in headers]), F.col("_f")).otherwise(
         F.raise_error(F.concat(F.lit(f"{name}.csv: wrong number of fields in "), F.col("_record"))).cast("array<string>"))
-    fields = records.withColumn("_f", split).select(checked.alias("_f")).select(
-        *[_field(F.col("_f")[i]).alias(c) for i, c in enumerate(columns)])
+    place = {c: of_header([h.index(c) if c in h else -1 for h in headers]) for c in columns}
+    fields = records.select("_record", nth.alias("_nth"), split.alias("_f")).select("_nth", checked.alias("_f")).select(
+        *[_field(F.get("_f", place[c])).alias(c) for c in columns])
     types = declared | _undeclared_types(fields, [c for c in columns if c not in declared])
     return fields.select(*[F.col(f"`{c}`.value").cast(types[c]).alias(c) for c in columns])
 

@@ -55,8 +55,12 @@ class RawSource:
         return self[name]
 
     def stored(self, name: str) -> DataFrame:
-        """The table with all columns that its files have, declared or not."""
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        """The table with every column that any of its files has, declared or not.
+
+        Spark merges the schemas of all files; rows of files without a column
+        have null there. It raises an error if files store a column under different types.
+        """
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -115,6 +115,28 @@ def test_a_missing_column_fails_the_copy(spark, small_dir, lake, tmp_path):
     assert not report.pop("students") and all(report.values())
 
 
+def test_bronze_keeps_a_column_that_only_some_files_have(spark, small_dir, lake, tmp_path):
+    raw = delivery(spark, small_dir, tmp_path)
+    students = f"{tmp_path}/students.parquet"
+    spark.read.parquet(students).limit(3).withColumn("phone", F.lit("123")).write.mode("append").parquet(students)
+    report = {r["table_name"]: r for r in pipeline.bronze_ingest(raw, lake).collect()}["students"]
+    assert (report["raw_rows"], report["bronze_rows"], report["raw_columns"], report["bronze_columns"]) == (43, 43, 8, 8)
+    copy = spark.read.parquet(f"{lake.bronze}/university/students")
+    assert copy.where("phone = '123'").count() == 3 and copy.where("phone IS NULL").count() == 40
+
+
+def test_wrong_types_fail_the_copy(spark, small_dir, lake, tmp_path):
+    raw = delivery(spark, small_dir, tmp_path, students=lambda t: t.withColumn("student_id", F.col("student_id").cast("string")))
+    with pytest.raises(pipeline.StageFailed, match="student_id is string, not bigint"):
+        pipeline.bronze_ingest(raw, lake)
+    report = {r["table_name"]: r["is_valid"] for r in pipeline.bronze_ingest(raw, lake, fail=False, tables=["students", "courses"]).collect()}
+    assert report == {"students": False, "courses": True}
+    students = f"{tmp_path}/students.parquet"
+    RawSource(spark, small_dir)["students"].limit(3).write.mode("append").parquet(students)
+    with pytest.raises(pipeline.StageFailed, match="different types"):
+        pipeline.bronze_ingest(raw, lake, fail=False)
+
+
 def test_any_error_ends_up_in_the_report(spark, small_dir, lake, monkeypatch):
     def broken(*args):
         raise ValueError("made up for the test")

@@ -53,6 +53,22 @@ def test_quoted_words_are_values_and_undeclared_columns_stay(spark, tmp_path):
         read_csv_table(spark, str(tmp_path), "products")
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    files = {"a": '\nid,name,score\n1,"one",5\n2,"id,name",6\n' if not multiline else 'id,name,score\n1,"one",5\n2,"id,name",6\n',
+             "b c%20": 'score,extra,id\n7,"x",3\n', "d": "name,id\n"}
+    for folder, text in files.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "notes.csv").write_text(text)
+    schema = StructType([StructField("id", LongType())])
+    df = read_csv_table(spark, str(tmp_path), "notes", schema, multiline)
+    assert df.columns == ["id", "extra", "name", "score"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, None, "one", 5), (2, None, "id,name", 6), (3, "x", None, 7)]
+    (tmp_path / "d" / "notes.csv").write_text('name,id\n"four",4,4\n')
+    with pytest.raises(Exception, match="wrong number of fields"):
+        read_csv_table(spark, str(tmp_path), "notes", schema, multiline).collect()
+
+
 def test_line_breaks_inside_quotes(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,text\n1,"two\nlines"\n2,"one"\n')
     rows = read_csv_table(spark, str(tmp_path), "notes", multiline=True).collect()
