@@ -20,6 +20,7 @@ from goldsmith.plans import (
     profiles,
     quality,
     reconcile,
+    selections,
     views,
 )
 from goldsmith.plans.gold import GoldModel
@@ -461,12 +462,42 @@ def subscription_movement(spark: SparkSession, raw_root: str) -> DataFrame:
     return views.subscription_movement(_gold(spark, raw_root).subscription_portfolio)
 
 
+def _stored_marts(gold: GoldModel, spark: SparkSession, *names: str) -> dict[str, DataFrame]:
+    """Marts written once to a fresh lake and read back; the student view is built from the stored ones."""
+    lake = Lake.fresh(spark)
+    for group in [n for n in names if n != "student_360"], [n for n in names if n == "student_360"]:
+        pipeline.write_tables({n: (lambda n=n: gold.mart(n).write.parquet(layer_path(lake.gold, n))) for n in group})
+        for n in group:
+            gold.use(n, read_layer(spark, lake.gold, n))
+    return {n: gold.mart(n) for n in names}
+
+
 def dashboard_slices(spark: SparkSession, raw_root: str) -> DataFrame:
     """The marts are stored once; all selections are computed from the stored copies."""
-    gold, lake = _gold(spark, raw_root), Lake.fresh(spark)
     names = ["academic_performance", "invoice_financial", "subscription_portfolio", "product_sales"]
-    pipeline.write_tables({n: (lambda n=n: gold.mart(n).write.parquet(layer_path(lake.gold, n))) for n in names})
-    return views.dashboard_slices(*[read_layer(spark, lake.gold, n) for n in names])
+    return views.dashboard_slices(*_stored_marts(_gold(spark, raw_root), spark, *names).values())
+
+
+def measures_by_selection(spark: SparkSession, raw_root: str) -> DataFrame:
+    """All dashboard measures under all selections, from marts that are stored once."""
+    return selections.measures_by_selection(_stored_marts(
+        _gold(spark, raw_root), spark, "academic_performance", "invoice_financial", "product_sales", "subscription_portfolio", "student_360"))
+
+
+def insight_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The findings as sentences, from marts that are stored once."""
+    gold = GoldModel.from_raw(spark, raw_root, read_raw(spark, raw_root, "leads"))
+    m = _stored_marts(gold, spark, "academic_performance", "invoice_financial", "subscription_portfolio", "crm_lead", "student_360")
+    return kpis.insight_report(
+        kpis.insights(m["academic_performance"], m["invoice_financial"], m["student_360"], m["crm_lead"]), m["subscription_portfolio"])
+
+
+def student_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    return views.student_retention(read_raw(spark, raw_root, "enrollments"), read_raw(spark, raw_root, "semesters"))
+
+
+def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
+    return views.products_bought_together(read_raw(spark, raw_root, "invoice_items"), read_raw(spark, raw_root, "products"))
 
 
 def csv_to_silver(spark: SparkSession, csv_root: str) -> DataFrame:

@@ -8,6 +8,8 @@ summed within one currency.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -298,6 +300,41 @@ def insights(academic_performance: DataFrame, invoice_financial: DataFrame, stud
     )
 
 
+#: The findings as sentences: area, finding, and text with {subject} and the value as {decimal}, {count} or {percent}.
+REPORT = (
+    ("Académico", "best_department", "El departamento con mayor nota normalizada promedio es {subject} con {decimal}."),
+    ("Calidad académica", "invalid_weight_enrollments", "{count} inscripciones presentan pesos que no suman 1."),
+    ("Facturación", "strict_item_mismatches", "{count} facturas presentan diferencias entre cabecera y líneas."),
+    ("Suscripciones", "active_subscription_rate", "{percent} de las suscripciones se encuentran activas."),
+    ("CRM", "best_lead_source", "La fuente con mayor conversión observada es {subject} con {percent}."),
+    ("Student 360", "grade_gap", "La diferencia observada de nota promedio entre estudiantes con y sin suscripción activa es {decimal} puntos. "
+                                 "Este resultado describe asociación, no causalidad."),
+)
+
+
+def insight_report(findings: DataFrame, subscription_portfolio: DataFrame) -> DataFrame:
+    """The findings of ``insights`` as finished sentences, one for each area; null where a finding has no value.
+
+    Counts have thousands separators; other numbers are rounded to two
+    decimals, halves to even. The share of active subscriptions is over all
+    subscriptions.
+    """
+    active = subscription_portfolio.agg(share_where("is_active").alias("value")).selectExpr(
+        "'active_subscription_rate' AS finding", "CAST(NULL AS STRING) AS subject", "value")
+    cents = "(rint({} * 100) / 100 + 0.0)"
+    values = {"{subject}": "subject", "{count}": "format_string('%,d', CAST(value AS BIGINT))",
+              "{decimal}": f"format_string('%.2f', {cents.format('value')})", "{percent}": f"format_string('%.2f%%', {cents.format('value * 100')})"}
+
+    def sentence(text: str) -> str:
+        parts = re.split(r"(\{\w+\})", text)
+        return "concat(" + ", ".join(values.get(part, f"'{part}'") for part in parts) + ")"
+
+    areas = " ".join(f"WHEN '{finding}' THEN '{area}'" for area, finding, _ in REPORT)
+    texts = " ".join(f"WHEN '{finding}' THEN {sentence(text)}" for _, finding, text in REPORT)
+    return findings.unionByName(active).selectExpr(
+        f"CASE finding {areas} END AS area", f"CASE WHEN value IS NOT NULL THEN CASE finding {texts} END END AS insight").where("area IS NOT NULL")
+
+
 def payment_timeliness(invoice_financial: DataFrame, payments: DataFrame) -> DataFrame:
     """Per currency: how invoices were settled against their due date.
 

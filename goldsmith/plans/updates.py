@@ -22,16 +22,11 @@ from pyspark.sql import functions as F
 from goldsmith.plans.marts import INVOICE_FINANCIAL_COLUMNS, invoice_financial
 from goldsmith.plans.pipeline import swap_in
 from goldsmith.sources.catalog import TABLES
-from goldsmith.sources.tables import Lake, layer_path
+from goldsmith.sources.tables import Lake, exists, layer_path
 
 DELIVERED = ("invoices", "invoice_items", "payments")
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -39,7 +34,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _recorded(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries recorded in ``folder``: number and id."""
     schema = "number long, delivery string"
-    return spark.read.schema(schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
 
 
 def _record(spark: SparkSession, folder: str, number: int, delivery: str) -> None:
@@ -90,7 +85,7 @@ def apply_delivery(spark: SparkSession, lake: Lake, delivery: Mapping[str, DataF
     work = f"{lake.root}/_staging/invoice-update-{uuid.uuid4().hex}"
     invoice_financial(*[latest(name) for name in DELIVERED], customers).write.parquet(f"{work}/fresh")
     fresh, live = spark.read.parquet(f"{work}/fresh"), layer_path(lake.gold, "invoice_financial")
-    before = spark.read.parquet(live) if _exists(spark, live) else fresh.limit(0)
+    before = spark.read.parquet(live) if exists(spark, live) else fresh.limit(0)
 
     whole = F.struct(*INVOICE_FINANCIAL_COLUMNS)
     old = before.select(F.col("invoice_id").alias("_id"), whole.alias("_old"))

@@ -174,3 +174,46 @@ def dashboard_slices(academic_performance: DataFrame, invoice_financial: DataFra
     null = lambda kind, name: F.lit(None).cast(kind).alias(name)
     return everything.select(
         *chosen, null("string", "currency"), *counts, *sums[:3], *[null("double", c) for c in sums[3:]]).unionByName(narrowed)
+
+
+def student_retention(enrollments: DataFrame, semesters: DataFrame) -> DataFrame:
+    """How many students of each starting semester are enrolled again in every later one.
+
+    A student starts in the first listed semester with an enrollment of any
+    status. Every later semester has a row, also where nobody returned. Only
+    the short list of semesters is joined with itself.
+    """
+    listed = semesters.select("semester_id", F.col("code").alias("semester_code"),
+                              F.row_number().over(Window.orderBy("semester_id")).alias("_nth"))
+    attended = enrollments.where("student_id IS NOT NULL").join(listed, "semester_id").groupBy("student_id").agg(
+        F.min("semester_id").alias("cohort_semester_id"), F.collect_set("semester_id").alias("_semesters"))
+    counts = attended.select("cohort_semester_id", F.explode("_semesters").alias("semester_id")).groupBy("cohort_semester_id", "semester_id").agg(
+        rows().alias("retained_students"))
+    cohorts = (counts.where("cohort_semester_id = semester_id").select("semester_id", F.col("retained_students").alias("cohort_students"))
+               .join(listed, "semester_id").withColumnsRenamed({"semester_id": "cohort_semester_id", "semester_code": "cohort_code", "_nth": "_start"}))
+    every = cohorts.join(listed, F.col("_nth") >= F.col("_start")).join(counts, ["cohort_semester_id", "semester_id"], "left")
+    return every.select(
+        "cohort_semester_id", "semester_id", "cohort_code", "semester_code", (F.col("_nth") - F.col("_start")).cast("bigint").alias("semesters_later"),
+        "cohort_students", F.coalesce("retained_students", F.lit(0)).alias("retained_students")).withColumn(
+        "retention_rate", F.col("retained_students") / F.col("cohort_students"))
+
+
+def products_bought_together(invoice_items: DataFrame, products: DataFrame) -> DataFrame:
+    """For every two products that share an invoice: how often, and how much more than by chance.
+
+    An invoice's products are brought together first and equal baskets counted,
+    so pairs are listed once for each different basket. A basket is at most as
+    long as the list of products.
+    """
+    baskets = (invoice_items.where("invoice_id IS NOT NULL AND product_id IS NOT NULL").groupBy("invoice_id")
+               .agg(F.sort_array(F.collect_set("product_id")).alias("basket")).groupBy("basket").agg(rows().alias("invoices")))
+    pairs = F.expr("inline(flatten(transform(basket, (a, i) -> transform(slice(basket, i + 2, size(basket)), b -> named_struct('product_a', a, 'product_b', b)))))")
+    together = baskets.select("invoices", pairs).groupBy("product_a", "product_b").agg(F.sum("invoices").alias("invoices_together"))
+    single = baskets.select("invoices", F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.sum("invoices").alias("invoices"))
+    named = single.join(products.select("product_id", "name"), "product_id", "left")
+    side = lambda x: named.select(F.col("product_id").alias(f"product_{x}"), F.col("name").alias(f"name_{x}"), F.col("invoices").alias(f"invoices_{x}"))
+    total = baskets.agg(F.sum("invoices").alias("_all"))  # one row
+    return together.join(side("a"), "product_a").join(side("b"), "product_b").crossJoin(F.broadcast(total)).selectExpr(
+        "product_a", "product_b", "name_a", "name_b", "invoices_a", "invoices_b", "invoices_together", "invoices_together / _all AS support",
+        "invoices_together / invoices_a AS confidence_a_b", "invoices_together / invoices_b AS confidence_b_a",
+        "(invoices_together / invoices_a) / (invoices_b / _all) AS lift")

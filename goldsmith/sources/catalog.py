@@ -66,6 +66,10 @@ LISTS: dict[str, TableDef] = {
     for t in [
         TableDef("professors", "university", "professor_id bigint, first_name string, last_name string, hired_at string", ("hired_at",)),
         TableDef("opportunity_contacts", "crm", "opportunity_id bigint, contact_id bigint"),
+        TableDef("semesters", "university", "semester_id bigint, code string, year bigint, half bigint, start_date string, end_date string",
+                 ("start_date", "end_date")),
+        TableDef("leads", "crm", "lead_id bigint, first_name string, last_name string, email string, source string, status string, "
+                 "score bigint, created_at string", ("created_at",)),
     ]
 }
 

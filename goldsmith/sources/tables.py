@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -63,6 +61,11 @@ class RawSource:
         return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.
 
@@ -99,16 +102,6 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
-    @property
-    def state(self) -> str:
-        return f"{self.root}/_state"
-
-    @staticmethod
-    def for_source(spark: SparkSession, source_root: str) -> "Lake":
-        """A lake in the shared folder, the same one for every run over a source folder."""
-        tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
-        return Lake(f"{shared_dir(spark)}/goldsmith-lake/{tag}")
-
     @staticmethod
     def fresh(spark: SparkSession) -> "Lake":
         """A new lake in the shared folder, so concurrent runs never share files."""

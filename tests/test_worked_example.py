@@ -17,7 +17,9 @@ import datetime as dt
 import pytest
 
 from goldsmith.plans import jobs, kpis, marts, measures
-from goldsmith.sources.catalog import LEADS, TABLES
+from goldsmith.plans.gold import GoldModel
+from goldsmith.plans.selections import narrow
+from goldsmith.sources.catalog import LEADS, LISTS, TABLES
 
 ROWS = {
     "students": [(1, "Ana", "Ruiz", "ana@x.test", "2000-01-01", "2024-01-01", "Peru"),
@@ -50,9 +52,42 @@ ROWS = {
                       (4, 3, "Four", "lost", 10.0, "2024-01-01", "2024-01-02")],
     "activities": [(1, 5, 1, "call", "2024-01-02"), (2, 5, 1, "email", "2024-01-03"), (3, None, 2, "call", "2024-01-04"),
                    (3, None, 2, "call", "2024-01-04")],
+    "professors": [(7, "Pia", "Lugo", "2010-01-01"), (8, "Teo", None, "2011-01-01")],
+    "semesters": [(20232, "2023-S2", 2023, 2, "2023-07-01", "2023-12-01"), (20241, "2024-S1", 2024, 1, "2024-01-01", "2024-06-01"),
+                  (20242, None, 2024, 2, "2024-07-01", "2024-12-01")],
+    "opportunity_contacts": [(1, 5), (1, 5), (1, 6), (2, None), (77, 5)],
+    "leads": [(1, "Gil", "Rey", "g@x.test", "web", "converted", 50, "2024-01-01"), (2, "Hugo", None, None, "web", "new", 70, "2024-01-02"),
+              (3, "Ida", "Paz", None, "fair", "lost", None, None)],
 }
 
+JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+
 REPORTS = {
+    "contact_aggregates": [(1, 2, True), (2, 0, False), (77, 1, True)],
+    "customer_statement": [
+        (10, "EUR", "invoice", 1, dt.datetime(2024, 1, 1, 10), 100.0, 100.0), (10, "EUR", "payment", 21, dt.datetime(2024, 1, 5), -100.0, 0.0),
+        (10, "USD", "invoice", 2, dt.datetime(2024, 1, 1, 10), 50.0, 50.0), (20, "EUR", "invoice", 3, dt.datetime(2024, 1, 1, 10), 30.0, 30.0),
+        (20, "EUR", "payment", 22, dt.datetime(2024, 1, 6), -10.0, 20.0), (30, "EUR", "invoice", 4, dt.datetime(2024, 1, 1, 10), 20.0, 20.0),
+        (30, "EUR", "payment", 23, dt.datetime(2024, 1, 7), -25.0, -5.0)],
+    "academic_transcript": [(1, 20241, 2, 3, 3, 70.0, 3, 70.0), (2, 20242, 1, 3, 0, 90.0, 0, 90.0), (9, 20242, 1, 3, 3, 50.0, 3, 50.0)],
+    "account_360": [(3, 4, 2, 1, 1, 0.5, 50.0, 100.0, 2, 3, dt.datetime(2024, 1, 4))],
+    "subscription_movement": [("Tools", JAN, 0, 1, 0, 1), ("Tools", FEB, 1, 1, 0, 2), ("Media", JAN, 0, 1, 1, 0), ("Media", FEB, 0, 0, 0, 0),
+                              (None, JAN, 0, 1, 1, 0), (None, FEB, 0, 0, 0, 0)],
+    "professor_performance": [(7, "Pia Lugo", 1, 3, 3, 3, 70.0, 0, 0.0), (8, None, 1, 1, 1, 0, None, 1, 1.0)],
+    "semester_outcomes": [(20241, 2, 1, 0.5, 0.0, 0.5, 70.0), (20242, 3, 2, 1 / 3, 1 / 3, 0.0, 70.0)],
+    "billing_by_country": [("Peru", "EUR", 2, 130.0, 110.0, 20.0, 1), ("Peru", "USD", 1, 50.0, 0.0, 50.0, 1), ("Chile", "EUR", 1, 20.0, 25.0, 0.0, 0)],
+    "subscription_churn_by_category": [("Tools", 2, 0, 1, 0.0, 0.5, None), ("Media", 1, 1, 0, 1.0, 0.0, 10.0)],
+    "check_weight_sums": [("grades", "warning", 3, 1, 0.5, 1.0, False)],
+    "student_retention": [(20241, 20241, "2024-S1", "2024-S1", 0, 1, 1, 1.0), (20241, 20242, "2024-S1", None, 1, 1, 0, 0.0),
+                          (20242, 20242, None, None, 0, 2, 2, 1.0)],
+    "insight_report": [
+        ("Académico", "El departamento con mayor nota normalizada promedio es Science con 70.00."),
+        ("Calidad académica", "1 inscripciones presentan pesos que no suman 1."),
+        ("Facturación", "1 facturas presentan diferencias entre cabecera y líneas."),
+        ("Suscripciones", "50.00% de las suscripciones se encuentran activas."),
+        ("CRM", "La fuente con mayor conversión observada es web con 50.00%."),
+        ("Student 360", "La diferencia observada de nota promedio entre estudiantes con y sin suscripción activa es -20.00 puntos. "
+                        "Este resultado describe asociación, no causalidad.")],
     "customer_student_bridge": [(10, 1), (20, 2), (40, 9)],
     "invoice_item_aggregates": [(1, 1, 100.0), (2, 1, 50.0), (3, 1, 20.0), (4, 1, 20.0), (77, 1, 5.0)],
     "student_academic_rollup": [(1, 2, 1, 0, 0, 1, 3, 3, 2, 1, 0, 70.0), (2, 1, 0, 1, 0, 0, 3, 0, 1, 1, 1, 90.0),
@@ -140,7 +175,7 @@ FIGURES = {
 def delivery(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("delivery")
     for name, rows in ROWS.items():
-        spark.createDataFrame(rows, TABLES[name].schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+        spark.createDataFrame(rows, (TABLES.get(name) or LISTS[name]).schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return str(root)
 
 
@@ -212,3 +247,34 @@ def test_overview_and_insights(spark, delivery, leads):
 def test_mart_inventory(spark, delivery, leads):
     rows = jobs.mart_inventory(spark, delivery, leads).collect()
     assert len(rows) == 7 and sorted(r["actual_rows"] for r in rows) == [3, 3, 4, 4, 5, 5, 5]
+
+
+def test_dashboard_slices(spark, delivery):
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.dashboard_slices(spark, delivery).collect()}
+    assert rows[None, None, None, None] == (5, 3, 3, 1, 3, 1, 7, None, None)
+    assert rows[None, "Science", None, "EUR"] == (3, 3, 3, 1, 2, 0, 6, 130.0, 120.0)
+    assert rows[20241, None, "dropped", "USD"] == (1, 1, 2, 1, 1, 1, 1, 50.0, 50.0)
+    assert rows[20242, None, "failed", None] == (1, 0, 0, 0, 0, 0, 0, None, None)  # by nobody known
+
+
+def test_measures_by_selection(spark, delivery):
+    found = {}
+    for r in jobs.measures_by_selection(spark, delivery).collect():
+        assert found.setdefault(tuple(r)[:4], {}).setdefault(r.measure, r.value) is r.value
+    assert found.keys() == {tuple(r)[:4] for r in jobs.dashboard_slices(spark, delivery).collect()}
+    academic, money = found[20241, "Arts", None, None], found[None, "Science", None, "EUR"]
+    assert (academic["enrollments"], academic["dropped_enrollments"], academic["dropout_rate"], academic["average_normalized_grade"]) == (1, 1, 1, None)
+    assert (academic["subscriptions"], academic["active_subscriptions"], academic["total_students"], academic["average_student_grade"]) == (2, 1, 1, 70)
+    assert (money["invoices"], money["paid_amount"], money["collection_rate"]) == (2, 110, pytest.approx(110 / 130))
+    assert (money["units_sold"], money["product_invoice_count"], money["average_line_value"]) == (6, 2, 60)
+    nobody = found[20242, None, "failed", None]
+    assert (nobody["enrollments"], nobody["subscriptions"], nobody["active_subscription_rate"], nobody["average_subscription_duration"]) == (1, 0, 0, None)
+
+    # The same by narrowing the marts one selection at a time.
+    gold = GoldModel.from_raw(spark, delivery)
+    marts_ = {n: gold.mart(n) for n in ("academic_performance", "student_360", "subscription_portfolio", "invoice_financial", "product_sales")}
+    kept = narrow(marts_, {"academic_performance": "department = 'Science'", "invoice_financial": "currency = 'EUR'"})
+    assert {n: df.count() for n, df in kept.items()} == {
+        "academic_performance": 3, "student_360": 2, "subscription_portfolio": 3, "invoice_financial": 2, "product_sales": 2}
+    for mart, wanted in ("invoice_financial", measures.billing_measures()), ("product_sales", measures.sales_measures()):
+        assert measures.evaluate(kept[mart], wanted).first().asDict() == pytest.approx({k: money[k] for k in wanted})
