@@ -86,19 +86,23 @@ def read_words(text: bytes) -> tuple[np.ndarray, bytes]:
 
 def _match(window: int):
     def run(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        anchor = table.column("anchor").to_pylist()
-        start = table.column("start").to_pylist()
-        rows, places, seen = [], [], None
+        anchor, doc, start = (table.column(c).to_pylist() for c in ("anchor", "doc_id", "start"))
+        rows, places, seen, same_place = [], [], None, []
         for i, passage in enumerate(table.column("passage").to_pylist()):
             words = np.frombuffer(passage, np.uint64).tolist()
-            if i and anchor[i] == anchor[i - 1]:
+            if not i or anchor[i] != anchor[i - 1]:
+                seen, same_place = None, []
+            elif (doc[i], start[i]) != (doc[i - 1], start[i - 1]):
+                seen = seen or SuffixAutomaton()
+                for earlier in same_place:
+                    seen.add(earlier)
+                same_place = []
+            if seen:
                 hits = [end - window + 1 for end, n in enumerate(seen.matching_statistics(words)) if n >= window]
                 rows += [i] * len(hits)
                 places += [start[i] + hit for hit in hits]
-            else:
-                seen = SuffixAutomaton()
-            if i + 1 < len(anchor) and anchor[i] == anchor[i + 1]:
-                seen.add(words)
+            if words not in same_place:
+                same_place.append(words)
         return np.array(rows, np.int64), np.array(places, np.int64)
     return run
 
@@ -129,9 +133,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     input and never cross documents. Returns doc_id, n_words, n_removed and
     ``kept``, the remaining words joined by single spaces.
 
-    A null or empty text has no words. Rows with one doc_id are neither earlier
-    nor later than each other where their sequences start at the same word.
-    Other columns are ignored.
+    A null or empty text has no words. Rows that repeat a doc_id and its text are
+    neither earlier nor later than each other where their sequences start at the
+    same word. Other columns are ignored.
     """
     docs = identified(docs)
     found = repeated_windows(docs, Search(window, GRAM, read_words, 8, True, _match(window)))

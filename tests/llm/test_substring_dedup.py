@@ -61,6 +61,15 @@ def test_odd_rows(spark):
     assert substring_dedup.remove_repeated_words(docs.limit(0)).collect() == []
 
 
+def test_repeated_rows_keep_what_no_other_document_had_before(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(7, " ".join(words)), (9, " ".join(["x"] + words[10:50] + ["y"])), (12, " ".join(words[:30]))]
+    alone = brute_force(rows, 20)
+    docs = spark.createDataFrame([rows[0]] + rows, "doc_id long, text string")
+    assert result(substring_dedup.remove_repeated_words(docs)) == alone
+    assert sorted(r.n_removed for r in substring_dedup.remove_repeated_words(docs).collect()) == [0, 0, 30, 40]
+
+
 def test_automaton_matching_statistics():
     automaton = substring_dedup.SuffixAutomaton()
     rng = random.Random(1)
