@@ -20,13 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def known_unique(df: DataFrame, key: str, unique: bool = True) -> DataFrame:
+    """``df`` with its column ``key`` marked as unique, or as not known to be, for the joins below to rely on.
+
+    The mark is column metadata. It outlives selections and filters, but also
+    joins, unions and writes, so set it anew on every table that is read to be looked up.
+    """
+    return df.withMetadata(key, {**df.schema[key].metadata, "unique": unique})
+
+
+def _is_unique(df: DataFrame, key: str) -> bool:
+    return df.schema[key].metadata.get("unique", False)
+
+
 def unique_lookup(df: DataFrame, key: str, columns: Sequence[str], what: str) -> DataFrame:
     """``df`` reduced to one row per non-null ``key``, failing on a repeated key.
 
     The aggregation is partial on the map side, so a key held by a large share
     of the rows still leaves each task with one row per key. When a key repeats,
-    reading any of ``columns`` raises an error naming ``what``.
+    reading any of ``columns`` raises an error naming ``what``. A key that is
+    known to be unique needs no aggregation.
     """
+    if _is_unique(df, key):
+        return df.select(key, *columns)
     rows = F.count(F.lit(1)).alias("_rows")
     keyed = df.filter(F.col(key).isNotNull())
     if len(columns) == 1:
@@ -59,6 +75,8 @@ def one_to_one_join(left: DataFrame, right: DataFrame, key: str, what: str) -> D
     Left keys are counted with a partial aggregate and the count is checked on
     every output row, so a repeated left key raises instead of passing through.
     """
+    if _is_unique(left, key):
+        return lookup_join(left, right, key, what)
     message = F.concat(F.lit(f"{what}: left key {key} = "), F.col(key).cast("string"), F.lit(" repeats"))
     left_keys = left.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_left_rows"))
     checked = left_keys.select(key, _guard(F.col("_left_rows") > 1, message, F.lit(True)).alias("_left_unique"))

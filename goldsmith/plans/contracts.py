@@ -6,6 +6,10 @@ and counters reported alongside. It is computed as a few one-row aggregates
 joined together; building the row never fails, deciding on it is the
 caller's job (see ``goldsmith.plans.pipeline``).
 
+With ``write_to``, a contract also writes the mart to that new folder. Its rules are
+counted while the rows are written, and only the columns that must be grouped
+(keys and distinct values) are read back.
+
 Rules are written as SQL conditions over the mart's columns; a condition
 that is null for a row does not count against it.
 """
@@ -13,9 +17,9 @@ that is null for a row does not count against it.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Sequence
+from typing import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import count_where, rows
@@ -39,21 +43,31 @@ def _differs(actual: str, expected: str) -> str:
 
 
 def contract_report(mart: DataFrame, driving: DataFrame, key: str, label: str,
-                    blocking: dict[str, str], reported: dict[str, Column],
-                    order: Sequence[str], extra: Sequence[DataFrame] = (),
-                    extra_valid: str | None = None) -> DataFrame:
+                    blocking: dict[str, str], reported: dict[str, Column | str],
+                    order: Sequence[str], extra: Sequence[DataFrame | Callable[[DataFrame], DataFrame]] = (),
+                    extra_valid: str | None = None, write_to: str | None = None) -> DataFrame:
     """Assemble one contract row.
 
     ``blocking`` maps a counter name to an SQL condition; its count must be 0.
-    ``reported`` maps a name to an aggregate over the mart. ``extra`` are
-    further one-row frames; ``extra_valid`` an SQL condition over the joined row.
+    ``reported`` maps a name to an aggregate over the mart, or to the name of a
+    column whose distinct values are counted. ``extra`` are
+    further one-row frames, or functions that make them from the mart;
+    ``extra_valid`` is an SQL condition over the joined row.
     """
     expected = driving.agg(rows().alias("expected_rows"))
-    stats = mart.agg(
-        *[count_where(p).alias(n) for n, p in blocking.items()],
-        *[a.alias(n) for n, a in reported.items()],
-    )
-    row = reduce(lambda a, b: a.crossJoin(b), [_grain(mart, key, label), expected, stats, *extra])
+    counts = [count_where(p).alias(n) for n, p in blocking.items()] + [a.alias(n) for n, a in reported.items() if isinstance(a, Column)]
+    distinct = [F.expr(f"count(DISTINCT {c})").alias(n) for n, c in reported.items() if isinstance(c, str)]
+    if write_to:
+        seen = Observation()
+        mart.observe(seen, *counts).write.parquet(write_to)
+        spark = mart.sparkSession
+        stats = spark.createDataFrame([seen.get], mart.limit(0).agg(*counts).schema)
+        mart = spark.read.parquet(write_to)
+        several = [mart.agg(*distinct)] if distinct else []
+    else:
+        stats, several = mart.agg(*counts, *distinct), []
+    made = [x(mart) if callable(x) else x for x in extra]
+    row = reduce(lambda a, b: a.crossJoin(b), [_grain(mart, key, label), expected, stats, *several, *made])
     checks = [f"actual_rows = expected_rows", f"null_{label}_ids = 0", f"duplicated_{label}_ids = 0"]
     checks += [f"{n} = 0" for n in blocking]
     if extra_valid:
@@ -61,7 +75,7 @@ def contract_report(mart: DataFrame, driving: DataFrame, key: str, label: str,
     return row.select(*order, F.expr(" AND ".join(checks)).alias("is_valid"))
 
 
-def contract_academic(academic_performance: DataFrame, enrollments: DataFrame) -> DataFrame:
+def contract_academic(academic_performance: DataFrame, enrollments: DataFrame, write_to: str | None = None) -> DataFrame:
     blocking = {
         "missing_customers": "customer_id IS NULL",
         "missing_courses": "course_name IS NULL",
@@ -71,10 +85,10 @@ def contract_academic(academic_performance: DataFrame, enrollments: DataFrame) -
         "invalid_normalized_grades": "normalized_grade < 0 OR normalized_grade > 100",
     }
     order = ["actual_rows", "expected_rows", "null_enrollment_ids", "duplicated_enrollment_ids", *blocking]
-    return contract_report(academic_performance, enrollments, "enrollment_id", "enrollment", blocking, {}, order)
+    return contract_report(academic_performance, enrollments, "enrollment_id", "enrollment", blocking, {}, order, write_to=write_to)
 
 
-def contract_invoice(invoice_financial: DataFrame, invoices: DataFrame) -> DataFrame:
+def contract_invoice(invoice_financial: DataFrame, invoices: DataFrame, write_to: str | None = None) -> DataFrame:
     tol = MONEY_TOLERANCE
     blocking = {
         "missing_customers": "customer_segment IS NULL",
@@ -103,10 +117,10 @@ def contract_invoice(invoice_financial: DataFrame, invoices: DataFrame) -> DataF
         "status_balance_mismatches": count_where("NOT payment_status_matches_balance"),
     }
     order = ["actual_rows", "expected_rows", "null_invoice_ids", "duplicated_invoice_ids", *blocking, *reported]
-    return contract_report(invoice_financial, invoices, "invoice_id", "invoice", blocking, reported, order)
+    return contract_report(invoice_financial, invoices, "invoice_id", "invoice", blocking, reported, order, write_to=write_to)
 
 
-def contract_sales(product_sales: DataFrame, invoice_items: DataFrame) -> DataFrame:
+def contract_sales(product_sales: DataFrame, invoice_items: DataFrame, write_to: str | None = None) -> DataFrame:
     blocking = {
         "missing_invoices": "issued_at IS NULL",
         "missing_customers": "customer_segment IS NULL",
@@ -121,15 +135,15 @@ def contract_sales(product_sales: DataFrame, invoice_items: DataFrame) -> DataFr
     reported = {
         "student_sales_lines": count_where("is_student_customer"),
         "non_student_sales_lines": count_where("NOT is_student_customer"),
-        "currency_count": F.expr("count(DISTINCT currency)"),
-        "product_category_count": F.expr("count(DISTINCT product_category)"),
+        "currency_count": "currency",
+        "product_category_count": "product_category",
     }
     order = ["actual_rows", "expected_rows", "null_invoice_item_ids", "duplicated_invoice_item_ids", *blocking,
              *reported]
-    return contract_report(product_sales, invoice_items, "invoice_item_id", "invoice_item", blocking, reported, order)
+    return contract_report(product_sales, invoice_items, "invoice_item_id", "invoice_item", blocking, reported, order, write_to=write_to)
 
 
-def contract_subscription(subscription_portfolio: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def contract_subscription(subscription_portfolio: DataFrame, subscriptions: DataFrame, write_to: str | None = None) -> DataFrame:
     blocking = {
         "missing_customers": "customer_segment IS NULL",
         "missing_products": "sku IS NULL",
@@ -151,16 +165,16 @@ def contract_subscription(subscription_portfolio: DataFrame, subscriptions: Data
         "invalid_end_dates": count_where("invalid_end_date_flag"),
         "subscriptions_without_end_date": count_where("end_date IS NULL"),
         "inactive_product_subscriptions": count_where("product_active = false"),
-        "product_category_count": F.expr("count(DISTINCT product_category)"),
+        "product_category_count": "product_category",
         "average_duration_days": F.expr(ROUND2.format("avg(duration_days)")),
     }
     order = ["actual_rows", "expected_rows", "null_subscription_ids", "duplicated_subscription_ids", *blocking,
              *reported]
     return contract_report(subscription_portfolio, subscriptions, "subscription_id", "subscription", blocking,
-                           reported, order)
+                           reported, order, write_to=write_to)
 
 
-def contract_opportunity(crm_opportunity: DataFrame, opportunities: DataFrame) -> DataFrame:
+def contract_opportunity(crm_opportunity: DataFrame, opportunities: DataFrame, write_to: str | None = None) -> DataFrame:
     counts = ["activity_count"] + [f"{t}_activity_count" for t in ACTIVITY_TYPES]
     won, lost = "coalesce(stage = 'won', false)", "coalesce(stage = 'lost', false)"
     blocking = {
@@ -191,13 +205,13 @@ def contract_opportunity(crm_opportunity: DataFrame, opportunities: DataFrame) -
     order = ["actual_rows", "expected_rows", "null_opportunity_ids", "duplicated_opportunity_ids", *blocking,
              *reported]
     return contract_report(crm_opportunity, opportunities, "opportunity_id", "opportunity", blocking, reported,
-                           order)
+                           order, write_to=write_to)
 
 
 LEAD_STATUSES_IN_FUNNEL = ("new", "contacted", "qualified", "converted", "lost")
 
 
-def contract_lead(crm_lead: DataFrame, leads: DataFrame) -> DataFrame:
+def contract_lead(crm_lead: DataFrame, leads: DataFrame, write_to: str | None = None) -> DataFrame:
     statuses = LEAD_STATUSES_IN_FUNNEL
     expected_flags = {s: f"coalesce(lead_status = '{s}', false)" for s in statuses}
     expected_flags["open"] = "coalesce(lead_status IN ('new', 'contacted', 'qualified'), false)"
@@ -214,16 +228,16 @@ def contract_lead(crm_lead: DataFrame, leads: DataFrame) -> DataFrame:
     }
     reported = {
         **{f"{s}_leads": count_where(f"is_{s}") for s in [*statuses, "open", "closed"]},
-        "lead_source_count": F.expr("count(DISTINCT lead_source)"),
+        "lead_source_count": "lead_source",
         "average_lead_score": F.expr(ROUND2.format("avg(lead_score)")),
         "lead_conversion_rate":
             F.expr("bround(coalesce(try_divide(CAST(count_if(is_converted) AS DOUBLE), count(1)), 0.0), 4)"),
     }
     order = ["actual_rows", "expected_rows", "null_lead_ids", "duplicated_lead_ids", *blocking, *reported]
-    return contract_report(crm_lead, leads, "lead_id", "lead", blocking, reported, order)
+    return contract_report(crm_lead, leads, "lead_id", "lead", blocking, reported, order, write_to=write_to)
 
 
-def contract_student(student_360: DataFrame, students: DataFrame, control_totals: DataFrame) -> DataFrame:
+def contract_student(student_360: DataFrame, students: DataFrame, control_totals: DataFrame, write_to: str | None = None) -> DataFrame:
     """Student view contract; ``control_totals`` is the one-row semi-join count."""
     flag_names = {
         "has_academic_activity": "invalid_academic_flags",
@@ -252,7 +266,7 @@ def contract_student(student_360: DataFrame, students: DataFrame, control_totals
         "students_with_outstanding_invoices": count_where("has_outstanding_invoices"),
         "students_with_overdue_invoices": count_where("has_overdue_invoices"),
     }
-    customers = student_360.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(rows().alias("_n")).agg(
+    customers = lambda mart: mart.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(rows().alias("_n")).agg(
         F.expr("CAST(coalesce(sum(_n), 0) - count(1) AS BIGINT)").alias("duplicated_customer_ids")
     )
     expected = control_totals.selectExpr(
@@ -277,4 +291,4 @@ def contract_student(student_360: DataFrame, students: DataFrame, control_totals
         " AND student_subscription_total = expected_student_subscriptions"
     )
     return contract_report(student_360, students, "student_id", "student", blocking, reported, order,
-                           extra=[customers, expected], extra_valid=valid)
+                           extra=[customers, expected], extra_valid=valid, write_to=write_to)

@@ -324,7 +324,11 @@ def key_overlap(spark: SparkSession, raw_root: str) -> DataFrame:
     return profiles.key_overlap(raw["customers"], raw["students"])
 
 
-# Mart contracts.
+# Mart contracts. Marts with several joins are built once, into a new lake, and judged meanwhile.
+
+def _new_copy(spark: SparkSession, mart: str) -> str:
+    return layer_path(Lake.fresh(spark).gold, mart)
+
 
 def contract_academic(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
@@ -333,17 +337,17 @@ def contract_academic(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def contract_invoice(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_invoice(g.invoice_financial, g.silver["invoices"])
+    return contracts.contract_invoice(g.invoice_financial, g.silver["invoices"], _new_copy(spark, "invoice_financial"))
 
 
 def contract_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_sales(g.product_sales, g.silver["invoice_items"])
+    return contracts.contract_sales(g.product_sales, g.silver["invoice_items"], _new_copy(spark, "product_sales"))
 
 
 def contract_subscription(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_subscription(g.subscription_portfolio, g.silver["subscriptions"])
+    return contracts.contract_subscription(g.subscription_portfolio, g.silver["subscriptions"], _new_copy(spark, "subscription_portfolio"))
 
 
 def contract_opportunity(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -355,7 +359,7 @@ def contract_student(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
     s = g.silver
     totals = reconcile.semi_join_count(s["customers"], s["invoices"], s["subscriptions"], s["enrollments"])
-    return contracts.contract_student(g.student_360, s["students"], totals)
+    return contracts.contract_student(g.student_360, s["students"], totals, _new_copy(spark, "student_360"))
 
 
 # Layered runs. Each call builds its own lake in the shared folder, so calls

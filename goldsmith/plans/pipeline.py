@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import unparseable
+from goldsmith.operators.joins import known_unique
 from goldsmith.plans import contracts
 from goldsmith.plans.gold import GoldModel
 from goldsmith.plans.parallel import run_all
@@ -32,7 +33,7 @@ from goldsmith.plans.silver import silver_table
 from goldsmith.sources.catalog import REPAIRS, TABLES
 from goldsmith.sources.csv import CsvSource
 from goldsmith.sources.jdbc import JdbcTarget, replace_table, verify_loaded
-from goldsmith.sources.tables import Lake, RawSource, layer_path
+from goldsmith.sources.tables import Lake, RawSource, exists, layer_path
 
 
 log = logging.getLogger(__name__)
@@ -80,8 +81,22 @@ def replace_copy(df: DataFrame, lake: Lake, live: str) -> None:
     swap_in(df.sparkSession, lake, staged, live)
 
 
+def _key_marker(spark: SparkSession, lake: Lake, name: str):
+    """The file that records, inside a Silver copy, that its key is unique; it goes when the copy is replaced."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{layer_path(lake.silver, name)}/_unique_{TABLES[name].key}")
+
+
+def record_unique_key(spark: SparkSession, lake: Lake, name: str) -> None:
+    """Note that the key of a written Silver table was found unique and never null."""
+    marker = _key_marker(spark, lake, name)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 class WrittenLayers:
-    """Bronze and Silver tables as written in a lake."""
+    """Bronze and Silver tables as written in a lake.
+
+    Silver keys that were proven unique are marked as such, so that joins needn't prove it again.
+    """
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark = spark
@@ -93,7 +108,10 @@ class WrittenLayers:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._silver:
-            self._silver[name] = self.spark.read.parquet(layer_path(self.lake.silver, name))
+            table = self.spark.read.parquet(layer_path(self.lake.silver, name))
+            if name in TABLES:
+                table = known_unique(table, TABLES[name].key, exists(self.spark, _key_marker(self.spark, self.lake, name).toString()))
+            self._silver[name] = table
         return self._silver[name]
 
 
@@ -225,6 +243,9 @@ def quality_gate(spark: SparkSession, lake: Lake, fail: bool = True) -> DataFram
     """
     report = quality_gate_report(WrittenLayers(spark, lake))
     rows = report.collect()
+    for r in rows:
+        if r["rule"] == "check_primary_key" and r["is_valid"]:
+            record_unique_key(spark, lake, r["table_name"])
     frame = _rows_to_frame(spark, rows, GATE_REPORT)
     replace_copy(frame.coalesce(1), lake, f"{lake.root}/reports/quality_gate")
     if fail and blocking_failures(rows):
@@ -257,12 +278,13 @@ def driving_table(model: GoldModel, spec: MartSpec) -> DataFrame:
     return model.leads if spec.driving == "leads" else model.silver[spec.driving]
 
 
-def _contract(model: GoldModel, spec: MartSpec, mart: DataFrame) -> DataFrame:
+def _contract(model: GoldModel, spec: MartSpec, write_to: str) -> DataFrame:
+    mart = model.mart(spec.name)
     if spec.name == "student_360":
         s = model.silver
         totals = semi_join_count(s["customers"], s["invoices"], s["subscriptions"], s["enrollments"])
-        return contracts.contract_student(mart, s["students"], totals)
-    return spec.contract(mart, driving_table(model, spec))
+        return contracts.contract_student(mart, s["students"], totals, write_to)
+    return spec.contract(mart, driving_table(model, spec), write_to)
 
 
 PUBLISH_REPORT = (
@@ -273,27 +295,23 @@ PUBLISH_REPORT = (
 def publish_mart(model: GoldModel, spec: MartSpec, lake: Lake, target: JdbcTarget | None) -> tuple:
     """Build, validate and, only when valid, publish one mart.
 
-    The mart is built once, into a staging folder of the lake. The contract and
-    the final count read that copy, and only a copy that passes both takes the
-    live one's place. So a failed build, write or contract leaves the live mart
+    The mart is built once, into a staging folder of the lake, and its rules are
+    counted meanwhile. Rows and keys are then counted in that copy, and only a copy that
+    passes takes the live one's place. So a failed build, write or contract leaves the live mart
     as it was. Without a database target only the Parquet copy is published.
     """
     spark = model.silver["students"].sparkSession
     staged, live = f"{lake.root}/_staging/{spec.name}-{uuid.uuid4().hex}", layer_path(lake.gold, spec.name)
-    model.mart(spec.name).write.parquet(staged)
+    contract = _contract(model, spec, staged).first()
     mart = spark.read.parquet(staged)
     model.use(spec.name, mart)  # later marts reuse the stored copy
-    contract = _contract(model, spec, mart).first()
     expected = contract["expected_rows"]
     rows = contract["actual_rows"]
     null_keys = contract[f"null_{spec.label}_ids"]
     duplicated = contract[f"duplicated_{spec.label}_ids"]
     distinct_keys = rows - duplicated - (1 if null_keys > 0 else 0)
     valid = bool(contract["is_valid"])
-    published = False
-    if valid:
-        back = mart.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(spec.key).alias("k")).first()
-        published = back["n"] == back["k"] == expected
+    published = valid and rows == distinct_keys == expected
     if published:
         swap_in(spark, lake, staged, live)
         mart = spark.read.parquet(live)

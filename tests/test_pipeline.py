@@ -166,3 +166,19 @@ def test_layer_reader_finds_written_tables_and_fails_on_missing_ones(spark, smal
     assert read_layer(spark, lake.bronze, "payments").count() == RawSource(spark, small_dir)["payments"].count()
     with pytest.raises(AnalysisException):
         read_layer(spark, lake.bronze, "professors")
+
+
+def test_proven_keys_need_no_proof_in_joins(spark, small_dir, lake):
+    pipeline.bronze_ingest(RawSource(spark, small_dir), lake)
+    pipeline.silver_transform(spark, lake)
+    aggregates = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+    portfolio = lambda: GoldModel(pipeline.WrittenLayers(spark, lake)).subscription_portfolio
+    before, rows = aggregates(portfolio()), sorted(portfolio().collect(), key=str)
+    pipeline.quality_gate(spark, lake, fail=False)
+    assert aggregates(portfolio()) == before - 2  # customers and products
+    assert sorted(portfolio().collect(), key=str) == rows
+    # A new copy isn't proven yet, and a repeated key still fails.
+    twice = pipeline.WrittenLayers(spark, lake)["products"]
+    pipeline.replace_copy(twice.unionByName(twice), lake, f"{lake.silver}/billing/products")
+    with pytest.raises(Exception, match="repeats"):
+        portfolio().collect()
