@@ -1,7 +1,7 @@
 """Profiling operators: column statistics, duplicates, frequencies, extents.
 
 Column profiles stream every cell of every table through one aggregation:
-exact distinct counts group by (table, column, value) first, approximate ones
+exact distinct counts group hashes of the values first, approximate ones
 use HyperLogLog++ sketches that merge the same way regardless of
 partitioning. Row-level statistics are one aggregate per table.
 """
@@ -70,20 +70,35 @@ def _with_all_columns(tables: Mapping[str, DataFrame], stats: DataFrame, fill: l
     )
 
 
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_a`` and ``_b``, that are equal where rows are equal in ``columns`` (null equals null).
+
+    Together they tell apart even trillions of different rows. Nulls leave a
+    hash as it is, so their places are hashed as well.
+    """
+    values = [F.col(c) + 0.0 if isinstance(df.schema[c].dataType, (FloatType, DoubleType)) else F.col(c) for c in columns]
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *nulls, *values).alias(name) for seed, name in ((1, "_a"), (2, "_b"))]
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: type, rows, columns, nulls, exact distinct non-null values.
 
-    Cells are grouped by (table, column, value) with partial aggregation, so a
-    value held by most rows costs one row per task; the second grouping counts
-    the distinct values per column.
+    Each cell becomes three numbers: its column's and two hashes. They
+    are grouped with partial aggregation, so a value held by most rows costs one
+    row per task; the second grouping counts the distinct values per column.
     """
-    per_value = cells(tables).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    stats = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("_n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    )
-    out = _with_all_columns(tables, stats, ["row_count", "null_count", "distinct_count"])
+    listed = [(name, c) for name, df in tables.items() for c in df.columns]
+    parts = []
+    for name, df in tables.items():
+        cell = [F.struct(F.lit(listed.index((name, c))).alias("_column"), F.col(c).isNull().alias("_null"), *fingerprint(df, [c])) for c in df.columns]
+        parts.append(df.select(F.explode(F.array(*cell)).alias("_cell")).select("_cell.*"))
+    per_value = reduce(lambda a, b: a.unionByName(b), parts).groupBy("_column", "_null", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    stats = per_value.groupBy("_column").agg(
+        F.sum("_n").alias("row_count"), F.sum(F.when(F.col("_null"), F.col("_n"))).alias("null_count"), F.count_if(~F.col("_null")).alias("distinct_count"))
+    names = F.get(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in listed]), F.col("_column"))
+    out = _with_all_columns(tables, stats.select(names.alias("_of"), "*").select("_of.*", "row_count", "null_count", "distinct_count"),
+                            ["row_count", "null_count", "distinct_count"])
     return out.select(
         "table_name", "column_name", "data_type", "row_count", "column_count", "null_count", "distinct_count"
     )
@@ -105,8 +120,8 @@ def column_profile_approx(tables: Mapping[str, DataFrame], rsd: float = 0.01) ->
 
 
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows, and the extra copies of rows equal in every column (null equals null)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, and the extra copies of rows equal in every column (null equals null); only fingerprints are shuffled."""
+    groups = df.select(*fingerprint(df, df.columns)).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
@@ -121,10 +136,11 @@ def table_profile(df: DataFrame, table: str) -> DataFrame:
     null_cells = nulls[0]
     for n in nulls[1:]:
         null_cells = null_cells + n
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.select(*fingerprint(df, df.columns), null_cells.cast("bigint").alias("_nulls")).groupBy("_a", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_nulls").alias("_nulls"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(null_cells.cast("bigint") * F.col("_n")), F.lit(0)).cast("bigint").alias("null_cells"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("null_cells"),
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
     ).select(
         F.lit(table).alias("table_name"),

@@ -397,10 +397,11 @@ def insights(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
 
 
 def mart_inventory(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
-    g = GoldModel.from_raw(spark, raw_root, leads)
-    marts_built = {spec.name: g.mart(spec.name) for spec in pipeline.MART_ORDER}
+    """Store every mart, then count what is there."""
+    g, lake = GoldModel.from_raw(spark, raw_root, leads), Lake.fresh(spark)
+    _stored_marts(g, spark, *[spec.name for spec in pipeline.MART_ORDER], lake=lake)
     driving = {spec.driving: pipeline.driving_table(g, spec) for spec in pipeline.MART_ORDER}
-    return pipeline.mart_inventory(marts_built, driving)
+    return pipeline.mart_inventory(pipeline.stored_marts(spark, lake), driving)
 
 
 def gated_publish(spark: SparkSession, raw_root: str, leads: DataFrame) -> DataFrame:
@@ -466,9 +467,9 @@ def subscription_movement(spark: SparkSession, raw_root: str) -> DataFrame:
     return views.subscription_movement(_gold(spark, raw_root).subscription_portfolio)
 
 
-def _stored_marts(gold: GoldModel, spark: SparkSession, *names: str) -> dict[str, DataFrame]:
-    """Marts written once to a fresh lake and read back; the student view is built from the stored ones."""
-    lake = Lake.fresh(spark)
+def _stored_marts(gold: GoldModel, spark: SparkSession, *names: str, lake: Lake | None = None) -> dict[str, DataFrame]:
+    """Marts written once, to a fresh lake by default, and read back; the student view is built from the stored ones."""
+    lake = lake or Lake.fresh(spark)
     for group in [n for n in names if n != "student_360"], [n for n in names if n == "student_360"]:
         pipeline.write_tables({n: (lambda n=n: gold.mart(n).write.parquet(layer_path(lake.gold, n))) for n in group})
         for n in group:

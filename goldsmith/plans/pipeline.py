@@ -428,6 +428,11 @@ MART_INVENTORY_REPORT = (
 )
 
 
+def stored_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame | None]:
+    """The published marts of a lake; None for those that are missing."""
+    return {spec.name: spark.read.parquet(path) if exists(spark, path := layer_path(lake.gold, spec.name)) else None for spec in MART_ORDER}
+
+
 def mart_inventory(marts: dict[str, DataFrame | None], driving: dict[str, DataFrame]) -> DataFrame:
     """Each expected mart: does it exist, and does its row count match its driving table?"""
     parts = []

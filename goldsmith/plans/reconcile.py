@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldsmith.functions.expr import exact, parse_time, round2
-from goldsmith.operators.joins import orphan_rows as orphans
+from goldsmith.operators.quality import unmatched_references
 from goldsmith.sources.catalog import FOREIGN_KEYS, MONEY_TOLERANCE, REPAIRS, TABLES
 
 
@@ -89,17 +89,20 @@ def date_repair_audit(layers) -> DataFrame:
 
 
 def orphan_rows(layers) -> DataFrame:
-    """Every child row whose reference finds no parent, for all foreign-key rules."""
-    parts = []
-    for fk in FOREIGN_KEYS:
-        child = layers[fk.child_table]
-        key = TABLES[fk.child_table].key
-        rows = orphans(child, fk.child_column, layers[fk.parent_table], fk.parent_column, fk.allow_nulls)
-        parts.append(rows.select(
-            F.lit(fk.child_table).alias("child_table"),
-            F.lit(fk.child_column).alias("child_column"),
-            F.col(key).alias("row_id"),
-            F.col(fk.child_column).alias("child_value"),
-        ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Every child row whose reference finds no parent, for all foreign-key rules.
 
+    Values without a parent are found first, from one row for each different
+    value; only they are then looked up among the children. Each table is read
+    twice at most. Null references need no lookup.
+    """
+    missing = unmatched_references(layers, FOREIGN_KEYS).where("value IS NOT NULL").select("rule", "value")
+    references: dict[str, list] = {}
+    for i, fk in enumerate(FOREIGN_KEYS):
+        references.setdefault(fk.child_table, []).append(F.struct(
+            F.lit(i).alias("rule"), F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
+            F.col(TABLES[fk.child_table].key).alias("row_id"), F.col(fk.child_column).alias("value"), F.lit(fk.allow_nulls).alias("allow_nulls")))
+    children = reduce(lambda a, b: a.unionByName(b), [
+        layers[name].select(F.explode(F.array(*structs)).alias("_r")).select("_r.*") for name, structs in references.items()])
+    found = children.where("value IS NOT NULL").join(missing, ["rule", "value"], "left_semi")
+    without = children.where("value IS NULL AND NOT allow_nulls")
+    return found.unionByName(without).select("child_table", "child_column", "row_id", F.col("value").alias("child_value"))

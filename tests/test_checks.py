@@ -170,3 +170,11 @@ def test_lookup_join_keeps_left_rows_and_refuses_repeats(spark):
     repeated_right = right.unionByName(spark.createDataFrame([(2, 21)], "k bigint, v bigint"))
     with pytest.raises(PySparkException):
         lookup_join(left, repeated_right, "k", "test").collect()
+
+
+def test_fingerprints_keep_rows_apart(spark):
+    rows = [(None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), ("ab", "c", None), ("a", "bc", None), (None, None, None), (None, None, None), ("", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert duplicate_rows(df, "t").first().asDict() == {"table_name": "t", "rows": 8, "duplicate_rows": 2}
+    profile = {r["column_name"]: (r["null_count"], r["distinct_count"]) for r in column_profile({"t": df}).collect()}
+    assert profile == {"x": (3, 3), "y": (5, 3), "z": (5, 1)}

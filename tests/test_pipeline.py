@@ -182,3 +182,10 @@ def test_proven_keys_need_no_proof_in_joins(spark, small_dir, lake):
     pipeline.replace_copy(twice.unionByName(twice), lake, f"{lake.silver}/billing/products")
     with pytest.raises(Exception, match="repeats"):
         portfolio().collect()
+
+
+def test_a_missing_mart_is_listed(spark, lake):
+    spark.range(3).write.parquet(f"{lake.gold}/crm_lead")
+    driving = {spec.driving: spark.range(3) for spec in pipeline.MART_ORDER}
+    rows = {r["mart"]: (r["actual_rows"], r["exists"], r["matches"]) for r in pipeline.mart_inventory(pipeline.stored_marts(spark, lake), driving).collect()}
+    assert rows.pop("crm_lead") == (3, True, True) and set(rows.values()) == {(None, False, False)}
