@@ -21,15 +21,15 @@ from goldsmith.llm.staging import stage
 #: A document fails outright with fewer words, or with a larger percentage of repeated ones.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
-#: Name of each rule, when it votes against a document, and when it votes for it.
+#: Name of each rule, when it votes against a document, and when it votes for it. Each looks at another side of
+#: a text, as rules that see the same thing would outvote the others.
 RULES = {
-    "short": ("n_words < 60", "n_words >= 100"),
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    "repeats": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
-    "lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
-    "word_length": ("word_chars < 2.5 * n_words or word_chars > 12 * n_words", "word_chars between 3 * n_words and 9 * n_words"),
-    "vocabulary": ("n_distinct < least(0.2 * n_words, 300)", "n_distinct > least(0.4 * n_words, 400)"),
-    "capitals": ("n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
+    "word_length": ("word_chars < 4.4 * n_words or word_chars > 7 * n_words", "word_chars between 4.6 * n_words and 6.2 * n_words"),
+    "vocabulary": ("n_distinct < least(0.53 * n_words, 1500)", "n_distinct > least(0.6 * n_words, 1500)"),
+    "repetition": ("n_repeat_words > 0.05 * n_words or n_dup_lines > 0.1 * n_lines", "n_repeat_words < 0.01 * n_words and n_dup_lines < 0.02 * n_lines"),
+    "short": ("n_words < 60", "n_words >= 100"),
+    "capitals": ("n_capitals > 0.1 * word_chars", "n_capitals < 0.05 * word_chars"),
     "shouting": ("n_marks > 0.2 * n_words", "n_marks < 0.05 * n_words"),
 }
 
@@ -81,18 +81,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "regexp_count(text, '[A-Z]') AS n_capitals", "regexp_count(text, '!') AS n_marks")
 
 
-def rule_accuracies(votes: DataFrame, rules: list[str], spared: float = 0.97, rounds: int = 50) -> tuple[float, dict[str, tuple[float, float]]]:
+def rule_accuracies(votes: DataFrame, rules: list[str], rounds: int = 50) -> tuple[float, dict[str, tuple[float, float]]]:
     """Share of good documents, and how often each rule that votes is right on good and on bad ones.
 
     The two rates differ: a rule against symbols says nothing about repeated
     lines, so it passes most bad documents, yet hardly ever blames a good one.
-    ``spared`` is the least share of good documents that a rule is trusted to
-    vote for; it tells the estimation which of the two groups is the good one.
+    Both are found from the votes alone. The estimation begins with most
+    documents good and every rule right four times in five, which also says
+    which of the two groups it finds is the good one.
     ``votes`` has a column for each rule (1 for good, -1 for bad, 0 to abstain)
     and ``n``, the number of documents. One small aggregate a round, until
     nothing moves by more than a thousandth.
     """
-    good, right = 0.8, dict.fromkeys(rules, (max(0.99, spared), 0.2))
+    good, right = 0.8, dict.fromkeys(rules, (0.8, 0.8))
     for _ in range(rounds):
         row = votes.selectExpr("*", f"{posterior(good, right)} AS p").selectExpr(
             "sum(n) AS all", "sum(n * p) AS good",
@@ -101,7 +102,7 @@ def rule_accuracies(votes: DataFrame, rules: list[str], spared: float = 0.97, ro
         if not row["all"]:
             break
         rate = lambda r, hit, miss: min(0.999, max(0.001, (row[f"{r}_{hit}"] + 1) / (row[f"{r}_{hit}"] + row[f"{r}_{miss}"] + 2)))
-        new = {r: (max(spared, rate(r, "gg", "gb")), rate(r, "bb", "bg")) for r in rules}
+        new = {r: (rate(r, "gg", "gb"), rate(r, "bb", "bg")) for r in rules}
         new_good = min(0.99, max(0.01, row["good"] / row["all"]))
         moved = max(abs(x - y) for r in rules for x, y in zip(new[r], right[r]))
         moved, good, right = max(moved, abs(new_good - good)), new_good, new

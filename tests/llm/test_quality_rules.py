@@ -36,7 +36,7 @@ def test_accuracies_are_recovered(spark):
         good = 1 if rng.random() < 0.7 else -1
         rows.append(tuple((good if rng.random() < p else -good) if rng.random() < 0.8 else 0 for p in right.values()))
     votes = spark.createDataFrame([(*k, n) for k, n in Counter(rows).items()], "a int, b int, c int, d int, n long")
-    share, found = quality_rules.rule_accuracies(votes, list(right), spared=0.5)
+    share, found = quality_rules.rule_accuracies(votes, list(right))
     assert abs(share - 0.7) < 0.05
     assert all(abs(x - p) < 0.06 for r, p in right.items() for x in found[r])
 
@@ -47,7 +47,22 @@ def test_verdicts_agree_with_labels(spark):
     judged = quality_rules.quality_verdicts(spark, root).join(labels, "doc_id").where("not base_failed").collect()
     kept = {label: [r.kept for r in judged if r.label == label] for label in (0, 1)}
     assert sum(kept[1]) >= 0.97 * len(kept[1])
-    assert sum(kept[0]) <= 0.4 * len(kept[0])
+    assert sum(kept[0]) <= 0.05 * len(kept[0])
+
+
+def test_several_rules_decide(spark):
+    """Made-up votes: one rule against a document is outvoted, two are not, and a clean collection loses nothing."""
+    names = list(quality_rules.RULES)
+    clean = {(1,) * 7: 900, (1, 1, 1, -1, 1, 1, 1): 30, (1, 1, 1, 1, -1, 1, 1): 20, (1, -1, 1, 1, 1, 1, 1): 5}
+    bad = {(-1, -1, 1, 1, 1, 1, 1): 30, (-1, -1, -1, 1, 1, 1, 1): 20, (-1, 1, -1, -1, 1, 1, 1): 10}
+
+    def kept(groups):
+        votes = spark.createDataFrame([(*k, n) for k, n in groups.items()], ", ".join(f"{r} int" for r in names) + ", n long")
+        sure = quality_rules.posterior(*quality_rules.rule_accuracies(votes, names))
+        return {tuple(r)[:7] for r in votes.where(f"{sure} >= 0.5").collect()}
+
+    assert kept(clean) == set(clean)
+    assert kept(clean | bad) == set(clean)
 
 
 def test_odd_rows(spark):
