@@ -6,9 +6,6 @@ codegen. None of them collects data or calls Python per row.
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,15 +133,3 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First name, a space, last name; null when either part is null."""
     return F.concat(col_of(first), F.lit(" "), col_of(last))
-
-
-def sum_columns(columns: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a + b, columns)
-
-
-def any_of(columns: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a | b, columns)
-
-
-def all_of(columns: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a & b, columns)
