@@ -324,11 +324,7 @@ def key_overlap(spark: SparkSession, raw_root: str) -> DataFrame:
     return profiles.key_overlap(raw["customers"], raw["students"])
 
 
-# Mart contracts. Marts with several joins are built once, into a new lake, and judged meanwhile.
-
-def _new_copy(spark: SparkSession, mart: str) -> str:
-    return layer_path(Lake.fresh(spark).gold, mart)
-
+# Mart contracts.
 
 def contract_academic(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
@@ -337,17 +333,17 @@ def contract_academic(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def contract_invoice(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_invoice(g.invoice_financial, g.silver["invoices"], _new_copy(spark, "invoice_financial"))
+    return contracts.contract_invoice(g.invoice_financial, g.silver["invoices"])
 
 
 def contract_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_sales(g.product_sales, g.silver["invoice_items"], _new_copy(spark, "product_sales"))
+    return contracts.contract_sales(g.product_sales, g.silver["invoice_items"])
 
 
 def contract_subscription(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
-    return contracts.contract_subscription(g.subscription_portfolio, g.silver["subscriptions"], _new_copy(spark, "subscription_portfolio"))
+    return contracts.contract_subscription(g.subscription_portfolio, g.silver["subscriptions"])
 
 
 def contract_opportunity(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -359,7 +355,9 @@ def contract_student(spark: SparkSession, raw_root: str) -> DataFrame:
     g = _gold(spark, raw_root)
     s = g.silver
     totals = reconcile.semi_join_count(s["customers"], s["invoices"], s["subscriptions"], s["enrollments"])
-    return contracts.contract_student(g.student_360, s["students"], totals, _new_copy(spark, "student_360"))
+    # Built from three other marts, so it is stored once rather than built for each part of the contract.
+    copy = layer_path(Lake.fresh(spark).gold, "student_360")
+    return contracts.contract_student(g.student_360, s["students"], totals, write_to=copy)
 
 
 # Layered runs. Each call builds its own lake in the shared folder, so calls
