@@ -9,6 +9,7 @@ returns a table of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goldsmith.llm.decontamination import find_leaks
 from goldsmith.llm.mixing import mix_documents
@@ -36,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     redacted = redact_secrets(docs)
-    return redacted.selectExpr(*["cast(length(text) AS bigint) AS n_chars" if c == "n_chars" else f"`{c}`" for c in redacted.columns])
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in redacted.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
