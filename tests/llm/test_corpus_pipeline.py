@@ -27,11 +27,11 @@ def test_odd_tables(spark, tmp_path):
 
 def test_columns_of_any_name_are_kept(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    names = ["tag", "size", "source_size", "target", "copies", "label", "key", "bits", "component", "part", "span", "sure", "features", "a.b",
+    names = ["tag", "size", "source_size", "target", "copies", "label", "key", "bits", "component", "part", "span", "sure", "features", "a.b", "a`b",
              "_text", "_doc", "_tag", "_key", "_nth", "_n", "_copies", "_copy", "_spans", "_score", "_leaks", "_source"]
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(150).select("*", *[F.lit(n).alias(n) for n in names])
     docs = corpus_pipeline.stage(docs, "test")
     for name, step in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stage(step(spark, docs, root), "test")
         assert docs.columns[5:] == names, name
-        assert [tuple(r) for r in docs.select(*[f"`{n}`" for n in names]).distinct().collect()] == [tuple(names)], name
+        assert [tuple(r) for r in docs.select(*[F.col("`" + n.replace("`", "``") + "`") for n in names]).distinct().collect()] == [tuple(names)], name
