@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldsmith.functions.expr import count_true, count_where, exact_sum0, ratio, round2, rows
+from goldsmith.functions.expr import count_true, count_where, exact, exact_sum0, ratio, round2, rows
 from goldsmith.operators.rank import top_k_ranked
 
 
@@ -21,21 +21,34 @@ def sliced_measures(academic_performance: DataFrame, invoice_financial: DataFram
         .select("department", "student_id")
         .distinct()
     )
-    students = pairs.groupBy("department").agg(rows().alias("students"))
-    invoices = invoice_financial.filter(F.col("student_id").isNotNull() & F.col("currency").isNotNull()).select(
-        "student_id", "currency", "invoice_total", "invoice_status", "is_outstanding"
-    )
-    per_currency = (
-        pairs.join(invoices, "student_id")
-        .groupBy("department", "currency")
+    # One row per student, with a few numbers for each currency.
+    billed = (
+        invoice_financial.filter(F.col("student_id").isNotNull() & F.col("currency").isNotNull())
+        .groupBy("student_id", "currency")
         .agg(
             rows().alias("invoices"),
-            round2(exact_sum0("invoice_total")).alias("invoiced_amount"),
-            count_where("invoice_status = 'overdue'").alias("overdue_invoices"),
-            count_true("is_outstanding").alias("outstanding_invoices"),
+            F.sum(exact("invoice_total")).alias("invoiced"),
+            count_where("invoice_status = 'overdue'").alias("overdue"),
+            count_true("is_outstanding").alias("outstanding"),
+        )
+        .groupBy("student_id")
+        .agg(F.collect_list(F.struct("currency", "invoices", "invoiced", "overdue", "outstanding")).alias("_billed"))
+    )
+    # Each pair gives a row without currency besides, which counts the student.
+    figures = (
+        pairs.join(billed, "student_id", "left")
+        .select("department", F.explode(F.expr("concat(array(NULL), coalesce(_billed, array()))")).alias("_b"))
+        .groupBy("department", "_b.currency")
+        .agg(
+            rows().alias("_pairs"),
+            F.sum("_b.invoices").alias("invoices"),
+            round2(F.coalesce(F.sum("_b.invoiced").cast("double"), F.lit(0.0))).alias("invoiced_amount"),
+            F.sum("_b.overdue").alias("overdue_invoices"),
+            F.sum("_b.outstanding").alias("outstanding_invoices"),
         )
     )
-    return per_currency.join(students, "department").select(
+    students = F.max(F.when(F.col("currency").isNull(), F.col("_pairs"))).over(Window.partitionBy("department"))
+    return figures.withColumn("students", students).filter("currency IS NOT NULL").select(
         "department", "currency", "students", "invoices", "invoiced_amount", "overdue_invoices",
         "outstanding_invoices",
     )

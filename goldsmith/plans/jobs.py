@@ -449,8 +449,10 @@ def billing_by_country(spark: SparkSession, raw_root: str) -> DataFrame:
 # Views over time and across marts.
 
 def customer_statement(spark: SparkSession, raw_root: str) -> DataFrame:
-    silver = silver_from_raw(spark, raw_root)
-    return views.customer_statement(silver["invoices"], silver["payments"])
+    """Every invoice and payment with the running balance, from entries that are stored once."""
+    silver, lake = silver_from_raw(spark, raw_root), Lake.fresh(spark)
+    views.statement_entries(silver["invoices"], silver["payments"]).write.parquet(layer_path(lake.gold, "statement_entries"))
+    return views.customer_statement(read_layer(spark, lake.gold, "statement_entries"))
 
 
 def academic_transcript(spark: SparkSession, raw_root: str) -> DataFrame:

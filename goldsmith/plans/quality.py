@@ -183,7 +183,8 @@ def row_quality_report(layers) -> DataFrame:
     One row per table and key: how many source rows have that key, and the
     rules, each as the check's name and the column. Row-level rules are judged
     in one pass per table. References are first matched by value; only those
-    without a parent are traced back to their rows.
+    without a parent are traced back to their rows. Of sound rows nothing but
+    the key is shuffled, to find those that repeat.
     """
     rules: dict[str, list] = {name: [] for name in TABLES}
     for table, _, predicates in [*date_order_rules(layers), *numeric_range_rules(layers), *allowed_value_rules(layers),
@@ -200,25 +201,25 @@ def row_quality_report(layers) -> DataFrame:
             rules[fk.child_table].append((label, F.col(fk.child_column).isNull()))
 
     union = lambda frames: reduce(lambda a, b: a.unionByName(b), frames)
-    judged, referring = [], []
+    broken = F.col("_rules")
+    judged, keys, referring = [], [], []
     for i, (name, table) in enumerate(TABLES.items()):
         silver = silver_table(name, layers.bronze(name).withColumn("_unparsed", _broken(unparsed.get(name, []))))
         place = [F.lit(i).alias("_table"), F.col(table.key).alias("row_id")]
-        judged.append(silver.select(*place, F.lit(1).alias("_rows"), F.concat("_unparsed", _broken(rules[name])).alias("_rules")))
+        judged.append(silver.select(*place, F.concat("_unparsed", _broken(rules[name])).alias("_rules")).filter(F.size(broken) > 0))
+        keys.append(layers[name].select(*place))
         if name in references:
             referring.append(layers[name].select(*place, F.explode(F.array(*references[name])).alias("_r")).select(
                 "_table", "row_id", "_r.*"))
     lost = q.unmatched_references(layers, FOREIGN_KEYS).filter("value IS NOT NULL").select("rule", "value")
-    orphans = union(referring).join(lost, ["rule", "value"]).select(
-        "_table", "row_id", F.lit(0).alias("_rows"), F.array("label").alias("_rules"))
-    per_row = union([*judged, orphans]).groupBy("_table", "row_id").agg(
-        F.sum("_rows").alias("source_rows"),
-        F.flatten(F.collect_set(F.when(F.size("_rules") > 0, F.col("_rules")))).alias("_rules"))
+    orphans = union(referring).join(lost, ["rule", "value"]).select("_table", "row_id", F.array("label").alias("_rules"))
     of_table = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_table") + 1)
-    repeated = F.when(F.col("source_rows") > 1, F.array(of_table([f"check_primary_key:{t.key}" for t in TABLES.values()])))
-    broken = F.array_distinct(F.concat("_rules", F.coalesce(repeated, F.array().cast("array<string>"))))
-    return per_row.select(of_table(list(TABLES)).alias("table_name"), "row_id", "source_rows",
-                          F.sort_array(broken).alias("broken_rules")).filter("size(broken_rules) > 0")
+    repeated = union(keys).groupBy("_table", "row_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select(
+        "_table", "row_id", F.array(of_table([f"check_primary_key:{t.key}" for t in TABLES.values()])).alias("_rules"), "_rows")
+    per_key = union([*judged, orphans]).withColumn("_rows", F.lit(1).cast("bigint")).unionByName(repeated).groupBy("_table", "row_id").agg(
+        F.max("_rows").alias("source_rows"), F.array_distinct(F.flatten(F.collect_set(broken))).alias("_rules"))
+    return per_key.select(of_table(list(TABLES)).alias("table_name"), "row_id", "source_rows",
+                          F.sort_array(broken).alias("broken_rules"))
 
 
 def quality_gate_report(layers) -> DataFrame:

@@ -12,25 +12,33 @@ from pyspark.sql import functions as F
 from goldsmith.functions.expr import count_true, exact_sum0, ratio, round2, rows
 
 
-def customer_statement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every invoice and payment of a customer in time order, with the running balance.
+def statement_entries(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every invoice, and every payment with the customer and currency of its invoice; payments are negative.
 
     Invoices without customer or currency are left out, and so are their
-    payments. A payment delivered twice counts once. Entries without a time come
-    first; at equal times invoices precede payments. Balances never mix
-    currencies. Each month's opening balance is found first, from monthly sums,
-    and entries are then added up within their month.
+    payments. A payment delivered twice counts once.
     """
     billed = invoices.filter("customer_id IS NOT NULL AND currency IS NOT NULL")
     header = billed.select("invoice_id", "customer_id", "currency")
     paid = payments.filter("invoice_id IS NOT NULL").dropDuplicates(["payment_id"]).join(header, "invoice_id")
-    entries = billed.select(
+    return billed.select(
         "customer_id", "currency", F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"),
         F.col("issued_at").alias("entry_at"), round2("total").alias("amount"),
     ).unionByName(paid.select(
         "customer_id", "currency", F.lit("payment").alias("entry_type"), F.col("payment_id").alias("entry_id"),
         F.col("paid_at").alias("entry_at"), round2(-F.col("amount")).alias("amount"),
-    )).withColumns({
+    ))
+
+
+def customer_statement(entries: DataFrame) -> DataFrame:
+    """The entries of each customer in time order, with the running balance.
+
+    Entries without a time come first; at equal times invoices precede payments.
+    Balances never mix currencies. Each month's opening balance is found first,
+    from monthly sums, and entries are then added up within their month. So the
+    entries are read twice: store them first if they are costly to make.
+    """
+    entries = entries.withColumns({
         "_cents": F.expr("coalesce(CAST(rint(amount * 100) AS DECIMAL(20,0)), 0)"),
         "_month": F.expr("coalesce(year(entry_at) * 12 + month(entry_at), -1)"),
     })
