@@ -4,8 +4,11 @@
    telling words of the benchmark. A randomised SVD over the passages of the
    whole collection gives a latent space: each task adds up its part of the
    sketch, and Spark adds up the parts.
-2. Each passage meets all items in that space, long ones in parts. Those with a
-   high cosine are candidates; few of them are not leaks.
+2. Each passage meets all items in that space, long ones in parts. There, words
+   that stand together in the collection are close, so a paraphrase is found that
+   uses other words of the same topic. The space holds only what is common,
+   though. So a passage is a candidate if it is close to an item in the latent
+   space, or in the words themselves.
 3. A candidate counts if the longest common subsequence of words covers enough
    of the item, or somewhat less and the item's answer is there as well.
 """
@@ -29,8 +32,10 @@ STEP = 24
 RANDOM = 64
 #: Words by which a passage is compared with an item: those of the item that are rarest.
 TELLING = 16
-#: Least cosine of a candidate.
+#: Least cosine of a candidate by its words.
 COSINE = 0.45
+#: Least cosine by topic: half of each side's length lies in the latent space, in one direction.
+LATENT = 0.25
 #: Least share of an item's words in common, in order: on its own, and if the answer is found.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 #: An item's answer is its last words.
@@ -205,11 +210,26 @@ def _total(texts: DataFrame, terms: dict[bytes, int], weights: np.ndarray | None
 
 @dataclass(frozen=True)
 class Space:
-    """Weights of the telling words, their latent vectors, and those of the items' parts."""
+    """What passages are compared by.
+
+    Weights of the telling words, their latent vectors, the latent vectors of
+    the items' parts, and each word's share in the parts.
+    """
 
     idf: np.ndarray
-    vectors: np.ndarray
+    words: np.ndarray
     items: np.ndarray
+    shares: np.ndarray
+
+    def cosines(self, hits: "_Hits") -> tuple[np.ndarray, np.ndarray]:
+        """Of every passage with every part: by words, and in the latent space.
+
+        Both are relative to the whole lengths. So a part of which the latent
+        space keeps little is close to nothing there.
+        """
+        sums, latent = hits.passages(np.c_[self.words, self.shares, self.idf ** 2]), self.words.shape[1]
+        length = np.sqrt(sums[:, -1:])
+        return sums[:, latent:-1] / length, sums[:, :latent] @ self.items.T / length
 
 
 def latent_space(texts: DataFrame, items: Items) -> tuple[Items, Space]:
@@ -217,10 +237,9 @@ def latent_space(texts: DataFrame, items: Items) -> tuple[Items, Space]:
 
     The first counts passages. A word's weight grows with the logarithm of its
     rarity, so that the few rarest words of an item, which a paraphrase may
-    replace, do not outweigh all others. The second sketches the matrix. Random
-    directions mostly find what is common in the collection, so the space holds
-    the direction of each item besides: nothing of an item is lost in it.
-    Returns the items with their telling words, and the space.
+    replace, do not outweigh all others. The second sketches the matrix, and the
+    space gets its strongest directions. Returns the items with their telling
+    words, and the space.
     """
     passages = _total(texts, items.terms)[:, 0]
     items, count = items.telling(passages)
@@ -230,12 +249,8 @@ def latent_space(texts: DataFrame, items: Items) -> tuple[Items, Space]:
     sketch = _total(texts, items.terms, idf, look)
     values, turn = np.linalg.eigh((look.T @ sketch + sketch.T @ look) / 2)
     sound = values > 1e-6 * max(values.max(initial=0), 1e-30)
-    vectors = np.zeros((len(idf), 1))
-    if sound.any():
-        common = np.linalg.svd(sketch @ (turn[:, sound] / np.sqrt(values[sound])), full_matrices=False)[0]
-        vectors, size, _ = np.linalg.svd(np.c_[own.T, common], full_matrices=False)
-        vectors = vectors[:, size > 1e-6 * size[0]]
-    return items, Space(idf.astype(np.float32), (idf[:, None] * vectors).astype(np.float32), (own @ vectors).astype(np.float32))
+    vectors = np.linalg.svd(sketch @ (turn[:, sound] / np.sqrt(values[sound])), full_matrices=False)[0] if sound.any() else np.zeros((len(idf), 1))
+    return items, Space(*[x.astype(np.float32) for x in (idf, idf[:, None] * vectors, own @ vectors, (own * idf).T)])
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -268,10 +283,9 @@ def overlap(item: list[bytes], words: list[bytes], start: int, telling: dict) ->
     return share if share >= VERBATIM or share >= PARAPHRASE and common_subsequence(answer, part) == len(answer) else 0.0
 
 
-def _search(shared):
+def _search(shared, latent: float):
     def run(batches):
         items, space = shared.value
-        rows = np.c_[space.vectors, space.idf ** 2]
         whole = [i for i, _ in items.parts()]
         for batch in batches:
             found: list[dict[int, float]] = [{} for _ in range(batch.num_rows)]
@@ -280,10 +294,9 @@ def _search(shared):
                 if not len(step):
                     continue
                 hits = _Hits(step, term, space.idf)
-                at, vectors = hits.at, hits.passages(rows)
-                cosine = vectors[:, :-1] @ space.items.T / np.sqrt(vectors[:, -1:])
+                at, (by_words, by_topic) = hits.at, space.cosines(hits)
                 words: dict[int, list[bytes]] = {}
-                for passage, item in sorted({(p, whole[part]) for p, part in np.argwhere(cosine >= COSINE).tolist()}):
+                for passage, item in sorted({(p, whole[part]) for p, part in np.argwhere((by_words >= COSINE) | (by_topic >= latent)).tolist()}):
                     doc = int(np.searchsorted(starts, at[passage], "right")) - 1
                     if doc not in words:
                         words[doc] = plain_words(texts[doc])
@@ -302,13 +315,14 @@ _LEAKS_DDL = "array<struct<item_id: bigint, overlap: double>>"
 
 
 @keeps_columns
-def find_leaks(docs: DataFrame, benchmark: DataFrame, together: int = TOGETHER) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, together: int = TOGETHER, latent: float = LATENT) -> DataFrame:
     """``docs`` with ``_leaks``, the benchmark items each text holds: (item_id, overlap).
 
     ``overlap`` is the share of the item's words found in order. Case and
     punctuation do not count. ``benchmark`` (item_id, text) is a query set; a
     large one is looked for in blocks of about ``together`` items or parts of long
-    ones, each with a latent space of its own. Null and empty texts hold nothing, null and empty
+    ones, each with a latent space of its own, in which candidates need a cosine of
+    at least ``latent``. Null and empty texts hold nothing, null and empty
     items are in no text, and equal items are all reported. All rows and columns
     of ``docs`` stay; only ``text`` is looked at.
     """
@@ -320,7 +334,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, together: int = TOGETHER)
         rows = queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items, space = latent_space(texts, Items.of(sorted(((r[0], bytes(r[1])) for r in rows), key=str)))
         shared = docs.sparkSession.sparkContext.broadcast((items, space))
-        found = found.withColumn("_text", text_bytes()).mapInArrow(_search(shared), found.schema)
+        found = found.withColumn("_text", text_bytes()).mapInArrow(_search(shared, latent), found.schema)
     return found
 
 

@@ -126,3 +126,31 @@ def test_long_items(spark):
     rows = d.find_leaks(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string"),
                         spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, x.item_id, x.overlap) for r in rows for x in r._leaks) == [(100 + i, i, 1.0) for i in range(5)]
+
+
+def test_a_paraphrase_that_only_the_latent_space_finds(spark):
+    """Invented texts on ten topics of 24 words: a leak has the item's plain words and answer, but other words of its topic."""
+    rng = random.Random(5)
+    topics = [[f"topic{i}x{j}" for j in range(24)] for i in range(10)]
+    docs, items = [], []
+    for i in range(600):
+        words = filler(rng, 36)
+        for w in rng.sample(topics[i % 10], 12):
+            words.insert(rng.randrange(len(words)), w)
+        docs.append(words)
+    for i, topic in enumerate(topics):
+        places = sorted(rng.sample(range(35), 12))
+        plain = [rng.choice(["the", "of", "and", "in", "to", "is", "was"]) for _ in range(40)]
+        item, leak = list(plain), list(plain)
+        for at, a, b in zip(places, topic[:12], topic[12:]):
+            item[at], leak[at] = a, b if at != places[5] else a
+        items += [(i, " ".join(item)), (100 + i, " ".join(topic[12:]))]
+        docs.append(leak)
+    texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def leaks(**options):
+        return sorted((r.doc_id, x.item_id) for r in d.find_leaks(texts, benchmark, **options).collect() for x in r._leaks if x.item_id < 100)
+
+    assert leaks() == [(600 + i, i) for i in range(10)]
+    assert leaks(latent=2.0) == []
