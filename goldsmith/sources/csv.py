@@ -52,9 +52,11 @@ def _records(spark: SparkSession, root: str, name: str, multiline: bool) -> tupl
         headers = [r[0] for r in records.select("_header").distinct().collect()]
         return sorted(h for h in headers if h is not None), records.select("_header", F.explode("_records").alias("_record"))
     # A file's header is its first line that isn't blank. Only different headers reach the driver.
+    # Spark groups by hash where something is collected; for the least text alone it would sort all lines.
     first = (reader.text(root).where("trim(value) <> ''")
              .select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_line"))
-             .groupBy("_file").agg(F.min_by("value", F.struct("_block", "_line")).alias("_header")))
+             .groupBy("_file").agg(F.min_by("value", F.struct("_block", "_line")).alias("_header"), F.collect_set(F.lit(True)).alias("_seen"))
+             .where(F.size("_seen") > 0).drop("_seen"))
     headers = sorted(r[0] for r in first.select("_header").distinct().collect())
     # Read as a table whose only column is the whole line: Spark splits large files and drops each header.
     lines = reader.schema("_record string").option("header", "true").option("sep", "\u0001").option("quote", "").csv(root)

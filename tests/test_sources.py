@@ -69,6 +69,16 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
         read_csv_table(spark, str(tmp_path), "notes", schema, multiline).collect()
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    for folder, text in {"a": "id,score\n1,5\n", "b": "\nscore,id\n6,2\n"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "notes.csv").write_text(text)
+    df = read_csv_table(spark, str(tmp_path), "notes")
+    assert sorted((r.id, r.score) for r in df.collect()) == [(1, 5), (2, 6)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_line_breaks_inside_quotes(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,text\n1,"two\nlines"\n2,"one"\n')
     rows = read_csv_table(spark, str(tmp_path), "notes", multiline=True).collect()
