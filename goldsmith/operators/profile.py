@@ -87,13 +87,15 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each cell becomes three numbers: its column's and two hashes. They
     are grouped with partial aggregation, so a value held by most rows costs one
     row per task; the second grouping counts the distinct values per column.
+    Columns are scanned one by one, each read only once, so that no task has to
+    hold the different values of a whole table's columns at a time.
     """
     listed = [(name, c) for name, df in tables.items() for c in df.columns]
-    parts = []
-    for name, df in tables.items():
-        cell = [F.struct(F.lit(listed.index((name, c))).alias("_column"), F.col(c).isNull().alias("_null"), *fingerprint(df, [c])) for c in df.columns]
-        parts.append(df.select(F.explode(F.array(*cell)).alias("_cell")).select("_cell.*"))
-    per_value = reduce(lambda a, b: a.unionByName(b), parts).groupBy("_column", "_null", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    parts = [tables[name].select(F.lit(i).alias("_column"), F.col(c).isNull().alias("_null"), *fingerprint(tables[name], [c]))
+             for i, (name, c) in enumerate(listed)]
+    while len(parts) > 1:  # in pairs, as Spark checks a long chain of unions anew at each link
+        parts = [a.union(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) // 2 * 2:]
+    per_value = parts[0].groupBy("_column", "_null", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     stats = per_value.groupBy("_column").agg(
         F.sum("_n").alias("row_count"), F.sum(F.when(F.col("_null"), F.col("_n"))).alias("null_count"), F.count_if(~F.col("_null")).alias("distinct_count"))
     names = F.get(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in listed]), F.col("_column"))

@@ -82,3 +82,9 @@ def test_no_window_runs_over_an_unpartitioned_frame(spark, small_dir):
 def test_tables_are_scanned_once(spark, small_dir, name, scans):
     text = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Relation [") <= scans
+
+
+def test_a_profile_scans_columns_one_by_one(spark, small_dir):
+    import re
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", plan_text(jobs.column_profile(spark, small_dir)))
+    assert scans and all("," not in columns for columns in scans)
