@@ -84,6 +84,17 @@ def test_tables_are_scanned_once(spark, small_dir, name, scans):
     assert text.count("Relation [") <= scans
 
 
+def grouping_keys(df) -> list[str]:
+    import re
+    return re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_text(df))
+
+
+@pytest.mark.parametrize("name, beside", [("top_products", "product_name")])
+def test_different_invoices_are_grouped_by_few_columns(spark, small_dir, name, beside):
+    by_invoice = [keys for keys in grouping_keys(getattr(jobs, name)(spark, small_dir)) if "invoice_id" in keys]
+    assert by_invoice and all(beside not in keys for keys in by_invoice)
+
+
 def test_a_profile_scans_columns_one_by_one(spark, small_dir):
     import re
     scans = re.findall(r"ReadSchema: struct<(.*?)>", plan_text(jobs.column_profile(spark, small_dir)))
