@@ -80,9 +80,14 @@ def measures_by_selection(marts: Mapping[str, DataFrame]) -> DataFrame:
         either = some.withColumn("_empty", F.lit(False)).unionByName(selections.crossJoin(F.broadcast(nothing)).withColumn("_empty", F.lit(True)))
         found.append(either.groupBy(*chosen, "measure").agg(F.min_by("value", "_empty").alias("value")))
     by_currency = [*chosen, "currency"]
-    # A line has the student of its invoice, so it needs no detour over the invoices.
-    with_currency = [evaluated(members.join(marts[name].where("currency IS NOT NULL"), "student_id"), wanted, *by_currency)
-                     for name, wanted in (("invoice_financial", measures.billing_measures()), ("product_sales", measures.sales_measures()))]
+    # A line has the student of its invoice, so it needs no detour over the invoices. Those with lines are
+    # listed once and then counted: a distinct count would shuffle each of them once per selection.
+    lines, sales = marts["product_sales"], measures.sales_measures()
+    del sales["product_invoice_count"]
+    sold = lines.select("student_id", "currency", "invoice_id").distinct()
+    with_currency = [evaluated(members.join(rows_.where("currency IS NOT NULL"), "student_id"), wanted, *by_currency)
+                     for rows_, wanted in ((marts["invoice_financial"], measures.billing_measures()), (lines, sales),
+                                           (sold, {"product_invoice_count": F.count("invoice_id")}))]
     parts = [part.withColumn("currency", F.lit(None).cast("string")) for part in found] + with_currency
     out = parts[0]
     for part in parts[1:]:

@@ -89,7 +89,7 @@ def grouping_keys(df) -> list[str]:
     return re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_text(df))
 
 
-@pytest.mark.parametrize("name, beside", [("top_products", "product_name")])
+@pytest.mark.parametrize("name, beside", [("top_products", "product_name"), ("measures_by_selection", "chosen_department")])
 def test_different_invoices_are_grouped_by_few_columns(spark, small_dir, name, beside):
     by_invoice = [keys for keys in grouping_keys(getattr(jobs, name)(spark, small_dir)) if "invoice_id" in keys]
     assert by_invoice and all(beside not in keys for keys in by_invoice)
