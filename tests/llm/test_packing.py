@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from goldsmith.llm import packing
 
@@ -32,6 +33,43 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer_file):
     same()
 
 
+def test_texts_side_by_side_give_their_own_ids(tokenizer_file):
+    whole, words = Tokenizer.from_file(tokenizer_file), packing.WordTokens(tokenizer_file)
+    part = st.sampled_from(["<|endoftext|>", " ", "\n", "a", "é", "했다", "'s", ", ", "\xa0", "12", "²", "»", "."])
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.lists(part).map("".join)))
+    def same(texts):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+    same()
+
+
+def test_every_character_beside_words_and_punctuation(tokenizer_file):
+    whole, words = Tokenizer.from_file(tokenizer_file), packing.WordTokens(tokenizer_file)
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}, {c}! {c}a 1{c}.{c}\n" for c in characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    for ids, text in zip(words.ids(texts), texts):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_tokenizer_that_splits_otherwise(tokenizer_file, tmp_path):
+    whole = Tokenizer.from_file(tokenizer_file)
+    whole.pre_tokenizer = Sequence([Split(Regex(r"\s+|\S+"), "isolated"), ByteLevel(add_prefix_space=False, use_regex=False)])
+    whole.save(str(tmp_path / "tokenizer.json"))
+    texts = [text or "" for text in TEXTS] + ["a\n b, c.  d\xa0 e\u3000 f 했다 g", "x, y! z"]
+    ids = packing.WordTokens(str(tmp_path / "tokenizer.json")).ids(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_punctuation_makes_no_new_words(tokenizer_file, monkeypatch):
+    words, encoded = packing.WordTokens(tokenizer_file), []
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    words.ids(["A house, a house. A house; a house: a house! A (house) a house"])
+    assert "".join(encoded).count(" house") == 1
+
+
 def packed(spark, length, parts=5):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int").repartition(parts)
     return packing.pack_documents(docs, length=length)
